@@ -136,7 +136,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     pairs = [F.struct(F.lit(c).alias("column_name"), canon(c, t).alias("value"))
              for c, t in types.items()]
     distinct = (df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
-                .groupBy("column_name", "value").agg()
+                .distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct")))
     out = stats.join(F.broadcast(distinct), "column_name", "left")
     return out.select("column_name", "data_type", "rows", "nulls", "nans",

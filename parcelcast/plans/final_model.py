@@ -309,3 +309,35 @@ def run_reload_model_and_rescore(spark: SparkSession, tables_dir: str) -> DataFr
     model, path = final_model(spark, tables_dir)
     fresh = spark.newSession()
     return rescore_after_reload(fresh, model, path, properties(fresh, tables_dir), 1)
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -----------------------
+
+def _unknown(c: str) -> str:
+    return f"coalesce(j.{c}, 'unknown')"
+
+
+def _nan_safe_mean(c: str) -> str:
+    return f"avg({c}) FILTER (WHERE NOT isnan({c}))"
+
+
+ASSEMBLE_FEATURE_VECTORS_SQL = f"""
+WITH s AS (
+  SELECT parcel_id, logerror, CAST(substr(transaction_date, 6, 2) AS INTEGER) AS month
+  FROM transactions
+  WHERE logerror IS NOT NULL AND regexp_full_match(substr(transaction_date, 6, 2), '0[1-9]|1[0-2]')),
+j AS (
+  SELECT s.*, {', '.join(f'p.{c}' for c in CATEGORIES + NUMERICS)}
+  FROM s LEFT JOIN properties p ON p.id_parcel = s.parcel_id),
+vocab AS (
+  SELECT value, row_number() OVER (ORDER BY value) - 1 AS code
+  FROM (SELECT DISTINCT value FROM ({' UNION ALL '.join(f'SELECT {_unknown(c)} AS value FROM j j' for c in CATEGORIES)}))),
+m AS (SELECT {', '.join(f'{_nan_safe_mean(c)} AS {c}' for c in NUMERICS)} FROM j)
+SELECT j.parcel_id, j.logerror AS label,
+  [CAST(j.month AS DOUBLE), CAST(j.parcel_id AS DOUBLE),
+   {', '.join(f'CAST(v{i}.code AS DOUBLE)' for i in range(len(CATEGORIES)))},
+   {', '.join(f'CASE WHEN j.{c} IS NULL OR isnan(j.{c}) THEN m.{c} ELSE j.{c} END' for c in NUMERICS)}
+  ] AS features
+FROM j CROSS JOIN m
+{' '.join(f'LEFT JOIN vocab v{i} ON v{i}.value = {_unknown(c)}' for i, c in enumerate(CATEGORIES))}
+"""

@@ -62,3 +62,64 @@ def run_preview_properties(spark: SparkSession, tables_dir: str, n: int = 20) ->
     if isinstance(n, bool) or not isinstance(n, int) or n < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
     return properties(spark, tables_dir).orderBy("id_parcel").limit(n)
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -----------------------
+
+def _ok(c: str) -> str:
+    return f"{c} IS NOT NULL AND NOT isnan({c})"
+
+
+COUNT_INPUT_ROWS_SQL = """
+SELECT 'properties' AS table_name, count(*) AS row_count, count(DISTINCT id_parcel) AS distinct_parcels
+FROM properties
+UNION ALL
+SELECT 'transactions', count(*), count(DISTINCT parcel_id) FROM transactions
+"""
+
+DISTINCT_CATEGORY_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS row_count FROM properties "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}" for c in CATEGORY_COLUMNS)
+
+NUMERIC_COLUMN_MEANS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_ok(c)}) AS value_count, "
+    f"avg({c}) FILTER (WHERE {_ok(c)}) AS mean FROM properties" for c in NUMERIC_FEATURES)
+
+
+def _profile_select(c: str, t: str) -> str:
+    if t == "double":
+        return (f"SELECT '{c}' AS column_name, 'double' AS data_type, count(*) AS rows, "
+                f"count(*) - count({c}) AS nulls, count(*) FILTER (WHERE isnan({c})) AS nans, "
+                f"count(DISTINCT {c}) FILTER (WHERE {_ok(c)}) AS \"distinct\", "
+                f"min({c}) FILTER (WHERE {_ok(c)}) AS min_value, "
+                f"max({c}) FILTER (WHERE {_ok(c)}) AS max_value, "
+                f"avg({c}) FILTER (WHERE {_ok(c)}) AS mean FROM properties")
+    if t == "bigint":
+        return (f"SELECT '{c}', 'bigint', count(*), count(*) - count({c}), 0, "
+                f"count(DISTINCT {c}), CAST(min({c}) AS DOUBLE), CAST(max({c}) AS DOUBLE), "
+                f"avg({c}) FROM properties")
+    return (f"SELECT '{c}', 'string', count(*), count(*) - count({c}), 0, "
+            f"count(DISTINCT {c}), NULL, NULL, NULL FROM properties")
+
+
+PROPERTY_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _profile_select(c, t) for c, t in PROPERTY_TYPES.items())
+
+
+def _correlation_select(c: str) -> str:
+    both = f"{_ok(c)} AND {_ok('logerror')}"
+    r = f"corr(logerror, {c}) FILTER (WHERE {both})"
+    r = f"CASE WHEN count(*) FILTER (WHERE {both}) < 2 OR isnan({r}) THEN NULL ELSE {r} END"
+    return (f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {both}) AS n, {r} AS r "
+            f"FROM training")
+
+
+CORRELATION_SCREEN_SQL = f"""
+WITH training AS (
+  SELECT p.*, t.logerror FROM properties p JOIN transactions t ON p.id_parcel = t.parcel_id),
+screen AS ({' UNION ALL '.join(_correlation_select(c) for c, t in PROPERTY_TYPES.items()
+                                 if t == 'double')})
+SELECT column_name, n, r, r IS NULL OR abs(r) < 0.01 AS weak FROM screen
+"""
+
+PREVIEW_PROPERTIES_SQL = "SELECT * FROM properties ORDER BY id_parcel LIMIT 20"

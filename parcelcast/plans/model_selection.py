@@ -182,3 +182,37 @@ def run_choose_model_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = [(f, c, mse, (f, c) == (family, config)) for f, c, mse, _ in r["candidates"]]
     return spark.createDataFrame(rows, "family string, config string, test_mse double, "
                                        "chosen boolean")
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -----------------------
+
+def _stripped_number(c: str) -> str:
+    t = f"regexp_replace(p.{c}, '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, '{NUMBER_PATTERN[1:-1]}') THEN CAST({t} AS DOUBLE) END"
+
+
+def _feature(c: str) -> str:
+    if c in CATEGORIES:
+        return f"CAST(v_{c}.code AS DOUBLE)"
+    if c == "id_parcel":
+        return "CAST(j.id_parcel AS DOUBLE)"
+    return f"CASE WHEN j.{c} IS NULL OR isnan(j.{c}) THEN m.{c} ELSE j.{c} END"
+
+
+MODEL_SELECTION_FEATURES_SQL = f"""
+WITH j AS (
+  SELECT t.logerror AS label, substr(t.transaction_date, 1, 7) AS transac,
+    {', '.join(_stripped_number(c) + f' AS {c}' if c in NUMERIC_CODE_COLUMNS else f'p.{c}'
+               for c in PRUNED_BY_NAME)}
+  FROM transactions t JOIN properties p ON p.id_parcel = t.parcel_id
+  WHERE t.logerror IS NOT NULL),
+vocab AS (
+  SELECT value, row_number() OVER (ORDER BY value) - 1 AS code
+  FROM (SELECT DISTINCT value FROM ({' UNION ALL '.join(f"SELECT coalesce({c}, 'unknown') AS value FROM j" for c in CATEGORIES_WITH_PERIOD)}))),
+m AS (SELECT {', '.join(f'avg({c}) FILTER (WHERE NOT isnan({c})) AS {c}' for c in NUMERICS)} FROM j)
+SELECT j.id_parcel,
+  [{', '.join(_feature(c) for c in PRUNED_BY_NAME)}, CAST(v_transac.code AS DOUBLE)] AS features,
+  j.label
+FROM j CROSS JOIN m
+{' '.join(f"LEFT JOIN vocab v_{c} ON v_{c}.value = coalesce(j.{c}, 'unknown')" for c in CATEGORIES_WITH_PERIOD)}
+"""

@@ -17,11 +17,13 @@ from parcelcast.operators.projection import (
     drop_by_position,
     set_constant,
 )
+from parcelcast.functions import NUMBER_PATTERN
 from parcelcast.schema import (
     CATEGORY_COLUMNS,
     DROPPED_POSITIONS,
     LOW_VALUE_COLUMNS,
     NUMERIC_FEATURES,
+    PROPERTY_COLUMNS,
     PRUNED_BY_NAME,
 )
 from parcelcast.sources.tables import properties, transactions
@@ -173,3 +175,98 @@ def clean_training_rows(props: DataFrame, sales: DataFrame) -> DataFrame:
 
 def run_clean_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_training_rows(properties(spark, tables_dir), transactions(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -----------------------
+
+def _unknown(c: str, alias: str = "") -> str:
+    return f"coalesce({alias}{c}, 'unknown')"
+
+
+def _nan_safe_mean(c: str, alias: str = "") -> str:
+    return f"avg({alias}{c}) FILTER (WHERE NOT isnan({alias}{c}))"
+
+
+def _filled(c: str, alias: str, means: str) -> str:
+    return (f"CASE WHEN {alias}{c} IS NULL OR isnan({alias}{c}) THEN {means}.{c} "
+            f"ELSE {alias}{c} END AS {c}")
+
+
+DROP_PROPERTY_COLUMNS_BY_NAME_SQL = f"SELECT {', '.join(PRUNED_BY_NAME)} FROM properties"
+
+DROP_PROPERTY_COLUMNS_BY_POSITION_SQL = (
+    "SELECT " + ", ".join(c for i, c in enumerate(PROPERTY_COLUMNS) if i not in DROPPED_POSITIONS)
+    + " FROM properties")
+
+SET_SCORING_MONTH_SQL = f"SELECT CAST(1 AS INTEGER) AS transac, {', '.join(PRUNED_BY_NAME)} FROM properties"
+
+FILL_UNKNOWN_CATEGORIES_SQL = (
+    "SELECT id_parcel, "
+    + ", ".join(f"{_unknown(c)} AS {c}" for c in CATEGORY_COLUMNS) + " FROM properties")
+
+FILL_NUMERIC_MEANS_SQL = f"""
+WITH m AS (SELECT {', '.join(f'{_nan_safe_mean(c)} AS {c}' for c in NUMERIC_FEATURES)} FROM properties)
+SELECT p.id_parcel, {', '.join(_filled(c, 'p.', 'm') for c in NUMERIC_FEATURES)}
+FROM properties p, m
+"""
+
+_STRIPPED = "regexp_replace({c}, '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', '', 'g')"
+
+
+def _as_number(c: str) -> str:
+    t = _STRIPPED.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, '{NUMBER_PATTERN[1:-1]}') THEN CAST({t} AS DOUBLE) END"
+
+
+CAST_CODES_TO_DOUBLE_SQL = (
+    "SELECT id_parcel, "
+    + ", ".join(f"{_as_number(c)} AS {c}" for c in ["build_year", "no_fip", "quality"])
+    + " FROM properties")
+
+_ALL_CATEGORY_VALUES = " UNION ALL ".join(
+    f"SELECT {_unknown(c)} AS value FROM properties" for c in CATEGORY_COLUMNS)
+
+SHARED_VOCABULARY_SQL = f"""
+SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT value FROM ({_ALL_CATEGORY_VALUES}))
+"""
+
+ENCODE_CATEGORIES_SHARED_SQL = (
+    f"WITH vocab AS ({SHARED_VOCABULARY_SQL}) SELECT p.id_parcel, "
+    + ", ".join(f"v{i}.code AS {c}" for i, c in enumerate(CATEGORY_COLUMNS))
+    + " FROM properties p "
+    + " ".join(f"LEFT JOIN vocab v{i} ON v{i}.value = {_unknown(c, 'p.')}"
+               for i, c in enumerate(CATEGORY_COLUMNS)))
+
+SALE_PERIOD_COLUMNS_SQL = """
+SELECT parcel_id, transaction_date, substr(transaction_date, 1, 7) AS year_month,
+       substr(transaction_date, 6, 2) AS month_of_year
+FROM transactions
+"""
+
+REDUCE_SALE_DATES_TO_MONTH_SQL = """
+SELECT parcel_id, logerror, substr(transaction_date, 6, 2) AS transac FROM transactions
+"""
+
+JOIN_SALES_TO_PROPERTIES_LEFT_SQL = (
+    "SELECT t.parcel_id, t.logerror, substr(t.transaction_date, 6, 2) AS transac, "
+    + ", ".join(f"p.{c}" for c in PRUNED_BY_NAME if c != "id_parcel")
+    + " FROM transactions t LEFT JOIN properties p ON p.id_parcel = t.parcel_id")
+
+BUILD_TRAINING_TABLE_SQL = (
+    "SELECT " + ", ".join(f"p.{c}" for c in PROPERTY_COLUMNS)
+    + ", substr(t.transaction_date, 1, 7) AS transac, t.logerror"
+    + " FROM properties p JOIN transactions t ON p.id_parcel = t.parcel_id")
+
+CLEAN_TRAINING_ROWS_SQL = f"""
+WITH j AS (
+  SELECT t.parcel_id, t.transaction_date, substr(t.transaction_date, 1, 7) AS transac,
+         {', '.join(f'p.{c}' for c in CATEGORY_COLUMNS + NUMERIC_FEATURES)}, t.logerror
+  FROM transactions t JOIN properties p ON p.id_parcel = t.parcel_id),
+m AS (SELECT {', '.join(f'{_nan_safe_mean(c)} AS {c}' for c in NUMERIC_FEATURES)} FROM j)
+SELECT j.parcel_id, j.transaction_date, j.transac,
+       {', '.join(f'{_unknown(c, "j.")} AS {c}' for c in CATEGORY_COLUMNS)},
+       {', '.join(_filled(c, 'j.', 'm') for c in NUMERIC_FEATURES)},
+       j.logerror
+FROM j, m
+"""

@@ -145,3 +145,52 @@ def run_write_libsvm_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_folder(spark, "sparse_rows")
     write_sparse(rows, path)
     return read_sparse(spark, path, SPARSE_SLOTS)
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -----------------------
+
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+INGEST_TRANSACTION_CSV_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no,
+    regexp_replace(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
+                   '\\r$', '') AS t
+  FROM transaction_csv),
+d AS (
+  SELECT file_name, line_no, string_split(t, ',') AS parts FROM l
+  WHERE t <> '' AND split_part(t, ',', 1) <> 'parcelid'),
+f AS (
+  SELECT file_name, line_no, len(parts) AS n,
+    regexp_replace(parts[1], '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', '', 'g') AS a,
+    regexp_replace(parts[2], '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', '', 'g') AS b,
+    regexp_replace(parts[3], '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', '', 'g') AS c
+  FROM d)
+SELECT file_name, line_no, CAST(a AS BIGINT) AS parcel_id, CAST(b AS DOUBLE) AS logerror,
+       CAST(c AS DATE) AS transaction_date
+FROM f
+WHERE n = 3 AND regexp_full_match(a, '[0-9]+') AND regexp_full_match(b, '{_NUMBER}')
+  AND regexp_full_match(c, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND try_strptime(c, '%Y-%m-%d') IS NOT NULL
+"""
+
+
+def _pick(a: int, b: int) -> str:
+    return f"CASE WHEN len(p) = 59 THEN p[{a + 1}] ELSE p[{b + 1}] END"
+
+
+PRUNE_PROPERTY_LINES_BY_POSITION_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no,
+    regexp_replace(line, '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', '', 'g') AS t
+  FROM property_csv),
+d AS (
+  SELECT file_name, line_no, string_split(t, ',') AS p FROM l
+  WHERE t <> '' AND split_part(CASE WHEN starts_with(t, chr(65279)) THEN substr(t, 2) ELSE t END,
+                               ',', 1) <> 'parcelid')
+SELECT file_name, line_no,
+  {', '.join(f'{_pick(a, b)} AS {n}' for a, b, n in zip(KEPT_POSITIONS_59, KEPT_POSITIONS, PRUNED_BY_POSITION))}
+FROM d
+"""
+
+EXPORT_PROPERTIES_CSV_SQL = f"SELECT {', '.join(PROPERTY_COLUMNS)} FROM properties"

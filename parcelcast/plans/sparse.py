@@ -263,3 +263,88 @@ def run_score_sparse_scoring_rows(spark: SparkSession, tables_dir: str,
 
 def load_sparse_model(path: str) -> PipelineModel:
     return load_model(path)
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -----------------------
+
+_NUMBER = NUMBER_PATTERN[1:-1]
+
+
+def _pruned_sql() -> str:
+    from parcelcast.plans.raw_files import PRUNE_PROPERTY_LINES_BY_POSITION_SQL
+    return PRUNE_PROPERTY_LINES_BY_POSITION_SQL
+
+
+def _token_sql() -> str:
+    cells = " UNION ALL ".join(
+        f"SELECT file_name, line_no, {i} AS position, {c} AS token FROM pruned"
+        for i, c in enumerate(FIELDS, start=1))
+    return f"""
+pruned AS ({_pruned_sql()}),
+cells AS ({cells}),
+firsts AS (
+  SELECT token, file_name, line_no, position FROM (
+    SELECT *, row_number() OVER (PARTITION BY token ORDER BY file_name, line_no, position) AS rn
+    FROM cells
+    WHERE token IS NOT NULL AND token <> '' AND NOT regexp_full_match(token, '{_NUMBER}'))
+  WHERE rn = 1),
+tokens AS (
+  SELECT token, CAST(row_number() OVER (ORDER BY file_name, line_no, position) AS INTEGER) AS code,
+         file_name, line_no, CAST(position AS INTEGER) AS position
+  FROM firsts)"""
+
+
+ENCODE_MIXED_CELLS_SQL = f"WITH {_token_sql()} SELECT * FROM tokens"
+
+
+def _slot_pairs(month_expr: str) -> str:
+    pairs = []
+    for i, c in enumerate(FIELDS, start=1):
+        value = (f"CASE WHEN regexp_full_match(r.{c}, '{_NUMBER}') THEN CAST(r.{c} AS DOUBLE) "
+                 f"ELSE CAST(k{i}.code AS DOUBLE) END")
+        pairs.append(f"CASE WHEN r.{c} IS NOT NULL AND r.{c} <> '' "
+                     f"THEN {{'slot': {i}, 'value': {value}}} END")
+    pairs.append(f"{{'slot': {SPARSE_SLOTS}, 'value': CAST({month_expr} AS DOUBLE)}}")
+    return "list_filter([" + ", ".join(pairs) + "], lambda x: x IS NOT NULL)"
+
+
+def _token_joins() -> str:
+    return " ".join(f"LEFT JOIN tokens k{i} ON k{i}.token = r.{c}"
+                    for i, c in enumerate(FIELDS, start=1))
+
+
+BUILD_SPARSE_SCORING_FILE_SQL = f"""
+WITH {_token_sql()},
+rows AS (
+  SELECT r.file_name, r.line_no, {_slot_pairs(str(SCORING_MONTH))} AS pairs
+  FROM pruned r {_token_joins()})
+SELECT file_name, line_no, CAST(0 AS DOUBLE) AS label,
+       list_transform(pairs, lambda x: CAST(x.slot AS INTEGER)) AS slots,
+       list_transform(pairs, lambda x: x.value) AS "values"
+FROM rows
+"""
+
+BUILD_SPARSE_TRAINING_FILE_SQL = f"""
+WITH {_token_sql()},
+sale_lines AS (
+  SELECT file_name, line_no,
+    string_split(regexp_replace(line, '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', '', 'g'), ',') AS p
+  FROM transaction_csv),
+sales AS (
+  SELECT file_name, line_no, p[1] AS parcel, CAST(p[2] AS DOUBLE) AS label,
+         substr(p[3], 6, 2) AS month
+  FROM sale_lines
+  WHERE NOT (len(p) = 1 AND p[1] = '')
+    AND split_part(CASE WHEN starts_with(p[1], chr(65279)) THEN substr(p[1], 2) ELSE p[1] END,
+                   ',', 1) <> 'parcelid'
+    AND len(p) = 3 AND regexp_full_match(p[2], '{_NUMBER}')
+    AND regexp_full_match(substr(p[3], 6, 2), '[0-9]{{2}}')),
+rows AS (
+  SELECT s.file_name, s.line_no, r.file_name AS prop_file_name, r.line_no AS prop_line_no,
+         s.label, {_slot_pairs('s.month')} AS pairs
+  FROM sales s JOIN pruned r ON r.id_parcel = s.parcel {_token_joins()})
+SELECT file_name, line_no, prop_file_name, prop_line_no, label,
+       list_transform(pairs, lambda x: CAST(x.slot AS INTEGER)) AS slots,
+       list_transform(pairs, lambda x: x.value) AS "values"
+FROM rows
+"""
