@@ -39,20 +39,21 @@ SCORING_MONTH = 10
 
 # ---- the token dictionary ------------------------------------------------------------
 
-def _token_cells(pruned: DataFrame) -> DataFrame:
-    cells = pruned.select("file_name", "line_no", F.posexplode(F.array(*FIELDS)).alias("pos", "token"))
+def _token_cells(pruned: DataFrame, fields=FIELDS) -> DataFrame:
+    cells = pruned.select("file_name", "line_no",
+                          F.posexplode(F.array(*fields)).alias("pos", "token"))
     return cells.where(F.col("token").isNotNull() & (F.col("token") != "")
                        & ~is_decimal(F.col("token")))
 
 
-def mixed_cell_tokens(pruned: DataFrame) -> DataFrame:
+def mixed_cell_tokens(pruned: DataFrame, fields=FIELDS) -> DataFrame:
     """(token, code, file_name, line_no, position): text cells numbered by first appearance.
 
     Appearance order is file_name, then line_no, then field position. The first
     appearance of each token is found with a grouped ``min`` (partial in each
     task), then the tokens are numbered 1, 2, 3... without a single-task window.
     """
-    first = (_token_cells(pruned)
+    first = (_token_cells(pruned, fields)
              .groupBy("token")
              .agg(F.min(F.struct("file_name", "line_no", "pos")).alias("first"))
              .select("token", "first.file_name", "first.line_no",
@@ -65,19 +66,19 @@ def run_encode_mixed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed_cell_tokens(pruned).select("token", "code", "file_name", "line_no", "position")
 
 
-def token_lookup(tokens: DataFrame) -> SharedVocabularyModel:
+def token_lookup(tokens: DataFrame, fields=FIELDS) -> SharedVocabularyModel:
     """A dictionary lookup for the pruned fields, from the numbered tokens."""
     vocab = tokens.select(F.col("token").alias("value"), "code")
     size = vocab.count()
     model = SharedVocabularyModel(vocab, size)
-    return model._set(inputCols=FIELDS, outputCols=[f"{c}__code" for c in FIELDS])
+    return model._set(inputCols=list(fields), outputCols=[f"{c}__code" for c in fields])
 
 
-def property_slots(pruned: DataFrame, tokens: DataFrame) -> DataFrame:
+def property_slots(pruned: DataFrame, tokens: DataFrame, fields=FIELDS) -> DataFrame:
     """Pruned lines with ``_pairs``: (slot, value) for each non-empty field, ascending."""
-    coded = token_lookup(tokens).transform(pruned)
+    coded = token_lookup(tokens, fields).transform(pruned)
     pairs = []
-    for i, c in enumerate(FIELDS, start=1):
+    for i, c in enumerate(fields, start=1):
         cell = F.col(c)
         value = F.when(is_decimal(cell), cell.try_cast("double")).otherwise(
             F.col(f"{c}__code").cast("double"))
@@ -86,8 +87,8 @@ def property_slots(pruned: DataFrame, tokens: DataFrame) -> DataFrame:
     return coded.withColumn("_pairs", F.filter(F.array(*pairs), lambda p: p.isNotNull()))
 
 
-def _with_month_slot(df: DataFrame, month: F.Column) -> DataFrame:
-    pairs = F.concat(F.col("_pairs"), F.array(F.struct(F.lit(SPARSE_SLOTS).alias("slot"),
+def _with_month_slot(df: DataFrame, month: F.Column, slot: int = SPARSE_SLOTS) -> DataFrame:
+    pairs = F.concat(F.col("_pairs"), F.array(F.struct(F.lit(slot).alias("slot"),
                                                        month.cast("double").alias("value"))))
     return df.withColumn("slots", F.transform(pairs, lambda p: p["slot"])).withColumn(
         "values", F.transform(pairs, lambda p: p["value"]))
