@@ -97,50 +97,53 @@ def correlation_screen(df: DataFrame, cols: Sequence[str], label: str = "logerro
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type, rows, nulls, NaN count, exact distinct count, min, max, mean.
 
-    Distinct counts use one stacked ``groupBy(column, value)`` instead of one
-    ``count(DISTINCT)`` per column, which Spark would plan as a row expansion per
-    distinct aggregate.
+    One scan and one shuffle: every cell is stacked as (column, value) with the
+    values of each type kept in their own type, counted per distinct value (a
+    partial count in each task first, so a hot value costs one row per task),
+    and every figure is then derived from those counts. NaN and null form their
+    own groups; -0.0 is counted as 0.0.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    numeric = [c for c, t in types.items() if t in ("bigint", "int", "double", "float")]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c, t in types.items():
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
-        if t in ("double", "float"):
-            aggs.append(F.count_if(F.isnan(c)).alias(f"{c}__nans"))
-        if c in numeric:
-            v = nan_to_null(F.col(c).cast("double"))
-            aggs += [F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
-                     F.avg(v).alias(f"{c}__mean")]
-    wide = df.agg(*aggs)
-    rows = []
-    for c, t in types.items():
-        zero = F.lit(0).cast("bigint")
+    parts = []
+    for kind in sorted(set(types.values())):
+        cols = [c for c, t in types.items() if t == kind]
+        numeric = kind in ("bigint", "int", "double", "float")
+        floating = kind in ("double", "float")
+
+        def canon(c: str):
+            return F.col(c) + F.lit(0.0) if floating else F.col(c)
+
+        pairs = [F.struct(F.lit(c).alias("column_name"), canon(c).alias("value")) for c in cols]
+        counts = (df.select(F.inline(F.array(*pairs)))
+                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+        value = F.col("value")
+        present = value.isNotNull() & ~F.isnan(value) if floating else value.isNotNull()
+        as_double = value.cast("double")
         none = F.lit(None).cast("double")
-        rows.append(F.struct(
-            F.lit(c).alias("column_name"), F.lit(t).alias("data_type"),
-            F.col("__rows").alias("rows"), F.col(f"{c}__nulls").alias("nulls"),
-            (F.col(f"{c}__nans") if t in ("double", "float") else zero).alias("nans"),
-            (F.col(f"{c}__min") if c in numeric else none).alias("min_value"),
-            (F.col(f"{c}__max") if c in numeric else none).alias("max_value"),
-            (F.col(f"{c}__mean") if c in numeric else none).alias("mean"),
-        ))
-    stats = wide.select(F.inline(F.array(*rows)))
-
-    # Exact distinct values per column. -0.0 is normalised to 0.0 and NaN left out.
-    def canon(c: str, t: str):
-        if t in ("double", "float"):
-            return F.when(~F.isnan(c), (F.col(c) + F.lit(0.0)).cast("string"))
-        return F.col(c).cast("string")
-
-    pairs = [F.struct(F.lit(c).alias("column_name"), canon(c, t).alias("value"))
-             for c, t in types.items()]
-    distinct = (df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
-                .distinct()
-                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct")))
-    out = stats.join(F.broadcast(distinct), "column_name", "left")
-    return out.select("column_name", "data_type", "rows", "nulls", "nans",
-                      F.coalesce("distinct", F.lit(0).cast("bigint")).alias("distinct"),
+        stats = counts.groupBy("column_name").agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            (F.coalesce(F.sum(F.when(F.isnan(value), F.col("n"))), F.lit(0)) if floating
+             else F.lit(0)).cast("bigint").alias("nans"),
+            F.count_if(present).alias("distinct"),
+            (F.min(F.when(present, as_double)) if numeric else none).alias("min_value"),
+            (F.max(F.when(present, as_double)) if numeric else none).alias("max_value"),
+            (F.sum(F.when(present, as_double * F.col("n")))
+             / F.sum(F.when(present, F.col("n"))) if numeric else none).alias("mean"),
+        )
+        parts.append(stats.withColumn("data_type", F.lit(kind)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    # Every column gets a row, even when the table is empty.
+    names = df.sparkSession.createDataFrame(list(types.items()), "column_name string, data_type string")
+    out = names.join(F.broadcast(out.drop("data_type")), "column_name", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("column_name", "data_type",
+                      F.coalesce(F.col("rows").cast("bigint"), zero).alias("rows"),
+                      F.coalesce(F.col("nulls").cast("bigint"), zero).alias("nulls"),
+                      F.coalesce(F.col("nans"), zero).alias("nans"),
+                      F.coalesce(F.col("distinct").cast("bigint"), zero).alias("distinct"),
                       "min_value", "max_value", "mean")
 
 

@@ -27,6 +27,7 @@ from parcelcast.operators.models import (
     gbt_regressor,
     model_text,
 )
+from parcelcast.operators.partitioning import spread_for_training
 from parcelcast.operators.projection import check_month
 from parcelcast.operators.split import keyed_split
 from parcelcast.schema import CATEGORY_COLUMNS_TABLE_ORDER, NUMERIC_FEATURES_TABLE_ORDER
@@ -77,8 +78,8 @@ def preparation_stages(leading=("month", "parcel_id"), categories=CATEGORIES,
     """Shared category codes, mean filling and vector assembly, as pipeline stages."""
     codes = [code_col(c) for c in categories]
     return [
-        SharedVocabulary(inputCols=list(categories), outputCols=codes),
         mean_imputer(numerics),
+        SharedVocabulary(inputCols=list(categories), outputCols=codes),
         VectorAssembler(inputCols=[*leading, *codes, *numerics], outputCol=features_col),
     ]
 
@@ -131,7 +132,7 @@ def train_final_forest(rows: DataFrame, model_path: str, num_trees: int = 7,
 
     ``rows`` are those of ``labelled_sales(..., split=True)``.
     """
-    rows = rows.persist()
+    rows = spread_for_training(rows).persist()
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     model = final_forest_pipeline(num_trees, max_depth, seed).fit(train)
@@ -184,13 +185,23 @@ def _prepared_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'train' rows with the final model's saved preparation applied."""
     model, _ = final_model(spark, tables_dir)
     prep = PipelineModel(stages=model.stages[:-1])
-    return prep.transform(holdout_rows(spark, tables_dir).where(F.col("side") == "train"))
+    train = holdout_rows(spark, tables_dir).where(F.col("side") == "train")
+    return spread_for_training(prep.transform(train).select("label", "features"))
 
 
 def run_train_random_forest(spark: SparkSession, tables_dir: str, num_trees: int = 7,
                             max_depth: int = 8, seed: int = FOREST_SEED) -> DataFrame:
-    """Fit a forest on the prepared training rows and describe each tree."""
-    model = forest_regressor(num_trees, max_depth, seed).fit(_prepared_train(spark, tables_dir))
+    """Fit a forest on the prepared training rows and describe each tree.
+
+    With the final model's configuration the fit is exactly the final forest, so
+    that saved forest is described instead of being fitted a second time.
+    """
+    if (num_trees, max_depth, seed) == (7, 8, FOREST_SEED):
+        model, _ = final_model(spark, tables_dir)
+        return forest_tree_summary(spark, model)
+    train = _prepared_train(spark, tables_dir).persist()
+    model = forest_regressor(num_trees, max_depth, seed).fit(train)
+    train.unpersist()
     return forest_tree_summary(spark, model)
 
 

@@ -19,6 +19,7 @@ from parcelcast.functions import NUMBER_PATTERN, year_month
 from parcelcast.operators.cleaning import mean_imputer
 from parcelcast.operators.encoding import SharedVocabulary
 from parcelcast.operators.models import forest_regressor, gbt_regressor
+from parcelcast.operators.partitioning import spread_for_training
 from parcelcast.operators.split import keyed_split
 from parcelcast.plans.final_model import SALE_COLUMNS, SPLIT_FRACTION, SPLIT_SEED
 from parcelcast.schema import NUMERIC_CODE_COLUMNS, NUMERIC_FEATURES, PRUNED_BY_NAME
@@ -59,9 +60,9 @@ def numeric_codes_stage() -> SQLTransformer:
 def preparation_stages() -> list:
     return [
         numeric_codes_stage(),
+        mean_imputer(NUMERICS),
         SharedVocabulary(inputCols=CATEGORIES_WITH_PERIOD,
                          outputCols=[_code(c) for c in CATEGORIES_WITH_PERIOD]),
-        mean_imputer(NUMERICS),
         VectorAssembler(inputCols=FEATURE_INPUTS, outputCol="features"),
     ]
 
@@ -115,7 +116,8 @@ def compare_candidates(spark: SparkSession, tables_dir: str) -> dict:
     rows = selection_rows(properties(spark, tables_dir), transactions(spark, tables_dir))
     train_rows = rows.where(F.col("side") == "train")
     prep = Pipeline(stages=preparation_stages()).fit(train_rows)
-    prepared = prep.transform(rows).select("side", "label", "features").persist()
+    prepared = spread_for_training(prep.transform(rows).select("side", "label", "features"))
+    prepared = prepared.persist()
     train = prepared.where(F.col("side") == "train")
     test = prepared.where(F.col("side") == "test")
 

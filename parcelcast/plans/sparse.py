@@ -20,6 +20,7 @@ from parcelcast.operators.encoding import SharedVocabularyModel
 from parcelcast.operators.evaluation import error_metrics
 from parcelcast.operators.models import forest_regressor
 from parcelcast.operators.numbering import number_in_order
+from parcelcast.operators.partitioning import spread_for_training
 from parcelcast.operators.projection import check_month
 from parcelcast.operators.split import keyed_split
 from parcelcast.plans.raw_files import pruned_property_lines
@@ -179,7 +180,8 @@ def sparse_pipeline(seed: int = FOREST_SEED) -> Pipeline:
 
 def train_sparse_model(rows: DataFrame, model_path: str, seed: int = SPLIT_SEED) -> dict:
     """Split the rows, fit slot indexing and the forest on one side, RMSE on the other."""
-    rows = keyed_split(with_vectors(rows), 0.7, seed, cols=["label", "slots", "values"]).persist()
+    rows = keyed_split(with_vectors(rows), 0.7, seed, cols=["label", "slots", "values"])
+    rows = spread_for_training(rows).persist()
     train = rows.where(F.col("side") == "train")
     model = sparse_pipeline().fit(train)
     save_model(model, model_path)

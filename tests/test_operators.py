@@ -198,3 +198,16 @@ def test_sparse_rows_use_each_tokens_own_code(spark):
     by_line = {r.line_no: (r.slots, r.values) for r in rows}
     assert by_line[2] == ([1, 3, 5], [2.0, 1.0, 10.0])
     assert by_line[4] == ([1, 2, 3, 4, 5], [4.0, 4.0, 5.0, 0.0, 10.0])
+
+
+def test_profile_of_empty_and_all_null_columns(spark):
+    from parcelcast.operators.profile import column_profile
+
+    df = spark.createDataFrame([(None, "a", float("nan")), (None, "a", -0.0), (None, None, 0.0)],
+                               "x double, s string, y double")
+    got = {r.column_name: r for r in column_profile(df).collect()}
+    assert (got["x"].rows, got["x"].nulls, got["x"].distinct, got["x"].mean) == (3, 3, 0, None)
+    assert (got["s"].nulls, got["s"].distinct, got["s"].nans) == (1, 1, 0)
+    assert (got["y"].nans, got["y"].distinct, got["y"].min_value) == (1, 1, 0.0)
+    empty = column_profile(df.limit(0)).collect()
+    assert len(empty) == 3 and all(r.rows == 0 and r.distinct == 0 for r in empty)
