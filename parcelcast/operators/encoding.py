@@ -7,8 +7,9 @@ value the dictionary has not seen gets code n.
 
 The dictionary is a DataFrame: it is learned with a distributed ``distinct``,
 numbered without a single-task window, saved as Parquet with the model, and
-applied with joins. The lookup is broadcast only while the dictionary is within
-``maxBroadcastValues`` entries; beyond that it is an ordinary shuffled join.
+applied with joins. Its entry count and byte size are measured when it is
+learned; the lookup is broadcast only while it is within ``maxBroadcastBytes``,
+and beyond that it is an ordinary shuffled join.
 """
 
 from __future__ import annotations
@@ -37,15 +38,15 @@ class _SharedVocabularyParams(HasInputCols, HasOutputCols):
         Params._dummy(), "nullToken", "text that stands for a missing value",
         typeConverter=TypeConverters.toString,
     )
-    maxBroadcastValues = Param(
-        Params._dummy(), "maxBroadcastValues",
-        "largest dictionary that is broadcast to the tasks instead of joined by shuffle",
+    maxBroadcastBytes = Param(
+        Params._dummy(), "maxBroadcastBytes",
+        "largest dictionary, in bytes, that is broadcast to the tasks instead of joined by shuffle",
         typeConverter=TypeConverters.toInt,
     )
 
     def __init__(self, *args):
         super().__init__(*args)
-        self._setDefault(nullToken=UNKNOWN, maxBroadcastValues=2_000_000)
+        self._setDefault(nullToken=UNKNOWN, maxBroadcastBytes=64 * 1024 * 1024)
 
     def _filled(self, df: DataFrame, col: str):
         return F.coalesce(F.col(col).cast("string"), F.lit(self.getOrDefault(self.nullToken)))
@@ -67,18 +68,18 @@ class SharedVocabulary(Estimator, _SharedVocabularyParams, MLReadable, MLWritabl
 
     @keyword_only
     def __init__(self, *, inputCols=None, outputCols=None, nullToken=UNKNOWN,
-                 maxBroadcastValues=2_000_000):
+                 maxBroadcastBytes=64 * 1024 * 1024):
         super().__init__()
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "SharedVocabularyModel":
         vocab = vocabulary(dataset, self.getInputCols(), self.getOrDefault(self.nullToken))
-        size = vocab.count()
-        model = SharedVocabularyModel(vocab, size)
+        size, nbytes = dictionary_size(vocab)
+        model = SharedVocabularyModel(vocab, size, nbytes)
         model._set(
             inputCols=self.getInputCols(), outputCols=self.getOutputCols(),
             nullToken=self.getOrDefault(self.nullToken),
-            maxBroadcastValues=self.getOrDefault(self.maxBroadcastValues),
+            maxBroadcastBytes=self.getOrDefault(self.maxBroadcastBytes),
         )
         return model._resetUid(self.uid)
 
@@ -90,18 +91,36 @@ class SharedVocabulary(Estimator, _SharedVocabularyParams, MLReadable, MLWritabl
         return DefaultParamsReader(cls)
 
 
+def dictionary_size(vocab: DataFrame) -> tuple[int, int]:
+    """Entry count and an upper estimate of the in-memory bytes of a (value, code) table."""
+    row = vocab.agg(F.count(F.lit(1)).alias("n"),
+                    F.coalesce(F.sum(F.octet_length("value") + F.lit(_ENTRY_OVERHEAD)),
+                               F.lit(0)).alias("bytes")).first()
+    return int(row["n"]), int(row["bytes"])
+
+
+# Per-entry bytes besides the text: hash-table slot, row header, code and length.
+_ENTRY_OVERHEAD = 48
+
+
 class SharedVocabularyModel(Model, _SharedVocabularyParams, MLReadable, MLWritable):
     """Replaces each input column's values by their dictionary codes."""
 
-    def __init__(self, vocabulary: DataFrame | None = None, size: int = 0):
+    def __init__(self, vocabulary: DataFrame | None = None, size: int = 0,
+                 nbytes: int | None = None):
         super().__init__()
         self.vocabulary = vocabulary
         self.size = int(size)
+        self.nbytes = int(nbytes) if nbytes is not None else None
+
+    def broadcastable(self) -> bool:
+        """True when the measured dictionary fits the broadcast limit."""
+        if self.nbytes is None:
+            self.size, self.nbytes = dictionary_size(self.vocabulary)
+        return self.nbytes <= self.getOrDefault(self.maxBroadcastBytes)
 
     def _lookup(self) -> DataFrame:
-        if self.size <= self.getOrDefault(self.maxBroadcastValues):
-            return F.broadcast(self.vocabulary)
-        return self.vocabulary
+        return F.broadcast(self.vocabulary) if self.broadcastable() else self.vocabulary
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = dataset
@@ -127,8 +146,10 @@ class _SharedVocabularyWriter(MLWriter):
         self.instance = instance
 
     def saveImpl(self, path: str) -> None:
+        self.instance.broadcastable()
         DefaultParamsWriter.saveMetadata(
-            self.instance, path, self.sparkSession, extraMetadata={"size": self.instance.size}
+            self.instance, path, self.sparkSession,
+            extraMetadata={"size": self.instance.size, "bytes": self.instance.nbytes},
         )
         self.instance.vocabulary.write.mode("overwrite").parquet(f"{path}/data")
 
@@ -141,6 +162,6 @@ class _SharedVocabularyReader(MLReader):
     def load(self, path: str) -> SharedVocabularyModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
         vocab = self.sparkSession.read.parquet(f"{path}/data")
-        model = self.cls(vocab, metadata["size"])
+        model = self.cls(vocab, metadata["size"], metadata.get("bytes"))
         DefaultParamsReader.getAndSetParams(model, metadata)
         return model._resetUid(metadata["uid"])

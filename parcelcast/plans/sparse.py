@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.functions import NUMBER_PATTERN, first_field, is_decimal, strip_bom, strip_white
-from parcelcast.operators.encoding import SharedVocabularyModel
+from parcelcast.operators.encoding import SharedVocabularyModel, dictionary_size
 from parcelcast.operators.evaluation import error_metrics
 from parcelcast.operators.models import forest_regressor
 from parcelcast.operators.numbering import number_in_order
@@ -70,8 +70,8 @@ def run_encode_mixed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_lookup(tokens: DataFrame, fields=FIELDS) -> SharedVocabularyModel:
     """A dictionary lookup for the pruned fields, from the numbered tokens."""
     vocab = tokens.select(F.col("token").alias("value"), "code")
-    size = vocab.count()
-    model = SharedVocabularyModel(vocab, size)
+    size, nbytes = dictionary_size(vocab)
+    model = SharedVocabularyModel(vocab, size, nbytes)
     return model._set(inputCols=list(fields), outputCols=[f"{c}__code" for c in fields])
 
 

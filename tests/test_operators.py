@@ -211,3 +211,17 @@ def test_profile_of_empty_and_all_null_columns(spark):
     assert (got["y"].nans, got["y"].distinct, got["y"].min_value) == (1, 1, 0.0)
     empty = column_profile(df.limit(0)).collect()
     assert len(empty) == 3 and all(r.rows == 0 and r.distinct == 0 for r in empty)
+
+
+def test_large_dictionary_is_joined_without_broadcast(spark, props):
+    small = SharedVocabulary(inputCols=["heating"], outputCols=["h"]).fit(props)
+    tight = SharedVocabulary(inputCols=["heating"], outputCols=["h"],
+                             maxBroadcastBytes=10).fit(props)
+    assert small.broadcastable() and not tight.broadcastable()
+    def hints(model):
+        plan = model.transform(props)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("strategy=broadcast")
+
+    assert hints(small) == hints(tight) + 1  # only the dictionary lookup loses its hint
+    assert sorted(small.transform(props).select("h").collect()) == sorted(
+        tight.transform(props).select("h").collect())
