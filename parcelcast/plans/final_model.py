@@ -352,3 +352,27 @@ SELECT j.parcel_id, j.logerror AS label,
 FROM j CROSS JOIN m
 {' '.join(f'LEFT JOIN vocab v{i} ON v{i}.value = {_unknown(c)}' for i, c in enumerate(CATEGORIES))}
 """
+
+
+# ---- model insight -------------------------------------------------------------------
+
+def feature_names() -> list[str]:
+    """Names of the final model's 28 features, in vector order."""
+    return ["month", "parcel_id", *CATEGORIES, *NUMERICS]
+
+
+def run_forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each feature in the final forest (they sum to 1), for column pruning."""
+    model, _ = final_model(spark, tables_dir)
+    weights = model.stages[-1].featureImportances.toArray()
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(feature_names(), weights))]
+    return spark.createDataFrame(rows, "feature_index int, feature_name string, importance double")
+
+
+def run_error_by_sale_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the final model per month of sale: n, MSE and mean error."""
+    test = scored_holdout(spark, tables_dir).where(F.col("side") == "test")
+    err = F.col("label") - F.col("prediction")
+    return test.groupBy("month").agg(F.count(F.lit(1)).alias("n"),
+                                     F.avg(err * err).alias("mse"),
+                                     F.avg(err).alias("mean_error"))

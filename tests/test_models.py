@@ -159,3 +159,13 @@ def test_model_choice(spark, tiny_dir):
     forests = model_selection.run_forest_model_selection(spark, tiny_dir).collect()
     assert len({(r.total_rows, r.train_rows, r.test_rows) for r in forests}) == 1
     assert all(r.train_rows + r.test_rows == r.total_rows for r in forests)
+
+
+def test_feature_importance_and_error_by_month(spark, tiny_dir):
+    imp = final_model.run_forest_feature_importance(spark, tiny_dir).collect()
+    assert len(imp) == 28 and sum(r.importance for r in imp) == pytest.approx(1.0)
+    assert [r.feature_name for r in imp][:2] == ["month", "parcel_id"]
+    by_month = final_model.run_error_by_sale_month(spark, tiny_dir).collect()
+    overall = final_model.run_prediction_error_metrics(spark, tiny_dir).first()
+    assert sum(r.n for r in by_month) == overall.n
+    assert sum(r.n * r.mse for r in by_month) / overall.n == pytest.approx(overall.mse)
