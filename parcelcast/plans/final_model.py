@@ -130,27 +130,32 @@ def train_final_forest(rows: DataFrame, model_path: str, num_trees: int = 7,
                        max_depth: int = 8, seed: int = FOREST_SEED) -> dict:
     """Fit the final forest on the 'train' rows, save it with its preparation, report error.
 
-    ``rows`` are those of ``labelled_sales(..., split=True)``.
+    ``rows`` are those of ``labelled_sales(..., split=True)``. The preparation is
+    fitted first and the prepared vectors are kept for the forest, whose repeated
+    passes then read finished vectors instead of redoing the code lookups.
     """
-    rows = spread_for_training(rows).persist()
-    train = rows.where(F.col("side") == "train")
-    test = rows.where(F.col("side") == "test")
-    model = final_forest_pipeline(num_trees, max_depth, seed).fit(train)
+    rows = spread_for_training(rows)
+    prep = Pipeline(stages=preparation_stages()).fit(rows.where(F.col("side") == "train"))
+    prepared = prep.transform(rows).select("side", "label", "features").persist()
+    train = prepared.where(F.col("side") == "train")
+    forest = forest_regressor(num_trees, max_depth, seed).fit(train)
+    model = PipelineModel(stages=[*prep.stages, forest])
     save_model(model, model_path)
-    counts = rows.groupBy().agg(
+    counts = prepared.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("side") == "train").alias("train"),
         F.avg(F.when(F.col("side") == "train", F.col("label"))).alias("train_mean"),
     ).first()
-    scored = model.transform(test).withColumn("baseline", F.lit(counts["train_mean"]))
+    scored = forest.transform(prepared.where(F.col("side") == "test"))
     err = F.col("label") - F.col("prediction")
-    base = F.col("label") - F.col("baseline")
+    base = F.col("label") - F.lit(counts["train_mean"])
     metrics = scored.agg(F.avg(err * err).alias("mse"), F.avg(base * base).alias("base")).first()
-    rows.unpersist()
+    prepared.unpersist()
     return {
         "num_trees": num_trees, "max_depth": max_depth, "total_rows": counts["total"],
         "train_rows": counts["train"], "test_rows": counts["total"] - counts["train"],
         "test_mse": metrics["mse"], "baseline_mse": metrics["base"], "model_path": model_path,
+        "model": model,
     }
 
 
@@ -167,8 +172,9 @@ def final_model_report(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def final_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
-    path = final_model_report(spark, tables_dir)["model_path"]
-    return load_model(path), path
+    """The final model of this session (trained once) and the folder it was saved to."""
+    report = final_model_report(spark, tables_dir)
+    return report["model"], report["model_path"]
 
 
 def run_final_forest_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +214,9 @@ def run_train_random_forest(spark: SparkSession, tables_dir: str, num_trees: int
 def run_train_boosted_trees(spark: SparkSession, tables_dir: str, iterations: int = 3,
                             seed: int = FOREST_SEED) -> DataFrame:
     """Fit boosted trees on the prepared training rows and describe each tree."""
-    model = gbt_regressor(iterations, seed).fit(_prepared_train(spark, tables_dir))
+    train = _prepared_train(spark, tables_dir).persist()
+    model = gbt_regressor(iterations, seed).fit(train)
+    train.unpersist()
     return boosted_tree_summary(spark, model)
 
 
