@@ -225,3 +225,46 @@ def test_large_dictionary_is_joined_without_broadcast(spark, props):
     assert hints(small) == hints(tight) + 1  # only the dictionary lookup loses its hint
     assert sorted(small.transform(props).select("h").collect()) == sorted(
         tight.transform(props).select("h").collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cardinality_estimates_within_five_percent(spark, data_root, folder):
+    import os
+
+    from parcelcast.plans import inspection
+    from parcelcast.schema import CATEGORY_COLUMNS
+    from parcelcast.sources.tables import properties
+
+    d = os.path.join(data_root, folder)
+    approx = {r.column_name: r.approx_distinct
+              for r in inspection.run_approx_category_cardinality(spark, d).collect()}
+    exact = properties(spark, d).agg(*[F.count_distinct(c).alias(c)
+                                       for c in CATEGORY_COLUMNS]).first().asDict()
+    for c in CATEGORY_COLUMNS:
+        assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
+
+
+def test_quantiles_within_rank_tolerance(spark, small_dir):
+    from parcelcast.plans import inspection
+    from parcelcast.sources.tables import transactions
+
+    got = {(r.column_name, r.p): r.value
+           for r in inspection.run_approx_numeric_quantiles(spark, small_dir).collect()}
+    labels = sorted(r.logerror for r in transactions(spark, small_dir).collect()
+                    if r.logerror is not None and not math.isnan(r.logerror))
+    n = len(labels)
+    for p in (0.01, 0.25, 0.5, 0.75, 0.99):
+        v = got[("logerror", p)]
+        lo = sum(x < v for x in labels)
+        hi = sum(x <= v for x in labels)
+        assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_split_share_on_the_largest_table(spark, data_root):
+    import os
+
+    from parcelcast.plans import final_model
+
+    split = final_model.run_keyed_train_test_split(spark, os.path.join(data_root, "sf0.1"))
+    share = split.agg(F.avg((F.col("side") == "train").cast("double"))).first()[0]
+    assert abs(share - 0.7) <= 0.01
