@@ -120,16 +120,20 @@ class SharedVocabularyModel(Model, _SharedVocabularyParams, MLReadable, MLWritab
         return self.nbytes <= self.getOrDefault(self.maxBroadcastBytes)
 
     def _lookup(self) -> DataFrame:
-        return F.broadcast(self.vocabulary) if self.broadcastable() else self.vocabulary
+        table = self.vocabulary.select(F.col("value").alias("_vocab_value"),
+                                       F.col("code").alias("_vocab_code"))
+        return F.broadcast(table) if self.broadcastable() else table
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        # Every column joins the same dictionary plan, so Spark builds (and, when
+        # small, broadcasts) it once and reuses it for all the lookups.
         out = dataset
         lookup = self._lookup()
         for i, (src, dst) in enumerate(zip(self.getInputCols(), self.getOutputCols())):
-            key, code = f"_vocab_value_{i}", f"_vocab_code_{i}"
-            table = lookup.select(F.col("value").alias(key), F.col("code").alias(code))
-            out = out.join(table, self._filled(out, src) == F.col(key), "left")
-            out = out.withColumn(dst, F.coalesce(F.col(code), F.lit(self.size))).drop(key, code)
+            table = lookup.alias(f"_vocab{i}")
+            value, code = F.col(f"_vocab{i}._vocab_value"), F.col(f"_vocab{i}._vocab_code")
+            out = out.join(table, self._filled(out, src) == value, "left")
+            out = out.withColumn(dst, F.coalesce(code, F.lit(self.size))).drop(value).drop(code)
         return out
 
     def write(self) -> MLWriter:

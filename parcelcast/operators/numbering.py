@@ -1,16 +1,19 @@
 """Dense numbering of a table in a given order, without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task. Here
-the rows are range-partitioned and sorted in parallel; each task numbers its own
-rows, and a per-partition offset (one row per partition, so its size is bounded
-by the partition count) turns local positions into global ones.
+the rows are range-partitioned and sorted in parallel and each task numbers its
+own rows. The row count of each partition (one number per partition, so bounded
+by the partition count, never by the data) gives each partition's offset, which
+turns local positions into global ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LOW_BITS = (1 << 33) - 1
@@ -34,17 +37,10 @@ def number_in_order(
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
         .checkpoint(eager=True)
     )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = ordered.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(
-        out_col, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("int")
-    ).drop("_part", "_pos", "_offset")
+    sizes = dict(ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    parts = sorted(sizes)
+    starts = [0, *accumulate(sizes[p] for p in parts)][:-1]
+    offsets = F.create_map(*[F.lit(x) for p, o in zip(parts, starts) for x in (p, o)]) \
+        if parts else F.create_map().cast("map<int,bigint>")
+    position = F.element_at(offsets, F.col("_part")) + F.col("_pos") + F.lit(start)
+    return ordered.withColumn(out_col, position.cast("int")).drop("_part", "_pos")
