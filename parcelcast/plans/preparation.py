@@ -26,6 +26,7 @@ from parcelcast.schema import (
     PROPERTY_COLUMNS,
     PRUNED_BY_NAME,
 )
+from parcelcast.sources.reports import write_report
 from parcelcast.sources.tables import properties, transactions
 from parcelcast.workspace import new_folder
 
@@ -151,8 +152,11 @@ def write_training_table(props: DataFrame, sales: DataFrame, path: str) -> dict:
 
 
 def run_build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the training table and its report; return the written table."""
     path = new_folder(spark, "training_table")
-    write_training_table(properties(spark, tables_dir), transactions(spark, tables_dir), path)
+    report = write_training_table(properties(spark, tables_dir), transactions(spark, tables_dir),
+                                  path)
+    write_report(spark, report, f"{path}_report")
     return spark.read.parquet(path)
 
 

@@ -19,6 +19,7 @@ from parcelcast.schema import (
 from parcelcast.sources import csv_lines
 from parcelcast.sources.csv_files import read_csv, write_csv
 from parcelcast.sources.libsvm import read_sparse, rejected_sparse_lines, valid_sparse_rows, write_sparse
+from parcelcast.sources.reports import write_report
 from parcelcast.sources.tables import properties, read_table
 from parcelcast.workspace import new_folder
 
@@ -53,8 +54,9 @@ def ingest_property_lines(lines: DataFrame, table_path: str, quarantine_path: st
 def run_ingest_property_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed property rows from the raw export lines that are well-formed rows."""
     root = new_folder(spark, "property_ingest")
-    ingest_property_lines(read_table(spark, tables_dir, "property_csv"),
-                          f"{root}/properties", f"{root}/quarantine")
+    report = ingest_property_lines(read_table(spark, tables_dir, "property_csv"),
+                                   f"{root}/properties", f"{root}/quarantine")
+    write_report(spark, report, f"{root}/report")
     return spark.read.parquet(f"{root}/properties")
 
 
@@ -89,8 +91,9 @@ def ingest_sale_lines(lines: DataFrame, table_path: str, quarantine_path: str) -
 def run_ingest_transaction_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sales from the raw sale lines that pass validation."""
     root = new_folder(spark, "sale_ingest")
-    ingest_sale_lines(read_table(spark, tables_dir, "transaction_csv"),
-                      f"{root}/sales", f"{root}/quarantine")
+    report = ingest_sale_lines(read_table(spark, tables_dir, "transaction_csv"),
+                               f"{root}/sales", f"{root}/quarantine")
+    write_report(spark, report, f"{root}/report")
     return spark.read.parquet(f"{root}/sales")
 
 
@@ -125,12 +128,16 @@ def run_export_properties_csv(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---- sparse-format lines -------------------------------------------------------------
 
+def scan_sparse_lines(lines: DataFrame, rejects_path: str) -> DataFrame:
+    """Valid sparse-format rows; rejected lines are written with their reason to ``rejects_path``."""
+    rejected_sparse_lines(lines, SPARSE_SLOTS).write.mode("overwrite").parquet(rejects_path)
+    return valid_sparse_rows(lines, SPARSE_SLOTS)
+
+
 def run_scan_libsvm_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sparse-format lines as (file_name, line_no, label, slots, values)."""
     lines = read_table(spark, tables_dir, "libsvm_lines")
-    rejected = rejected_sparse_lines(lines, SPARSE_SLOTS)
-    log.info("sparse lines rejected: %d", rejected.count())
-    return valid_sparse_rows(lines, SPARSE_SLOTS)
+    return scan_sparse_lines(lines, new_folder(spark, "sparse_rejects"))
 
 
 def run_select_feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,3 +214,25 @@ def test_slot_categories_match_a_brute_force_count(spark, tiny_dir, small_dir):
             assert {c.value: c.category for c in mine} == {v: i for i, v in enumerate(ordered)}
         else:
             assert len(mine) == 1 and not mine[0].categorical and mine[0].value is None
+
+
+def test_sparse_scan_writes_rejected_lines(spark, tmp_path):
+    lines = ["0.5 1:1", "0.5 2:1 1:1", "", "x 1:1"]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)],
+                               "file_name string, line_no bigint, line string")
+    valid = raw_files.scan_sparse_lines(df, str(tmp_path / "rejects")).collect()
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert [r.line_no for r in valid] == [0]
+    assert sorted((r.line_no, r.reason is not None) for r in rejects) == [(1, True), (3, True)]
+
+
+def test_training_table_report(spark, tmp_path):
+    from parcelcast.plans.preparation import write_training_table
+
+    # Made-up parcels and sales: one orphan sale and one parcel delivered twice.
+    props = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "id_parcel bigint, heating string")
+    sales = spark.createDataFrame([(1, 0.1, "2016-01-01"), (3, 0.2, "2016-02-01")],
+                                  "parcel_id bigint, logerror double, transaction_date string")
+    report = write_training_table(props, sales, str(tmp_path / "t"))
+    assert report == {"sales_without_parcel": 1, "parcels_with_several_rows": 1}
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 2
