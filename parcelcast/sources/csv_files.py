@@ -30,3 +30,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (spark.read.schema(schema).options(**_COMMON, nullValue=_NULL_MARKER, emptyValue="", mode="PERMISSIVE",
                                               enforceSchema="true")
             .csv(path))
+
+
+def read_csv_text(spark: SparkSession, path: str, names) -> DataFrame:
+    """Read CSV files with a header, every field as text bound by position to ``names``.
+
+    Codes keep their exact text ('0100' stays '0100'); an unquoted empty field is null.
+    """
+    from pyspark.sql.types import StringType, StructField
+
+    schema = StructType([StructField(n, StringType(), True) for n in names])
+    return read_csv(spark, path, schema)

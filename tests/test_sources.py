@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.plans import raw_files, sparse
 from parcelcast.schema import PROPERTY_COLUMNS, PROPERTY_SCHEMA, PROPERTY_TYPES
-from parcelcast.sources.csv_files import read_csv, write_csv
+from parcelcast.sources.csv_files import read_csv, read_csv_text, write_csv
 from parcelcast.sources.libsvm import (
     dense_features,
     parse_sparse_lines,
@@ -197,6 +197,9 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
         write_csv(df, str(tmp_path / "csv"))
     write_csv(df, str(tmp_path / "csv"), replace=True)
     assert read_csv(spark, str(tmp_path / "csv"), PROPERTY_SCHEMA).count() == len(rows)
+    as_text = read_csv_text(spark, str(tmp_path / "csv"), PROPERTY_COLUMNS).collect()
+    assert sorted((r.id_parcel, r.aircon) for r in as_text) == sorted(
+        (str(r[0]), r[1]) for r in rows)
 
 
 def test_slot_categories_match_a_brute_force_count(spark, tiny_dir, small_dir):
