@@ -13,8 +13,3 @@ def error_metrics(scored: DataFrame, label: str = "label",
     err = F.col(label) - F.col(prediction)
     return ok.agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse")).select(
         "n", "mse", F.sqrt("mse").alias("rmse"))
-
-
-def mean_squared_error(scored: DataFrame, label: str = "label",
-                       prediction: str = "prediction") -> float | None:
-    return error_metrics(scored, label, prediction).first()["mse"]

@@ -122,6 +122,7 @@ def run_prepare_holdout_features(spark: SparkSession, tables_dir: str) -> DataFr
 
 def final_forest_pipeline(num_trees: int = 7, max_depth: int = 8,
                           seed: int = FOREST_SEED) -> Pipeline:
+    """The final model as one unfitted pipeline: preparation stages, then the forest."""
     return Pipeline(stages=[*preparation_stages(),
                             forest_regressor(num_trees, max_depth, seed)])
 

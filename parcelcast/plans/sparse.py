@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -264,9 +264,6 @@ def run_score_sparse_scoring_rows(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
-def load_sparse_model(path: str) -> PipelineModel:
-    return load_model(path)
-
 
 # ---- reference SQL (DuckDB, over views named after the tables) -----------------------
 

@@ -84,7 +84,8 @@ def classify_property_lines(lines: DataFrame) -> DataFrame:
     """
     df = property_line_kinds(lines).where(F.col("_kind") == "data")
     n = field_count(F.col("_text"))
-    first = csv_fields(F.col("_text"), 1)[0]
+    # The same parse as the bound fields, so Spark evaluates it once per line.
+    first = csv_fields(F.col("_text"), len(PROPERTY_COLUMNS))[0]
     reason = (F.when(n != len(PROPERTY_COLUMNS), F.format_string("%d fields, expected 58", n))
               .when(~is_digits(first), F.lit("parcel is not a string of digits")))
     return df.select(*LINE_KEYS, "line",
@@ -148,7 +149,3 @@ def prune_lines_by_position(lines: DataFrame, kept_59, kept_other, names) -> Dat
     fields = [F.when(wide, F.get(parts, a)).otherwise(F.get(parts, b)).alias(n)
               for a, b, n in zip(kept_59, kept_other, names)]
     return df.select(*LINE_KEYS, *fields)
-
-
-def is_number_cell(c: Column) -> Column:
-    return is_decimal(c)
