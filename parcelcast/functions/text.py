@@ -33,7 +33,7 @@ def strip_bom(c: Column | str) -> Column:
 
 def clean_line(c: Column | str) -> Column:
     """Remove one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(strip_bom(c), "\r$", "")
+    return F.regexp_replace(strip_bom(c), "\r\\z", "")
 
 
 def first_field(c: Column | str) -> Column:

@@ -268,3 +268,47 @@ def test_split_share_on_the_largest_table(spark, data_root):
     split = final_model.run_keyed_train_test_split(spark, os.path.join(data_root, "sf0.1"))
     share = split.agg(F.avg((F.col("side") == "train").cast("double"))).first()[0]
     assert abs(share - 0.7) <= 0.01
+
+
+def test_correlation_of_constant_empty_and_nan_columns(spark):
+    from parcelcast.operators.profile import correlation_screen
+
+    rows = [(1.0, 5.0, None, 0.1), (2.0, 5.0, None, 0.2), (3.0, 5.0, float("nan"), 0.35),
+            (4.0, 5.0, None, None)]
+    df = spark.createDataFrame(rows, "x double, c double, e double, logerror double")
+    got = {r.column_name: r for r in correlation_screen(df, ["x", "c", "e"]).collect()}
+    assert got["x"].n == 3 and got["x"].r == pytest.approx(0.9933992677987828) and not got["x"].weak
+    assert got["c"].n == 3 and got["c"].r is None and got["c"].weak
+    assert got["e"].n == 0 and got["e"].r is None and got["e"].weak
+    empty = correlation_screen(df.limit(0), ["x"]).first()
+    assert empty.n == 0 and empty.r is None and empty.weak
+
+
+def test_joins_with_null_keys_and_repeated_parcels(spark):
+    # Made-up rows: a parcel delivered twice and a sale without a parcel number.
+    props = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "id_parcel bigint, heating string")
+    sales = spark.createDataFrame([(1, 0.1, "2016-01-01"), (None, 0.2, "2016-02-01")],
+                                  "parcel_id bigint, logerror double, transaction_date string")
+    inner = sales_with_properties(props, sales).collect()
+    assert sorted(r.heating for r in inner) == ["a", "b"]
+    left = sales_left_properties(sales, props, attributes=["heating"]).collect()
+    assert sorted((r.parcel_id is None, r.heating or "") for r in left) == [
+        (False, "a"), (False, "b"), (True, "")]
+
+
+def test_scoring_refuses_months_outside_the_year(spark):
+    from parcelcast.plans.preparation import scoring_rows
+
+    props = spark.createDataFrame([(1,)], "id_parcel bigint")
+    for month in (0, 13):
+        with pytest.raises(ValueError):
+            scoring_rows(props, month)
+
+
+def test_clean_line_removes_one_bom_and_one_carriage_return(spark):
+    from parcelcast.functions import clean_line
+
+    texts = ["\ufeffa,b\r", "a\r\r", "\ufeff\ufeffx", "\ra", "plain"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.c for r in df.select(clean_line("t").alias("c")).collect()] == [
+        "a,b", "a\r", "\ufeffx", "\ra", "plain"]

@@ -26,7 +26,7 @@ sale_lines = st.lists(cells, min_size=1, max_size=5).map(",".join)
 
 
 def _python_sale(line):
-    text = line[1:] if line.startswith("﻿") else line
+    text = line[1:] if line.startswith("\ufeff") else line
     text = text[:-1] if text.endswith("\r") else text
     if text == "" or text.split(",")[0] == "parcelid":
         return "skip"

@@ -30,7 +30,7 @@ def _raw_lines(tables_dir, name):
 
 
 def _clean(line):
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):
         line = line[1:]
     if line.endswith("\r"):
         line = line[:-1]
@@ -86,7 +86,7 @@ def test_property_typed_scan_and_ingest_match_python_csv(spark, data_root, folde
 
 def test_ingest_reports_and_quarantines(spark, tmp_path):
     # Made-up export lines: a header with a byte-order mark, good rows, and broken ones.
-    header = "﻿parcelid," + ",".join(PROPERTY_COLUMNS[1:])
+    header = "\ufeffparcelid," + ",".join(PROPERTY_COLUMNS[1:])
     good = "11," + ",".join([""] * 57)
     quoted = '12,"a,b"' + "," * 56
     lines = [(1, header), (2, good + "\r"), (3, quoted), (4, "13,x,y"), (5, ""),

@@ -71,7 +71,7 @@ def test_sale_line_stream_equals_batch_validation(spark, small_dir, tmp_path):
     files = {
         "a.csv": ["parcelid,logerror,transactiondate", "1,0.5,2016-01-15", "bad line"],
         "b.csv": ["2,0.1,2016-02-30", "3,-0.2,2016-03-01\r"],
-        "c.csv": ["﻿parcelid,logerror,transactiondate", "3,-0.2,2016-03-01", "", "4,nan,2016-01-01"],
+        "c.csv": ["\ufeffparcelid,logerror,transactiondate", "3,-0.2,2016-03-01", "", "4,nan,2016-01-01"],
     }
     batches = [spark.createDataFrame([(f, i + 1, t) for i, t in enumerate(lines)],
                                      "file_name string, line_no bigint, line string").coalesce(1)
