@@ -351,14 +351,13 @@ j AS (
   FROM s LEFT JOIN properties p ON p.id_parcel = s.parcel_id),
 vocab AS (
   SELECT value, row_number() OVER (ORDER BY value) - 1 AS code
-  FROM (SELECT DISTINCT value FROM ({' UNION ALL '.join(f'SELECT {_unknown(c)} AS value FROM j j' for c in CATEGORIES)}))),
-m AS (SELECT {', '.join(f'{_nan_safe_mean(c)} AS {c}' for c in NUMERICS)} FROM j)
+  FROM (SELECT DISTINCT value FROM ({' UNION ALL '.join(f'SELECT {_unknown(c)} AS value FROM j j' for c in CATEGORIES)})))
 SELECT j.parcel_id, j.logerror AS label,
   [CAST(j.month AS DOUBLE), CAST(j.parcel_id AS DOUBLE),
    {', '.join(f'CAST(v{i}.code AS DOUBLE)' for i in range(len(CATEGORIES)))},
-   {', '.join(f'CASE WHEN j.{c} IS NULL OR isnan(j.{c}) THEN m.{c} ELSE j.{c} END' for c in NUMERICS)}
+   {', '.join(f'CASE WHEN j.{c} IS NULL OR isnan(j.{c}) THEN (SELECT {_nan_safe_mean(c)} FROM j) ELSE j.{c} END' for c in NUMERICS)}
   ] AS features
-FROM j CROSS JOIN m
+FROM j
 {' '.join(f'LEFT JOIN vocab v{i} ON v{i}.value = {_unknown(c)}' for i, c in enumerate(CATEGORIES))}
 """
 

@@ -9,6 +9,8 @@ training side only and saved with the chosen model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -118,12 +120,19 @@ def compare_candidates(spark: SparkSession, tables_dir: str) -> dict:
     prep = Pipeline(stages=preparation_stages()).fit(train_rows)
     prepared = spread_for_training(prep.transform(rows).select("side", "label", "features"))
     prepared = prepared.persist()
+    counts = prepared.agg(F.count(F.lit(1)).alias("total"),
+                          F.count_if(F.col("side") == "train").alias("train")).first()
     train = prepared.where(F.col("side") == "train")
     test = prepared.where(F.col("side") == "test")
 
-    forests = {cfg: forest_regressor(cfg[0], cfg[1], MODEL_SEED).fit(train)
-               for cfg in FOREST_CONFIGS}
-    gbt = gbt_regressor(max(GBT_ITERATIONS), MODEL_SEED).fit(train)
+    # The candidates are independent: fit them concurrently so that their small jobs
+    # share the cluster instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=len(FOREST_CONFIGS) + 1) as pool:
+        pending = {cfg: pool.submit(forest_regressor(cfg[0], cfg[1], MODEL_SEED).fit, train)
+                   for cfg in FOREST_CONFIGS}
+        pending_gbt = pool.submit(gbt_regressor(max(GBT_ITERATIONS), MODEL_SEED).fit, train)
+        forests = {cfg: f.result() for cfg, f in pending.items()}
+        gbt = pending_gbt.result()
 
     scored = gbt_prefix_predictions(gbt, test, GBT_ITERATIONS)
     for (trees, depth), model in forests.items():
@@ -132,8 +141,6 @@ def compare_candidates(spark: SparkSession, tables_dir: str) -> dict:
     aggs += [_mse(scored, f"gbt_{k}").alias(f"gbt_{k}") for k in GBT_ITERATIONS]
     aggs.append(F.count(F.lit(1)).alias("test_rows"))
     m = scored.agg(*aggs).first()
-    counts = prepared.agg(F.count(F.lit(1)).alias("total"),
-                          F.count_if(F.col("side") == "train").alias("train")).first()
     prepared.unpersist()
 
     candidates = [("forest", f"trees={t},depth={d}", m[f"rf_{t}_{d}"], forests[(t, d)])
@@ -177,7 +184,9 @@ def run_choose_model_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = sorted(r["candidates"], key=lambda c: (c[2] if c[2] is not None else float("inf"),
                                                     c[0], c[1]))
     family, config, _, model = ranked[0]
-    if family == "gbt":
+    if family == "gbt" and model == max(GBT_ITERATIONS):
+        model = r["gbt"]
+    elif family == "gbt":
         model = gbt_regressor(model, MODEL_SEED).fit(
             r["prep"].transform(r["train_df"]).select("label", "features"))
     save_model(_with_model(r["prep"], model), new_folder(spark, "chosen_model"))
@@ -198,7 +207,8 @@ def _feature(c: str) -> str:
         return f"CAST(v_{c}.code AS DOUBLE)"
     if c == "id_parcel":
         return "CAST(j.id_parcel AS DOUBLE)"
-    return f"CASE WHEN j.{c} IS NULL OR isnan(j.{c}) THEN m.{c} ELSE j.{c} END"
+    return (f"CASE WHEN j.{c} IS NULL OR isnan(j.{c}) "
+            f"THEN (SELECT avg({c}) FILTER (WHERE NOT isnan({c})) FROM j) ELSE j.{c} END")
 
 
 MODEL_SELECTION_FEATURES_SQL = f"""
@@ -210,11 +220,10 @@ WITH j AS (
   WHERE t.logerror IS NOT NULL),
 vocab AS (
   SELECT value, row_number() OVER (ORDER BY value) - 1 AS code
-  FROM (SELECT DISTINCT value FROM ({' UNION ALL '.join(f"SELECT coalesce({c}, 'unknown') AS value FROM j" for c in CATEGORIES_WITH_PERIOD)}))),
-m AS (SELECT {', '.join(f'avg({c}) FILTER (WHERE NOT isnan({c})) AS {c}' for c in NUMERICS)} FROM j)
+  FROM (SELECT DISTINCT value FROM ({' UNION ALL '.join(f"SELECT coalesce({c}, 'unknown') AS value FROM j" for c in CATEGORIES_WITH_PERIOD)})))
 SELECT j.id_parcel,
   [{', '.join(_feature(c) for c in PRUNED_BY_NAME)}, CAST(v_transac.code AS DOUBLE)] AS features,
   j.label
-FROM j CROSS JOIN m
+FROM j
 {' '.join(f"LEFT JOIN vocab v_{c} ON v_{c}.value = coalesce(j.{c}, 'unknown')" for c in CATEGORIES_WITH_PERIOD)}
 """

@@ -191,9 +191,10 @@ def _nan_safe_mean(c: str, alias: str = "") -> str:
     return f"avg({alias}{c}) FILTER (WHERE NOT isnan({alias}{c}))"
 
 
-def _filled(c: str, alias: str, means: str) -> str:
-    return (f"CASE WHEN {alias}{c} IS NULL OR isnan({alias}{c}) THEN {means}.{c} "
-            f"ELSE {alias}{c} END AS {c}")
+def _filled(c: str, alias: str, source: str) -> str:
+    """A numeric cell, or the mean of its column over ``source`` when null or NaN."""
+    return (f"CASE WHEN {alias}{c} IS NULL OR isnan({alias}{c}) "
+            f"THEN (SELECT {_nan_safe_mean(c)} FROM {source}) ELSE {alias}{c} END AS {c}")
 
 
 DROP_PROPERTY_COLUMNS_BY_NAME_SQL = f"SELECT {', '.join(PRUNED_BY_NAME)} FROM properties"
@@ -209,9 +210,8 @@ FILL_UNKNOWN_CATEGORIES_SQL = (
     + ", ".join(f"{_unknown(c)} AS {c}" for c in CATEGORY_COLUMNS) + " FROM properties")
 
 FILL_NUMERIC_MEANS_SQL = f"""
-WITH m AS (SELECT {', '.join(f'{_nan_safe_mean(c)} AS {c}' for c in NUMERIC_FEATURES)} FROM properties)
-SELECT p.id_parcel, {', '.join(_filled(c, 'p.', 'm') for c in NUMERIC_FEATURES)}
-FROM properties p, m
+SELECT p.id_parcel, {', '.join(_filled(c, 'p.', 'properties') for c in NUMERIC_FEATURES)}
+FROM properties p
 """
 
 _STRIPPED = "regexp_replace({c}, '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', '', 'g')"
@@ -266,11 +266,10 @@ CLEAN_TRAINING_ROWS_SQL = f"""
 WITH j AS (
   SELECT t.parcel_id, t.transaction_date, substr(t.transaction_date, 1, 7) AS transac,
          {', '.join(f'p.{c}' for c in CATEGORY_COLUMNS + NUMERIC_FEATURES)}, t.logerror
-  FROM transactions t JOIN properties p ON p.id_parcel = t.parcel_id),
-m AS (SELECT {', '.join(f'{_nan_safe_mean(c)} AS {c}' for c in NUMERIC_FEATURES)} FROM j)
+  FROM transactions t JOIN properties p ON p.id_parcel = t.parcel_id)
 SELECT j.parcel_id, j.transaction_date, j.transac,
        {', '.join(f'{_unknown(c, "j.")} AS {c}' for c in CATEGORY_COLUMNS)},
-       {', '.join(_filled(c, 'j.', 'm') for c in NUMERIC_FEATURES)},
+       {', '.join(_filled(c, 'j.', 'j') for c in NUMERIC_FEATURES)},
        j.logerror
-FROM j, m
+FROM j
 """
