@@ -84,10 +84,22 @@ def preparation_stages(leading=("month", "parcel_id"), categories=CATEGORIES,
     ]
 
 
+def fit_preparation(stages: list, fit_rows: DataFrame) -> PipelineModel:
+    """Fit preparation stages, keeping the fitting rows cached only while fitting.
+
+    Each stage's fit is a pass over the rows; caching them spares recomputing
+    their join for every pass.
+    """
+    fit_rows = fit_rows.persist()
+    try:
+        return Pipeline(stages=stages).fit(fit_rows)
+    finally:
+        fit_rows.unpersist()
+
+
 def prepared_rows(rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
     """Rows with a ``features`` vector, the preparation learned on ``fit_rows``."""
-    model = Pipeline(stages=preparation_stages()).fit(fit_rows)
-    return model.transform(rows)
+    return fit_preparation(preparation_stages(), fit_rows).transform(rows)
 
 
 def run_assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,18 +147,19 @@ def train_final_forest(rows: DataFrame, model_path: str, num_trees: int = 7,
     fitted first and the prepared vectors are kept for the forest, whose repeated
     passes then read finished vectors instead of redoing the code lookups.
     """
-    rows = spread_for_training(rows)
+    rows = spread_for_training(rows).persist()
     prep = Pipeline(stages=preparation_stages()).fit(rows.where(F.col("side") == "train"))
     prepared = prep.transform(rows).select("side", "label", "features").persist()
-    train = prepared.where(F.col("side") == "train")
-    forest = forest_regressor(num_trees, max_depth, seed).fit(train)
-    model = PipelineModel(stages=[*prep.stages, forest])
-    save_model(model, model_path)
     counts = prepared.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("side") == "train").alias("train"),
         F.avg(F.when(F.col("side") == "train", F.col("label"))).alias("train_mean"),
     ).first()
+    rows.unpersist()
+    forest = forest_regressor(num_trees, max_depth, seed).fit(
+        prepared.where(F.col("side") == "train"))
+    model = PipelineModel(stages=[*prep.stages, forest])
+    save_model(model, model_path)
     scored = forest.transform(prepared.where(F.col("side") == "test"))
     err = F.col("label") - F.col("prediction")
     base = F.col("label") - F.lit(counts["train_mean"])

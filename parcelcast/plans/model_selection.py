@@ -23,7 +23,12 @@ from parcelcast.operators.encoding import SharedVocabulary
 from parcelcast.operators.models import forest_regressor, gbt_regressor
 from parcelcast.operators.partitioning import spread_for_training
 from parcelcast.operators.split import keyed_split
-from parcelcast.plans.final_model import SALE_COLUMNS, SPLIT_FRACTION, SPLIT_SEED
+from parcelcast.plans.final_model import (
+    SALE_COLUMNS,
+    SPLIT_FRACTION,
+    SPLIT_SEED,
+    fit_preparation,
+)
 from parcelcast.schema import NUMERIC_CODE_COLUMNS, NUMERIC_FEATURES, PRUNED_BY_NAME
 from parcelcast.sources.models import save_model
 from parcelcast.sources.tables import properties, transactions
@@ -82,7 +87,7 @@ def selection_rows(props: DataFrame, sales: DataFrame, split: bool = True) -> Da
 def run_model_selection_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 28 selection features of every labelled matched sale, learned over all rows."""
     rows = selection_rows(properties(spark, tables_dir), transactions(spark, tables_dir), False)
-    prepared = Pipeline(stages=preparation_stages()).fit(rows).transform(rows)
+    prepared = fit_preparation(preparation_stages(), rows).transform(rows)
     return prepared.select("id_parcel", vector_to_array("features").alias("features"), "label")
 
 
@@ -117,7 +122,7 @@ def compare_candidates(spark: SparkSession, tables_dir: str) -> dict:
         return _results[key]
     rows = selection_rows(properties(spark, tables_dir), transactions(spark, tables_dir))
     train_rows = rows.where(F.col("side") == "train")
-    prep = Pipeline(stages=preparation_stages()).fit(train_rows)
+    prep = fit_preparation(preparation_stages(), train_rows)
     prepared = spread_for_training(prep.transform(rows).select("side", "label", "features"))
     prepared = prepared.persist()
     counts = prepared.agg(F.count(F.lit(1)).alias("total"),
