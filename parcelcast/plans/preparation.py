@@ -115,6 +115,7 @@ def write_sale_months(sales: DataFrame, path: str) -> None:
 
 
 def run_reduce_sale_dates_to_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale reduced to parcel, label and month text, written as a new dataset."""
     path = new_folder(spark, "sale_months")
     write_sale_months(transactions(spark, tables_dir), path)
     return spark.read.parquet(path)
@@ -178,6 +179,7 @@ def clean_training_rows(props: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def run_clean_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned training row of every matched sale: 'unknown' for missing categories, means for numbers."""
     return clean_training_rows(properties(spark, tables_dir), transactions(spark, tables_dir))
 
 

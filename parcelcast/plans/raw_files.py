@@ -112,6 +112,7 @@ def write_pruned_lines(pruned: DataFrame, path: str) -> None:
 
 
 def run_prune_property_lines_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """27 fields of every raw property line by position, also written as comma-separated text."""
     pruned = pruned_property_lines(read_table(spark, tables_dir, "property_csv"))
     write_pruned_lines(pruned, new_folder(spark, "pruned_lines"))
     return pruned

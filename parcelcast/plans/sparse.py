@@ -63,6 +63,7 @@ def mixed_cell_tokens(pruned: DataFrame, fields=FIELDS) -> DataFrame:
 
 
 def run_encode_mixed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of the text cells of the pruned property lines, numbered by first appearance."""
     pruned = pruned_property_lines(read_table(spark, tables_dir, "property_csv"))
     return mixed_cell_tokens(pruned).select("token", "code", "file_name", "line_no", "position")
 
@@ -141,6 +142,7 @@ def sparse_scoring_rows(property_lines: DataFrame, month: int = SCORING_MONTH) -
 
 
 def run_build_sparse_training_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One labelled sparse row per matched sale line, written as Parquet and as sparse text."""
     rows = sparse_training_rows(read_table(spark, tables_dir, "property_csv"),
                                 read_table(spark, tables_dir, "transaction_csv"))
     path = new_folder(spark, "sparse_training")
@@ -152,6 +154,7 @@ def run_build_sparse_training_file(spark: SparkSession, tables_dir: str) -> Data
 
 def run_build_sparse_scoring_file(spark: SparkSession, tables_dir: str,
                                   month: int = SCORING_MONTH) -> DataFrame:
+    """One unlabelled sparse row per property line with the scoring month, written out."""
     rows = sparse_scoring_rows(read_table(spark, tables_dir, "property_csv"), month)
     path = new_folder(spark, "sparse_scoring")
     rows.write.parquet(path)

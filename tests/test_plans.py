@@ -47,3 +47,15 @@ def test_mean_fill_is_one_aggregation_pass(spark, tiny_dir):
 def test_vocabulary_lookup_is_broadcast(spark, tiny_dir):
     plan = _plan(preparation.run_encode_categories_shared(spark, tiny_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_command_line_runs_a_job(spark, tiny_dir, tmp_path, capsys):
+    from parcelcast.__main__ import main
+    from parcelcast.jobs import batch_jobs
+
+    assert len(batch_jobs()) >= 58
+    assert main(["run", "count_input_rows", "--tables", tiny_dir, "--output",
+                 str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+    assert main(["list"]) == 0
+    assert "build_training_table" in capsys.readouterr().out
