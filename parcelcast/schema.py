@@ -1,7 +1,7 @@
 """Column layout of the housing tables.
 
 The property table has 58 columns in a fixed order; several jobs bind fields
-by position, so the order below is part of the data contract.
+by position, so the order below is part of the table layout.
 """
 
 from __future__ import annotations
