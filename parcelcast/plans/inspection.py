@@ -95,11 +95,14 @@ def _profile_select(c: str, t: str) -> str:
                 f"max({c}) FILTER (WHERE {_ok(c)}) AS max_value, "
                 f"avg({c}) FILTER (WHERE {_ok(c)}) AS mean FROM properties")
     if t == "bigint":
-        return (f"SELECT '{c}', 'bigint', count(*), count(*) - count({c}), 0, "
-                f"count(DISTINCT {c}), CAST(min({c}) AS DOUBLE), CAST(max({c}) AS DOUBLE), "
-                f"avg({c}) FROM properties")
-    return (f"SELECT '{c}', 'string', count(*), count(*) - count({c}), 0, "
-            f"count(DISTINCT {c}), NULL, NULL, NULL FROM properties")
+        return (f"SELECT '{c}' AS column_name, 'bigint' AS data_type, count(*) AS rows, "
+                f"count(*) - count({c}) AS nulls, CAST(0 AS BIGINT) AS nans, "
+                f"count(DISTINCT {c}) AS \"distinct\", CAST(min({c}) AS DOUBLE) AS min_value, "
+                f"CAST(max({c}) AS DOUBLE) AS max_value, avg({c}) AS mean FROM properties")
+    return (f"SELECT '{c}' AS column_name, 'string' AS data_type, count(*) AS rows, "
+            f"count(*) - count({c}) AS nulls, CAST(0 AS BIGINT) AS nans, "
+            f"count(DISTINCT {c}) AS \"distinct\", CAST(NULL AS DOUBLE) AS min_value, "
+            f"CAST(NULL AS DOUBLE) AS max_value, CAST(NULL AS DOUBLE) AS mean FROM properties")
 
 
 PROPERTY_COLUMN_PROFILE_SQL = " UNION ALL ".join(

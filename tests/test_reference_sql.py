@@ -13,3 +13,22 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     query, sql, tables = REFERENCE_QUERIES[name]
     assert spark_rows(query(spark, tables_dir)) == duckdb_rows(sql, tables_dir, tables)
+
+
+_DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+               "BOOLEAN": "boolean", "DATE": "date", "DOUBLE[]": "array<double>",
+               "INTEGER[]": "array<int>"}
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_QUERIES))
+def test_query_schema_matches_reference_sql(spark, small_dir, name):
+    import duckdb
+
+    query, sql, tables = REFERENCE_QUERIES[name]
+    con = duckdb.connect()
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
+    rel = con.sql(sql)
+    expected = [(c, _DUCK_TYPES.get(str(t), str(t))) for c, t in zip(rel.columns, rel.types)]
+    got = [(f.name, f.dataType.simpleString()) for f in query(spark, small_dir).schema.fields]
+    assert got == expected
