@@ -21,16 +21,17 @@ def shared_root(spark: SparkSession) -> str:
     is refused: a machine-local folder would not be visible to other executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="parcelcast-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="parcelcast-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -59,3 +59,12 @@ def test_command_line_runs_a_job(spark, tiny_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
     assert main(["list"]) == 0
     assert "build_training_table" in capsys.readouterr().out
+
+
+def test_outputs_go_below_the_checkpoint_folder(spark):
+    from parcelcast.workspace import new_folder, shared_root
+
+    root = shared_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = new_folder(spark, "job"), new_folder(spark, "job")
+    assert a.startswith(root + "/job-") and a != b
