@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame
 
 def spread_for_training(df: DataFrame) -> DataFrame:
     """The rows in at least one partition per available core (round-robin, deterministic)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context (Spark Connect) keep the
+        # partitioning the planner chose.
+        return df
+    return df.repartition(cores) if partitions < cores else df
