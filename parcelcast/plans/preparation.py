@@ -121,6 +121,28 @@ def run_reduce_sale_dates_to_month(spark: SparkSession, tables_dir: str) -> Data
     return spark.read.parquet(path)
 
 
+# ---- repeated sale records -----------------------------------------------------------
+
+def latest_sale_records(sales: DataFrame) -> DataFrame:
+    """One row per (parcel, sale date): the last loaded record, with the number of records.
+
+    Re-sent copies and corrections of a sale arrive later, so the latest load wins
+    (ties broken by the larger label). A grouped ``max_by`` is aggregated partially
+    in every task, so a sale sent many times never gathers in one task.
+    """
+    latest = sales.groupBy("parcel_id", "transaction_date").agg(
+        F.max_by(F.struct("logerror", "loaded_at"), F.struct("loaded_at", "logerror"))
+        .alias("_last"),
+        F.count(F.lit(1)).alias("records"))
+    return latest.select("parcel_id", "_last.logerror", "transaction_date", "_last.loaded_at",
+                         "records")
+
+
+def run_latest_sale_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last loaded record of every sale, dropping copies and superseded re-sends."""
+    return latest_sale_records(transactions(spark, tables_dir))
+
+
 # ---- joins ---------------------------------------------------------------------------
 
 def run_join_sales_to_properties_left(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,3 +297,13 @@ SELECT j.parcel_id, j.transaction_date, j.transac,
        j.logerror
 FROM j
 """
+
+LATEST_SALE_RECORDS_SQL = """
+SELECT parcel_id, logerror, transaction_date, loaded_at AT TIME ZONE 'UTC' AS loaded_at, records
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY parcel_id, transaction_date
+                               ORDER BY loaded_at DESC, logerror DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY parcel_id, transaction_date) AS records
+  FROM transactions)
+WHERE rn = 1
+"""

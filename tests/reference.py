@@ -65,6 +65,8 @@ REFERENCE_QUERIES = {
     "build_sparse_training_file": (sparse.run_build_sparse_training_file,
                                    sparse.BUILD_SPARSE_TRAINING_FILE_SQL,
                                    ["property_csv", "transaction_csv"]),
+    "latest_sale_records": (preparation.run_latest_sale_records,
+                            preparation.LATEST_SALE_RECORDS_SQL, ["transactions"]),
     "build_sparse_scoring_file": (sparse.run_build_sparse_scoring_file,
                                   sparse.BUILD_SPARSE_SCORING_FILE_SQL, ["property_csv"]),
 }

@@ -17,7 +17,7 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
 
 _DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
                "BOOLEAN": "boolean", "DATE": "date", "DOUBLE[]": "array<double>",
-               "INTEGER[]": "array<int>"}
+               "INTEGER[]": "array<int>", "TIMESTAMP": "timestamp"}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_QUERIES))
