@@ -48,9 +48,6 @@ def code_col(c: str) -> str:
     return f"{c}__code"
 
 
-FEATURE_INPUTS = ["month", "parcel_id", *[code_col(c) for c in CATEGORIES], *NUMERICS]
-
-
 def with_side(sales: DataFrame, fraction: float = SPLIT_FRACTION,
               seed: int = SPLIT_SEED) -> DataFrame:
     """Sales with their train/test side, keyed on the sale's own column values."""
@@ -235,6 +232,7 @@ def run_train_boosted_trees(spark: SparkSession, tables_dir: str, iterations: in
 
 
 def scored_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable sale of both sides with the final model's prediction."""
     model, _ = final_model(spark, tables_dir)
     return model.transform(holdout_rows(spark, tables_dir))
 
@@ -314,23 +312,25 @@ def run_score_properties_for_months(spark: SparkSession, tables_dir: str,
 
 
 def rescore_after_reload(spark: SparkSession, model: PipelineModel, saved_path: str,
-                         props: DataFrame, month: int = 1) -> DataFrame:
+                         props: DataFrame, out_path: str, month: int = 1) -> DataFrame:
     """Score with a freshly loaded copy of a saved model and check it against the original.
 
-    Both models score the same rows in one pass; a row whose predictions differ, or a
-    changed tree count or depth, fails the job.
+    Both models score the same rows in one pass, written with both predictions to
+    ``out_path``; a row whose predictions differ, or a changed tree count or depth,
+    fails the job. Returns (id_parcel, month, prediction) from the written table.
     """
+    check_month(month)
     reloaded = load_model(saved_path)
     a, b = model.stages[-1], reloaded.stages[-1]
     if [t.depth for t in a.trees] != [t.depth for t in b.trees]:
         raise AssertionError("reloaded forest has different trees")
-    check_month(month)
     rows = scoring_input(props).withColumn("month", F.lit(month))
     first = model.transform(rows)
     first = first.select(*props.columns, "month", F.col("prediction").alias("_before"))
     second = reloaded.transform(first.withColumn("parcel_id", F.col("id_parcel")))
-    checked = second.select("id_parcel", F.col("month").cast("int"), "prediction", "_before")
-    checked = checked.persist()
+    second.select("id_parcel", F.col("month").cast("int"), "prediction", "_before") \
+        .write.parquet(out_path)
+    checked = spark.read.parquet(out_path)
     differing = checked.where(~F.col("prediction").eqNullSafe(F.col("_before"))).count()
     if differing:
         raise AssertionError(f"{differing} predictions changed after reloading the model")
@@ -341,7 +341,8 @@ def run_reload_model_and_rescore(spark: SparkSession, tables_dir: str) -> DataFr
     """Reload the saved final model in a new session and verify identical predictions."""
     model, path = final_model(spark, tables_dir)
     fresh = spark.newSession()
-    return rescore_after_reload(fresh, model, path, properties(fresh, tables_dir), 1)
+    return rescore_after_reload(fresh, model, path, properties(fresh, tables_dir),
+                                new_folder(spark, "rescored"), 1)
 
 
 # ---- reference SQL (DuckDB, over views named after the tables) -----------------------
