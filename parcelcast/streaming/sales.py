@@ -16,6 +16,18 @@ from parcelcast.operators.joins import sales_with_properties
 from parcelcast.plans.final_model import labelled_sales
 
 
+def keyed_properties(props: DataFrame, key: str = "id_parcel") -> DataFrame:
+    """The property table hash-partitioned by parcel and cached, for stream-static joins.
+
+    Partitioned like the join's shuffle, the cached table is reused by every
+    micro-batch as it is, so a batch shuffles only its newly landed sales instead of
+    re-reading and re-shuffling the whole property table. Unpersist it when the
+    streams stop.
+    """
+    partitions = int(props.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return props.repartition(partitions, key).persist()
+
+
 def _start(df: DataFrame, path: str, checkpoint_dir: str, once: bool) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))

@@ -84,3 +84,15 @@ def test_sale_line_stream_equals_batch_validation(spark, small_dir, tmp_path):
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     rejected = classify_sale_lines(everything).where("status = 'rejected'").count()
     assert spark.read.parquet(bad).count() == rejected == 3
+
+
+def test_keyed_property_table_gives_the_same_training_rows(spark, tiny_dir, tmp_path):
+    props = sales.keyed_properties(properties(spark, tiny_dir))
+    out, ck, landing = (str(tmp_path / n) for n in ("out", "ck", "in"))
+    try:
+        _land_and_run(_sale_batches(spark, tiny_dir), landing, lambda: [
+            sales.start_training_rows(sale_records(spark, landing), props, out, ck)])
+    finally:
+        props.unpersist()
+    expected = sales_with_properties(properties(spark, tiny_dir), transactions(spark, tiny_dir))
+    assert _rows(spark.read.parquet(out)) == _rows(expected)
