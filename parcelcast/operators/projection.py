@@ -51,3 +51,24 @@ def check_month(month: int) -> int:
     if isinstance(month, bool) or not isinstance(month, int) or not 1 <= month <= 12:
         raise ValueError(f"month must be an integer from 1 to 12, got {month!r}")
     return month
+
+
+def smallest_rows(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The n rows with the smallest ``key`` (nulls excluded), sorted; any rows may fill a tie.
+
+    Sorting the whole table to keep n rows is avoided whatever the sink: the n
+    smallest keys are found first (a top-n of one column, n values to the
+    driver), then only rows below the cut are read (a filter the scan can push
+    down) plus, without sorting, as many rows at the cut as are still missing.
+    """
+    if isinstance(n, bool) or not isinstance(n, int) or n < 0:
+        raise ValueError(f"n must be a non-negative integer, got {n!r}")
+    keys = [r[0] for r in df.select(key).where(F.col(key).isNotNull())
+            .orderBy(key).limit(n).collect()] if n else []
+    if not keys:
+        return df.limit(0)
+    cut = keys[-1]
+    below = sum(1 for k in keys if k < cut)
+    head = df.where(F.col(key) < F.lit(cut))
+    ties = df.where(F.col(key) == F.lit(cut)).limit(n - below)
+    return head.unionByName(ties).orderBy(key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelcast.operators import profile
+from parcelcast.operators.projection import smallest_rows
 from parcelcast.plans.preparation import training_table
 from parcelcast.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, PROPERTY_TYPES
 from parcelcast.sources.tables import properties, transactions
@@ -58,10 +59,8 @@ def run_correlation_screen(spark: SparkSession, tables_dir: str,
 
 
 def run_preview_properties(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The n property rows with the smallest parcel numbers, sorted (a top-n, not a scan)."""
-    if isinstance(n, bool) or not isinstance(n, int) or n < 0:
-        raise ValueError(f"n must be a non-negative integer, got {n!r}")
-    return properties(spark, tables_dir).orderBy("id_parcel").limit(n)
+    """The n property rows with the smallest parcel numbers, sorted (never a full sort)."""
+    return smallest_rows(properties(spark, tables_dir), "id_parcel", n)
 
 
 # ---- reference SQL (DuckDB, over views named after the tables) -----------------------

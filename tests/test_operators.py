@@ -312,3 +312,19 @@ def test_clean_line_removes_one_bom_and_one_carriage_return(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r.c for r in df.select(clean_line("t").alias("c")).collect()] == [
         "a,b", "a\r", "\ufeffx", "\ra", "plain"]
+
+
+def test_smallest_rows_with_ties_at_the_cut(spark):
+    from parcelcast.operators.projection import smallest_rows
+
+    # Made-up rows: key 3 repeats across the cut, key 9 is large, one key is null.
+    rows = [(5, "a"), (3, "b"), (3, "c"), (3, "d"), (1, "e"), (9, "f"), (None, "g")]
+    df = spark.createDataFrame(rows, "k bigint, v string").repartition(3)
+    got = smallest_rows(df, "k", 3).collect()
+    assert [r.k for r in got] == [1, 3, 3] and len({r.v for r in got}) == 3
+    assert [r.k for r in smallest_rows(df, "k", 10).collect()] == [1, 3, 3, 3, 5, 9]
+    assert smallest_rows(df, "k", 0).count() == 0
+    plan = smallest_rows(df, "k", 3)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [k" in plan
+    with pytest.raises(ValueError):
+        smallest_rows(df, "k", -1)
