@@ -44,9 +44,7 @@ def ingest_property_lines(lines: DataFrame, table_path: str, quarantine_path: st
     counts = {r["status"]: r["n"] for r in
               classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     classified.unpersist()
-    skipped = csv_lines.skipped_property_lines(lines).count()
-    report = {"accepted": counts.get("accepted", 0), "rejected": counts.get("rejected", 0),
-              "skipped": skipped}
+    report = {k: counts.get(k, 0) for k in ("accepted", "rejected", "skipped")}
     log.info("property lines ingested: %s", report)
     return report
 

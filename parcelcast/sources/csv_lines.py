@@ -78,23 +78,22 @@ def scan_property_lines(lines: DataFrame, typed: bool) -> DataFrame:
 
 
 def classify_property_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with a status ('accepted' or 'rejected'), a reason and typed fields.
+    """Every line with a status, a reason and typed fields.
 
-    Accepted: exactly 58 fields and a first field of ASCII digits.
+    Status: 'skipped' for empty and header lines; 'accepted' for exactly 58 fields
+    and a first field of ASCII digits; 'rejected' otherwise.
     """
-    df = property_line_kinds(lines).where(F.col("_kind") == "data")
+    df = property_line_kinds(lines)
     n = field_count(F.col("_text"))
     # The same parse as the bound fields, so Spark evaluates it once per line.
     first = csv_fields(F.col("_text"), len(PROPERTY_COLUMNS))[0]
     reason = (F.when(n != len(PROPERTY_COLUMNS), F.format_string("%d fields, expected 58", n))
               .when(~is_digits(first), F.lit("parcel is not a string of digits")))
-    return df.select(*LINE_KEYS, "line",
-                     F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
-                     reason.alias("reason"), *bind_property_fields(df, typed=True))
-
-
-def skipped_property_lines(lines: DataFrame) -> DataFrame:
-    return property_line_kinds(lines).where(F.col("_kind") != "data")
+    status = (F.when(F.col("_kind") != "data", "skipped")
+              .when(reason.isNull(), "accepted").otherwise("rejected"))
+    return df.select(*LINE_KEYS, "line", status.alias("status"),
+                     F.when(F.col("_kind") == "data", reason).alias("reason"),
+                     *bind_property_fields(df, typed=True))
 
 
 # ---- sale lines ----------------------------------------------------------------------
