@@ -68,3 +68,18 @@ def test_outputs_go_below_the_checkpoint_folder(spark):
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = new_folder(spark, "job"), new_folder(spark, "job")
     assert a.startswith(root + "/job-") and a != b
+
+
+def test_command_line_runs_a_stream(spark, tiny_dir, tmp_path):
+    from parcelcast.__main__ import main
+    from parcelcast.sources.tables import transactions
+
+    landing = str(tmp_path / "landing")
+    transactions(spark, tiny_dir).write.parquet(landing)
+    args = ["stream", "training", "--landing", landing, "--tables", tiny_dir,
+            "--output", str(tmp_path / "rows"), "--checkpoint", str(tmp_path / "ck")]
+    assert main(args) == 0
+    first = spark.read.parquet(str(tmp_path / "rows")).count()
+    assert first > 0
+    assert main(args) == 0  # a rerun over the same files adds nothing
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == first
