@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import keyword_only
+from pyspark.ml import Transformer
 from pyspark.ml.feature import Imputer, ImputerModel
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +54,15 @@ def fill_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def codes_to_double(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Read text codes as numbers: trimmed decimal text gives its value, anything else null."""
     return df.withColumns({c: to_decimal(strip_white(F.col(c))) for c in cols})
+
+
+class NumericCodes(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage that reads text codes as numbers in place (see ``codes_to_double``)."""
+
+    @keyword_only
+    def __init__(self, *, inputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return codes_to_double(dataset, self.getInputCols())

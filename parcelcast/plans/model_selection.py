@@ -12,13 +12,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.functions import NUMBER_PATTERN, year_month
-from parcelcast.operators.cleaning import mean_imputer
+from parcelcast.operators.cleaning import NumericCodes, mean_imputer
 from parcelcast.operators.encoding import SharedVocabulary
 from parcelcast.operators.models import forest_regressor, gbt_regressor
 from parcelcast.operators.partitioning import spread_for_training
@@ -52,21 +52,9 @@ FEATURE_INPUTS = [
 ] + [_code("transac")]
 
 
-def numeric_codes_stage() -> SQLTransformer:
-    """Reads build_year and no_fip as numbers: trimmed decimal text, else null."""
-    exprs = []
-    for c in NUMERIC_CODE_COLUMNS:
-        t = f"regexp_replace({c}, '^[ \\\\t\\\\r\\\\n]+|[ \\\\t\\\\r\\\\n]+$', '')"
-        exprs.append(f"CASE WHEN {t} RLIKE '{NUMBER_PATTERN}' THEN try_cast({t} AS DOUBLE) END"
-                     f" AS {c}")
-    return SQLTransformer(statement=(
-        "SELECT * EXCEPT (" + ", ".join(NUMERIC_CODE_COLUMNS) + "), "
-        + ", ".join(exprs) + " FROM __THIS__"))
-
-
 def preparation_stages() -> list:
     return [
-        numeric_codes_stage(),
+        NumericCodes(inputCols=NUMERIC_CODE_COLUMNS),
         mean_imputer(NUMERICS),
         SharedVocabulary(inputCols=CATEGORIES_WITH_PERIOD,
                          outputCols=[_code(c) for c in CATEGORIES_WITH_PERIOD]),

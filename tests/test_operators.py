@@ -328,3 +328,19 @@ def test_smallest_rows_with_ties_at_the_cut(spark):
     assert "Sort [k" in plan
     with pytest.raises(ValueError):
         smallest_rows(df, "k", -1)
+
+
+def test_numeric_codes_stage_round_trips_and_rejects_suffixed_text(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from parcelcast.operators.cleaning import NumericCodes
+
+    # Made-up code cells: a 'D' suffix is text, not a number.
+    df = spark.createDataFrame([("1959.0", "7043"), ("1959D", "1D"), (" 12 ", "1.5.2")],
+                               "build_year string, no_fip string")
+    model = Pipeline(stages=[NumericCodes(inputCols=["build_year", "no_fip"])]).fit(df)
+    model.write().save(str(tmp_path / "m"))
+    again = PipelineModel.load(str(tmp_path / "m"))
+    for m in (model, again):
+        assert [tuple(r) for r in m.transform(df).collect()] == [
+            (1959.0, 7043.0), (None, None), (12.0, None)]
