@@ -7,6 +7,8 @@ like any other, so late records are never dropped.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelcast.operators.joins import sales_with_properties
 from parcelcast.plans.final_model import labelled_sales
 
+log = logging.getLogger(__name__)
+
 
 def keyed_properties(props: DataFrame, key: str = "id_parcel") -> DataFrame:
     """The property table hash-partitioned by parcel and cached, for stream-static joins.
@@ -23,8 +27,18 @@ def keyed_properties(props: DataFrame, key: str = "id_parcel") -> DataFrame:
     micro-batch as it is, so a batch shuffles only its newly landed sales instead of
     re-reading and re-shuffling the whole property table. Unpersist it when the
     streams stop.
+
+    A fixed layout cannot split a hot key later, so the table is only laid out
+    when no parcel holds more rows than one partition's fair share; otherwise it
+    is returned as it is and adaptive execution splits the hot key in each batch.
     """
     partitions = int(props.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = props.groupBy(key).count().agg(F.max("count").alias("top"),
+                                           F.sum("count").alias("rows")).first()
+    if sizes["rows"] and sizes["top"] > max(1, sizes["rows"] // partitions):
+        log.info("property table not pre-partitioned: one parcel holds %d of %d rows",
+                 sizes["top"], sizes["rows"])
+        return props
     return props.repartition(partitions, key).persist()
 
 

@@ -96,3 +96,14 @@ def test_keyed_property_table_gives_the_same_training_rows(spark, tiny_dir, tmp_
         props.unpersist()
     expected = sales_with_properties(properties(spark, tiny_dir), transactions(spark, tiny_dir))
     assert _rows(spark.read.parquet(out)) == _rows(expected)
+
+
+def test_keyed_properties_skips_the_layout_when_one_parcel_dominates(spark):
+    # Made-up rows: parcel 7 holds most of the table.
+    rows = [(7, float(i)) for i in range(60)] + [(i, 0.0) for i in range(1, 20)]
+    props = spark.createDataFrame(rows, "id_parcel bigint, tax_year double")
+    assert not sales.keyed_properties(props).is_cached
+    even = spark.createDataFrame([(i, 0.0) for i in range(100)], "id_parcel bigint, tax_year double")
+    keyed = sales.keyed_properties(even)
+    assert keyed.is_cached
+    keyed.unpersist()
