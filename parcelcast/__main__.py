@@ -75,7 +75,10 @@ def _stream(spark, args) -> int:
     else:
         if not args.tables:
             raise SystemExit("--tables is required")
-        props = sales.keyed_properties(properties(spark, args.tables))
+        props = properties(spark, args.tables)
+        if args.continuous:
+            # Many micro-batches: lay the table out by parcel once instead of per batch.
+            props = sales.keyed_properties(props)
         records = sale_records(spark, args.landing)
         if args.job == "training":
             queries = [sales.start_training_rows(records, props, args.output, args.checkpoint, once)]
