@@ -1,0 +1,2 @@
+"""DataFrame operators and ML stages: projections, joins, cleaning, encoding,
+numbering, splitting, profiling, tree models and error metrics."""
