@@ -206,29 +206,43 @@ def _prepared_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_for_training(prep.transform(train).select("label", "features"))
 
 
-def run_train_random_forest(spark: SparkSession, tables_dir: str, num_trees: int = 7,
-                            max_depth: int = 8, seed: int = FOREST_SEED) -> DataFrame:
-    """Fit a forest on the prepared training rows and describe each tree.
+def fit_forest(spark: SparkSession, tables_dir: str, num_trees: int = 7, max_depth: int = 8,
+               seed: int = FOREST_SEED):
+    """A regression forest fitted on the prepared training rows, for scoring and saving.
 
     With the final model's configuration the fit is exactly the final forest, so
-    that saved forest is described instead of being fitted a second time.
+    that forest is returned instead of being fitted a second time.
     """
     if (num_trees, max_depth, seed) == (7, 8, FOREST_SEED):
         model, _ = final_model(spark, tables_dir)
-        return forest_tree_summary(spark, model)
+        return model.stages[-1]
+    train = _prepared_train(spark, tables_dir).persist()
+    try:
+        return forest_regressor(num_trees, max_depth, seed).fit(train)
+    finally:
+        train.unpersist()
+
+
+def fit_boosted_trees(spark: SparkSession, tables_dir: str, iterations: int = 3,
+                      seed: int = FOREST_SEED):
+    """Gradient-boosted trees fitted on the prepared training rows, for scoring and saving."""
     train = _prepared_train(spark, tables_dir).persist()
-    model = forest_regressor(num_trees, max_depth, seed).fit(train)
-    train.unpersist()
-    return forest_tree_summary(spark, model)
+    try:
+        return gbt_regressor(iterations, seed).fit(train)
+    finally:
+        train.unpersist()
+
+
+def run_train_random_forest(spark: SparkSession, tables_dir: str, num_trees: int = 7,
+                            max_depth: int = 8, seed: int = FOREST_SEED) -> DataFrame:
+    """Fit a forest on the prepared training rows and describe each tree."""
+    return forest_tree_summary(spark, fit_forest(spark, tables_dir, num_trees, max_depth, seed))
 
 
 def run_train_boosted_trees(spark: SparkSession, tables_dir: str, iterations: int = 3,
                             seed: int = FOREST_SEED) -> DataFrame:
     """Fit boosted trees on the prepared training rows and describe each tree."""
-    train = _prepared_train(spark, tables_dir).persist()
-    model = gbt_regressor(iterations, seed).fit(train)
-    train.unpersist()
-    return boosted_tree_summary(spark, model)
+    return boosted_tree_summary(spark, fit_boosted_trees(spark, tables_dir, iterations, seed))
 
 
 def scored_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
