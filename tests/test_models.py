@@ -169,3 +169,32 @@ def test_feature_importance_and_error_by_month(spark, tiny_dir):
     overall = final_model.run_prediction_error_metrics(spark, tiny_dir).first()
     assert sum(r.n for r in by_month) == overall.n
     assert sum(r.n * r.mse for r in by_month) / overall.n == pytest.approx(overall.mse)
+
+
+def test_final_forest_learns_a_clear_signal_on_held_out_rows(spark, tmp_path):
+    import random
+
+    from parcelcast.schema import NUMERIC_FEATURES, PROPERTY_COLUMNS, PROPERTY_SCHEMA
+
+    # Made-up parcels and sales: the label depends on heating and on the garage area.
+    rnd = random.Random(11)
+    props, sales_rows = [], []
+    for pid in range(1, 1501):
+        row = dict.fromkeys(PROPERTY_COLUMNS)
+        row["id_parcel"] = pid
+        row["heating"] = rnd.choice(["CENTRAL", "FLOOR", None])
+        for c in NUMERIC_FEATURES:
+            row[c] = float(rnd.randint(0, 1000))
+        props.append(tuple(row[c] for c in PROPERTY_COLUMNS))
+        base = {"CENTRAL": 0.2, "FLOOR": -0.2, None: 0.0}[row["heating"]]
+        for _ in range(2):
+            label = base + (0.1 if row["area_garage"] > 500 else -0.1) + rnd.gauss(0, 0.01)
+            day = f"2016-{rnd.randint(1, 12):02d}-{rnd.randint(1, 28):02d}"
+            sales_rows.append((pid, label, day, None))
+    props_df = spark.createDataFrame(props, PROPERTY_SCHEMA)
+    sales_df = spark.createDataFrame(
+        sales_rows, "parcel_id bigint, logerror double, transaction_date string, loaded_at timestamp")
+    rows = final_model.labelled_sales(props_df, sales_df, split=True)
+    report = final_model.train_final_forest(rows, str(tmp_path / "model"))
+    assert report["test_rows"] > 500
+    assert report["test_mse"] < 0.2 * report["baseline_mse"]
