@@ -344,3 +344,9 @@ def test_numeric_codes_stage_round_trips_and_rejects_suffixed_text(spark, tmp_pa
     for m in (model, again):
         assert [tuple(r) for r in m.transform(df).collect()] == [
             (1959.0, 7043.0), (None, None), (12.0, None)]
+
+
+def test_dictionary_from_an_empty_table(spark, props):
+    model = SharedVocabulary(inputCols=["heating"], outputCols=["h"]).fit(props.limit(0))
+    assert model.size == 0
+    assert {r.h for r in model.transform(props).collect()} == {0}
