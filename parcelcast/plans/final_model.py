@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from parcelcast.functions import month_of_year
 from parcelcast.operators.cleaning import mean_imputer
+from parcelcast.operators.dedup import distinct_rows
 from parcelcast.operators.encoding import SharedVocabulary
 from parcelcast.operators.evaluation import error_metrics
 from parcelcast.operators.models import (
@@ -282,8 +283,11 @@ def run_print_forest_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- scoring every property ----------------------------------------------------------
 
 def scoring_input(props: DataFrame) -> DataFrame:
-    """Distinct property rows, carrying the parcel number under the feature's name."""
-    return props.distinct().withColumn("parcel_id", F.col("id_parcel"))
+    """Distinct property rows, carrying the parcel number under the feature's name.
+
+    Only rows of parcels delivered more than once are shuffled to remove copies.
+    """
+    return distinct_rows(props, "id_parcel").withColumn("parcel_id", F.col("id_parcel"))
 
 
 def score_properties(model: PipelineModel, props: DataFrame, months) -> DataFrame:

@@ -350,3 +350,23 @@ def test_dictionary_from_an_empty_table(spark, props):
     model = SharedVocabulary(inputCols=["heating"], outputCols=["h"]).fit(props.limit(0))
     assert model.size == 0
     assert {r.h for r in model.transform(props).collect()} == {0}
+
+
+@pytest.mark.parametrize("limit", [64 * 1024 * 1024, 0])
+def test_distinct_rows_equals_distinct(spark, data_root, limit):
+    import os
+
+    from parcelcast.operators.dedup import distinct_rows
+    from parcelcast.sources.tables import properties
+
+    from tests.reference import spark_rows
+
+    # Compared as Spark compares rows: -0.0 equals 0.0 and NaN equals NaN.
+    props = properties(spark, os.path.join(data_root, "odd"))
+    got = distinct_rows(props, "id_parcel", max_broadcast_bytes=limit)
+    assert spark_rows(got, digits=17) == spark_rows(props.distinct(), digits=17)
+    # Made-up rows with null keys and copies of them.
+    rows = [(None, "a"), (None, "a"), (None, "b"), (1, "x"), (1, "x"), (2, "y")]
+    df = spark.createDataFrame(rows, "k bigint, v string")
+    assert spark_rows(distinct_rows(df, "k", max_broadcast_bytes=limit)) == \
+        spark_rows(df.distinct())
