@@ -183,21 +183,40 @@ def run_build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def joined_means(props: DataFrame, sales: DataFrame, cols) -> dict:
+    """Mean of each property column over the (property row, sale) pairs of the join.
+
+    A property row occurs in the join once per sale of its parcel, so the mean is a
+    sale-count-weighted mean over property rows: the sales are first reduced to one
+    count per parcel and only the needed property columns are joined to them,
+    instead of materialising the full join. Null and NaN values are left out.
+    """
+    counts = sales.groupBy(F.col("parcel_id").alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    rows = props.select("id_parcel", *cols).join(counts, F.col("id_parcel") == F.col("_pid"))
+    aggs = []
+    for c in cols:
+        v = F.when(~F.isnan(c), F.col(c).cast("double"))
+        aggs.append((F.sum(v * F.col("_n")) / F.sum(F.when(v.isNotNull(), F.col("_n"))))
+                    .alias(c))
+    return rows.agg(*aggs).first().asDict()
+
+
 def clean_training_rows(props: DataFrame, sales: DataFrame) -> DataFrame:
     """Matched sales with category gaps set to 'unknown' and numeric gaps to the mean.
 
     Means are over the joined rows, so a parcel sold twice counts twice.
     """
+    means = joined_means(props, sales, NUMERIC_FEATURES)
     sale_cols = sales.select(
         F.col("parcel_id").alias("_sale_parcel"), "transaction_date",
         year_month("transaction_date").alias("transac"), "logerror")
     joined = props.select("id_parcel", *CATEGORY_COLUMNS, *NUMERIC_FEATURES).join(
         sale_cols, F.col("id_parcel") == F.col("_sale_parcel"))
-    joined = joined.select(F.col("_sale_parcel").alias("parcel_id"), "transaction_date",
-                           "transac", *CATEGORY_COLUMNS, *NUMERIC_FEATURES, "logerror")
-    filled = fill_mean(fill_unknown(joined, CATEGORY_COLUMNS), NUMERIC_FEATURES)
-    return filled.select("parcel_id", "transaction_date", "transac", *CATEGORY_COLUMNS,
-                         *NUMERIC_FEATURES, "logerror")
+    filled = fill_unknown(joined, CATEGORY_COLUMNS).withColumns({
+        c: F.when(F.col(c).isNull() | F.isnan(c), F.lit(means[c]).cast("double"))
+            .otherwise(F.col(c)) for c in NUMERIC_FEATURES})
+    return filled.select(F.col("_sale_parcel").alias("parcel_id"), "transaction_date", "transac",
+                         *CATEGORY_COLUMNS, *NUMERIC_FEATURES, "logerror")
 
 
 def run_clean_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
