@@ -116,3 +116,14 @@ def test_quoted_field_count_matches_python_csv(spark, rows):
     df = spark.createDataFrame([(t,) for t in lines], "line string")
     got = [r.n for r in df.select(field_count(df["line"]).alias("n")).collect()]
     assert got == [len(next(csv.reader([t]))) if t else 1 for t in lines]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.sets(st.text(alphabet="aZ 0é全\t", max_size=5), max_size=60), st.integers(1, 9))
+def test_dense_numbering_matches_sorted_order(spark, values, partitions):
+    from parcelcast.operators.numbering import number_in_order
+
+    df = spark.createDataFrame([(v,) for v in values], "value string").repartition(partitions)
+    got = {r.value: r.code for r in number_in_order(df, ["value"], "code", start=3).collect()}
+    ordered = sorted(values, key=lambda s: s.encode("utf-8"))
+    assert got == {v: i + 3 for i, v in enumerate(ordered)}
