@@ -1,4 +1,3 @@
-import math
 import os
 import tempfile
 
@@ -37,30 +36,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def rows_of(df, digits=9):
-    """Rows of a Spark DataFrame as a sorted list of tuples, floats rounded."""
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(sql, tables_dir, tables, digits=9):
-    """Rows of a DuckDB query over the named Parquet tables, normalised like rows_of."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    out = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(v, digits) for v in r) for r in out), key=repr)
