@@ -20,6 +20,7 @@ from parcelcast.operators.cleaning import mean_imputer
 from parcelcast.operators.dedup import distinct_rows
 from parcelcast.operators.encoding import SharedVocabulary
 from parcelcast.operators.evaluation import error_metrics
+from parcelcast.operators.joins import left_join_splitting_hot_keys
 from parcelcast.operators.models import (
     boosted_tree_summary,
     forest_nodes,
@@ -68,7 +69,7 @@ def labelled_sales(props: DataFrame, sales: DataFrame, split: bool = False) -> D
     s = s.where(F.col("logerror").isNotNull() & text.rlike(MONTH_TEXT))
     s = s.withColumn("month", text.cast("int")).withColumn("label", F.col("logerror"))
     attrs = props.select(F.col("id_parcel").alias("_pid"), *CATEGORIES, *NUMERICS)
-    return s.join(attrs, s["parcel_id"] == attrs["_pid"], "left").drop("_pid")
+    return left_join_splitting_hot_keys(s, attrs, "parcel_id", "_pid").drop("_pid")
 
 
 def preparation_stages(leading=("month", "parcel_id"), categories=CATEGORIES,

@@ -370,3 +370,23 @@ def test_distinct_rows_equals_distinct(spark, data_root, limit):
     df = spark.createDataFrame(rows, "k bigint, v string")
     assert spark_rows(distinct_rows(df, "k", max_broadcast_bytes=limit)) == \
         spark_rows(df.distinct())
+
+
+def test_left_join_splitting_hot_keys_equals_a_left_join(spark):
+    from parcelcast.operators.joins import hot_keys, left_join_splitting_hot_keys
+    from tests.reference import spark_rows
+
+    # Made-up rows: key 7 holds most of the right side (a large group of copies).
+    right = spark.createDataFrame([(7, "copy")] * 300 + [(i, f"r{i}") for i in range(1, 40)]
+                                  + [(None, "nokey")], "rk bigint, rv string")
+    left = spark.createDataFrame([(7, 0.5), (7, 0.25), (3, 1.0), (99, 2.0), (None, 3.0)],
+                                 "lk bigint, lv double")
+    hot, share = hot_keys(right, "rk", 8)
+    assert hot == {7: 301} and share == 339 // 8
+    got = left_join_splitting_hot_keys(left, right, "lk", "rk", partitions=8)
+    expected = left.join(right, left["lk"] == right["rk"], "left")
+    assert spark_rows(got.select("lk", "lv", "rk", "rv")) == \
+        spark_rows(expected.select("lk", "lv", "rk", "rv"))
+    even = spark.createDataFrame([(i, "x") for i in range(50)], "rk bigint, rv string")
+    plain = left_join_splitting_hot_keys(left, even, "lk", "rk", partitions=8)
+    assert spark_rows(plain) == spark_rows(left.join(even, left["lk"] == even["rk"], "left"))

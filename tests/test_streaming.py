@@ -107,3 +107,19 @@ def test_keyed_properties_skips_the_layout_when_one_parcel_dominates(spark):
     keyed = sales.keyed_properties(even)
     assert keyed.is_cached
     keyed.unpersist()
+
+
+def test_scoring_stream_with_a_dominant_parcel_equals_batch(spark, tiny_dir, tmp_path):
+    model, _ = final_model.final_model(spark, tiny_dir)
+    real = properties(spark, tiny_dir)
+    hot_id = real.first().id_parcel
+    # Made-up delivery: the first parcel's row copied 2000 times.
+    copies = (real.where(F.col("id_parcel") == hot_id).limit(1)
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(2000)))).drop("_copy"))
+    props = real.unionByName(copies)
+    landing = str(tmp_path / "in")
+    _land_and_run(_sale_batches(spark, tiny_dir), landing, lambda: [
+        sales.start_scoring(sale_records(spark, landing), props, model, str(tmp_path / "out"),
+                            str(tmp_path / "ck"))])
+    expected = sales.scored_records(transactions(spark, tiny_dir), props, model)
+    assert _rows(spark.read.parquet(str(tmp_path / "out"))) == _rows(expected)
