@@ -77,22 +77,28 @@ def start_error_monitor(records: DataFrame, props: DataFrame, model: PipelineMod
                         table_path: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
     """Keep per-month-of-loading error figures of the model up to date.
 
-    The running sums live in the streaming state (one row per month); each batch
-    rewrites the small result table whole, so replaying a batch after a restart
-    writes the same table again.
+    Each micro-batch is scored and reduced to per-month sums (count, squared
+    error, error) as an ordinary batch job, written under its batch id (a batch
+    replayed after a restart overwrites its own sums), and the small summary table
+    is rewritten from all sums. No streaming state is kept, so the month key space
+    costs nothing per batch, and the figures equal those over all scored rows.
     """
     tz = records.sparkSession.conf.get("spark.sql.session.timeZone")
-    scored = scored_records(records, props, model)
-    err = F.col("logerror") - F.col("prediction")
-    sums = scored.groupBy(load_month(F.col("loaded_at"), tz).alias("load_month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sq"), F.sum(err).alias("e"))
+    parts_path = f"{table_path}_batches"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("load_month", "n", (F.col("sq") / F.col("n")).alias("mse"),
+        scored = scored_records(batch, props, model)
+        err = F.col("logerror") - F.col("prediction")
+        sums = scored.groupBy(load_month(F.col("loaded_at"), tz).alias("load_month")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sq"), F.sum(err).alias("e"))
+        sums.write.mode("overwrite").parquet(f"{parts_path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        total = spark.read.parquet(parts_path).groupBy("load_month").agg(
+            F.sum("n").alias("n"), F.sum("sq").alias("sq"), F.sum("e").alias("e"))
+        out = total.select("load_month", "n", (F.col("sq") / F.col("n")).alias("mse"),
                            (F.col("e") / F.col("n")).alias("mean_error"))
         out.coalesce(1).write.mode("overwrite").parquet(table_path)
 
-    writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = records.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
