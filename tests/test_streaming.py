@@ -79,11 +79,14 @@ def test_sale_line_stream_equals_batch_validation(spark, small_dir, tmp_path):
     landing, out, bad = (str(tmp_path / n) for n in ("in", "sales", "bad"))
     _land_and_run(batches, landing, lambda: ingest.start_sale_line_ingest(
         export_lines(spark, landing), out, bad, str(tmp_path / "ck")))
-    got = sorted((r.file_name, r.line_no, r.parcel_id) for r in spark.read.parquet(out).collect())
+    got = sorted((r.file_name, r.line_no, r.parcel_id)
+                 for r in ingest.read_ingested(spark, out).collect())
     assert got == [("a.csv", 2, 1), ("b.csv", 2, 3), ("c.csv", 2, 3)]
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     rejected = classify_sale_lines(everything).where("status = 'rejected'").count()
-    assert spark.read.parquet(bad).count() == rejected == 3
+    assert ingest.read_ingested(spark, bad).count() == rejected == 3
+    assert ingest.read_ingested(spark, out).columns == [
+        "file_name", "line_no", "parcel_id", "logerror", "transaction_date"]
 
 
 def test_keyed_property_table_gives_the_same_training_rows(spark, tiny_dir, tmp_path):
