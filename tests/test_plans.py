@@ -83,3 +83,19 @@ def test_command_line_runs_a_stream(spark, tiny_dir, tmp_path):
     assert first > 0
     assert main(args) == 0  # a rerun over the same files adds nothing
     assert spark.read.parquet(str(tmp_path / "rows")).count() == first
+
+
+def test_command_line_ingests_sale_lines(spark, small_dir, tmp_path):
+    from parcelcast.__main__ import main
+    from parcelcast.plans.raw_files import run_ingest_transaction_csv
+    from parcelcast.sources.tables import read_table
+    from parcelcast.streaming.ingest import read_ingested
+
+    landing = str(tmp_path / "landing")
+    read_table(spark, small_dir, "transaction_csv").write.parquet(landing)
+    args = ["stream", "ingest", "--landing", landing, "--output", str(tmp_path / "sales"),
+            "--quarantine", str(tmp_path / "bad"), "--checkpoint", str(tmp_path / "ck")]
+    assert main(args) == 0
+    assert main(args) == 0  # nothing new has landed: nothing is added
+    got = sorted(tuple(r) for r in read_ingested(spark, str(tmp_path / "sales")).collect())
+    assert got == sorted(tuple(r) for r in run_ingest_transaction_csv(spark, small_dir).collect())
