@@ -40,6 +40,9 @@ from parcelcast.workspace import new_folder
 CATEGORIES = CATEGORY_COLUMNS_TABLE_ORDER
 NUMERICS = NUMERIC_FEATURES_TABLE_ORDER
 SALE_COLUMNS = ["parcel_id", "logerror", "transaction_date", "loaded_at"]
+# The split hashes the sale's identity, so copies, re-sends and corrections of one
+# sale (same parcel and date, later loads or other labels) all fall on one side.
+SPLIT_KEY = ["parcel_id", "transaction_date"]
 MONTH_TEXT = r"^(0[1-9]|1[0-2])$"
 SPLIT_FRACTION = 0.7
 SPLIT_SEED = 42
@@ -53,7 +56,7 @@ def code_col(c: str) -> str:
 def with_side(sales: DataFrame, fraction: float = SPLIT_FRACTION,
               seed: int = SPLIT_SEED) -> DataFrame:
     """Sales with their train/test side, keyed on the sale's own column values."""
-    return keyed_split(sales, fraction, seed, cols=[c for c in SALE_COLUMNS if c in sales.columns])
+    return keyed_split(sales, fraction, seed, cols=SPLIT_KEY)
 
 
 def labelled_sales(props: DataFrame, sales: DataFrame, split: bool = False) -> DataFrame:
@@ -111,9 +114,9 @@ def run_assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFr
 def run_keyed_train_test_split(spark: SparkSession, tables_dir: str,
                                fraction: float = SPLIT_FRACTION,
                                seed: int = SPLIT_SEED) -> DataFrame:
-    """Every sale with its side, 'train' or 'test', from a seeded hash of its values."""
+    """Every sale with its side, 'train' or 'test', from a seeded hash of its parcel and date."""
     sales = transactions(spark, tables_dir).select(*SALE_COLUMNS)
-    return keyed_split(sales, fraction, seed, cols=SALE_COLUMNS)
+    return keyed_split(sales, fraction, seed, cols=SPLIT_KEY)
 
 
 def holdout_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from parcelcast.operators.split import keyed_split
 from parcelcast.plans.final_model import (
     SALE_COLUMNS,
     SPLIT_FRACTION,
+    SPLIT_KEY,
     SPLIT_SEED,
     fit_preparation,
 )
@@ -66,7 +67,7 @@ def selection_rows(props: DataFrame, sales: DataFrame, split: bool = True) -> Da
     """Matched sales with a label: sale columns, [side,] transac, label and the 27 kept columns."""
     s = sales.select(*SALE_COLUMNS).where(F.col("logerror").isNotNull())
     if split:
-        s = keyed_split(s, SPLIT_FRACTION, SPLIT_SEED, cols=SALE_COLUMNS)
+        s = keyed_split(s, SPLIT_FRACTION, SPLIT_SEED, cols=SPLIT_KEY)
     s = s.withColumn("transac", year_month("transaction_date")).withColumn("label", F.col("logerror"))
     kept = props.select(*PRUNED_BY_NAME)
     return s.join(kept, s["parcel_id"] == kept["id_parcel"], "inner")

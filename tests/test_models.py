@@ -198,3 +198,10 @@ def test_final_forest_learns_a_clear_signal_on_held_out_rows(spark, tmp_path):
     report = final_model.train_final_forest(rows, str(tmp_path / "model"))
     assert report["test_rows"] > 500
     assert report["test_mse"] < 0.2 * report["baseline_mse"]
+
+
+def test_versions_of_one_sale_share_a_side(spark, small_dir):
+    split = final_model.run_keyed_train_test_split(spark, small_dir)
+    sides = split.groupBy("parcel_id", "transaction_date").agg(
+        F.countDistinct("side").alias("k"))
+    assert sides.where("k > 1").count() == 0
