@@ -3,6 +3,7 @@
     python -m parcelcast list
     python -m parcelcast run build_training_table --tables /data/housing --show 20
     python -m parcelcast run score_properties_for_months --tables /data/housing --output /data/scores
+    python -m parcelcast run score_properties_for_month --tables /data/housing --param month=10
     python -m parcelcast stream score --landing /landing/sales --tables /data/housing \
         --model /models/final --output /tables/scored --checkpoint /checkpoints/scored
 
@@ -27,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--output", help="write the result here as Parquet (replacing it)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="job parameter, e.g. month=10 or n=500 (repeatable)")
     stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
     stream.add_argument("job", choices=["ingest", "training", "score", "monitor"])
     stream.add_argument("--landing", required=True, help="folder where Parquet files land")
@@ -49,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"parcelcast-{args.job}").getOrCreate()
     if args.command == "stream":
         return _stream(spark, args)
-    result = batch_jobs()[args.job](spark, args.tables)
+    result = batch_jobs()[args.job](spark, args.tables, **_params(args.param))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:
@@ -59,6 +62,28 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _value(text: str):
+    """A parameter value: integer, number, comma-separated integers, or text."""
+    for convert in (int, float):
+        try:
+            return convert(text)
+        except ValueError:
+            pass
+    if "," in text:
+        return tuple(int(x) for x in text.split(","))
+    return text
+
+
+def _params(items: list[str]) -> dict:
+    params = {}
+    for item in items:
+        name, sep, value = item.partition("=")
+        if not sep:
+            raise SystemExit(f"--param needs NAME=VALUE, got {item!r}")
+        params[name] = _value(value)
+    return params
+
+
 def _stream(spark, args) -> int:
     from parcelcast.sources.models import load_model
     from parcelcast.sources.tables import properties

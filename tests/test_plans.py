@@ -99,3 +99,14 @@ def test_command_line_ingests_sale_lines(spark, small_dir, tmp_path):
     assert main(args) == 0  # nothing new has landed: nothing is added
     got = sorted(tuple(r) for r in read_ingested(spark, str(tmp_path / "sales")).collect())
     assert got == sorted(tuple(r) for r in run_ingest_transaction_csv(spark, small_dir).collect())
+
+
+def test_command_line_passes_job_parameters(spark, tiny_dir, tmp_path):
+    from parcelcast.__main__ import main
+
+    assert main(["run", "preview_properties", "--tables", tiny_dir, "--param", "n=5",
+                 "--output", str(tmp_path / "p")]) == 0
+    assert spark.read.parquet(str(tmp_path / "p")).count() == 5
+    assert main(["run", "set_scoring_month", "--tables", tiny_dir, "--param", "month=10",
+                 "--output", str(tmp_path / "m")]) == 0
+    assert {r.transac for r in spark.read.parquet(str(tmp_path / "m")).collect()} == {10}
