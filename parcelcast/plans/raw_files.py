@@ -82,8 +82,9 @@ def ingest_sale_lines(lines: DataFrame, table_path: str, quarantine_path: str) -
     counts = {r["status"]: r["n"] for r in
               classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     classified.unpersist()
-    log.info("sale lines ingested: %s", counts)
-    return counts
+    report = {k: counts.get(k, 0) for k in ("accepted", "rejected", "skipped")}
+    log.info("sale lines ingested: %s", report)
+    return report
 
 
 def run_ingest_transaction_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

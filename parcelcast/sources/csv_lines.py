@@ -102,15 +102,16 @@ SALE_FIELDS = ["parcel_id", "logerror", "transaction_date"]
 
 
 def classify_sale_lines(lines: DataFrame) -> DataFrame:
-    """Sale lines, other than empty and header lines, with status, reason and typed fields.
+    """Every sale line with a status, a reason and typed fields.
 
-    A line splits at every comma into exactly three fields: digits for the parcel,
-    a finite decimal label and a real calendar date written YYYY-MM-DD, each taken
-    without surrounding white space.
+    Status: 'skipped' for empty and header lines; 'accepted' when the line splits at
+    every comma into exactly three fields: digits for the parcel, a finite decimal
+    label and a real calendar date written YYYY-MM-DD, each taken without
+    surrounding white space; 'rejected' otherwise.
     """
     text = clean_line("line")
-    df = lines.withColumn("_text", text).where(
-        (F.col("_text") != "") & (first_field(F.col("_text")) != PROPERTY_HEADER_FIRST_FIELD))
+    df = lines.withColumn("_text", text)
+    skipped = (F.col("_text") == "") | (first_field(F.col("_text")) == PROPERTY_HEADER_FIRST_FIELD)
     parts = F.split(F.col("_text"), ",", -1)
     parcel, label, day = [strip_white(F.get(parts, i)) for i in range(3)]
     value = to_decimal(label)
@@ -123,9 +124,9 @@ def classify_sale_lines(lines: DataFrame) -> DataFrame:
               .when(parcel_id.isNull(), F.lit("parcel is not a string of digits"))
               .when(~finite, F.lit("label is not a finite number"))
               .when(date.isNull(), F.lit("date is not a real YYYY-MM-DD date")))
-    return df.select(*LINE_KEYS, "line",
-                     F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
-                     reason.alias("reason"),
+    status = F.when(skipped, "skipped").when(reason.isNull(), "accepted").otherwise("rejected")
+    return df.select(*LINE_KEYS, "line", status.alias("status"),
+                     F.when(~skipped, reason).alias("reason"),
                      parcel_id.alias("parcel_id"), value.alias("logerror"),
                      date.alias("transaction_date"))
 

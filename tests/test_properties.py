@@ -51,7 +51,7 @@ def test_sale_lines_match_python_rules(spark, lines):
     df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)],
                                "file_name string, line_no bigint, line string")
     got = {r.line_no: (r.parcel_id, r.logerror, r.transaction_date) if r.status == "accepted"
-           else None for r in classify_sale_lines(df).collect()}
+           else None for r in classify_sale_lines(df).collect() if r.status != "skipped"}
     for i, line in enumerate(lines):
         expected = _python_sale(line)
         if expected == "skip":

@@ -112,7 +112,7 @@ def test_sale_line_validation(spark, tmp_path):
     got = sorted((r.parcel_id, r.logerror, str(r.transaction_date))
                  for r in spark.read.parquet(str(tmp_path / "s")).collect())
     assert got == [(1, 0.5, "2016-01-15"), (2, -0.1, "2016-02-29"), (8, 0.01, "2016-12-31")]
-    assert counts == {"accepted": 3, "rejected": 6}
+    assert counts == {"accepted": 3, "rejected": 6, "skipped": 2}
 
 
 def _python_sparse(line, slots=28):
