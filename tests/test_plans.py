@@ -110,3 +110,20 @@ def test_command_line_passes_job_parameters(spark, tiny_dir, tmp_path):
     assert main(["run", "set_scoring_month", "--tables", tiny_dir, "--param", "month=10",
                  "--output", str(tmp_path / "m")]) == 0
     assert {r.transac for r in spark.read.parquet(str(tmp_path / "m")).collect()} == {10}
+
+
+def test_command_line_monitors_model_error(spark, tiny_dir, tmp_path):
+    from parcelcast.__main__ import main
+    from parcelcast.plans.final_model import final_model, labelled_sales
+    from parcelcast.sources.tables import properties, transactions
+
+    model, model_path = final_model(spark, tiny_dir)
+    landing = str(tmp_path / "landing")
+    transactions(spark, tiny_dir).write.parquet(landing)
+    assert main(["stream", "monitor", "--landing", landing, "--tables", tiny_dir,
+                 "--model", model_path, "--output", str(tmp_path / "monitor"),
+                 "--checkpoint", str(tmp_path / "ck")]) == 0
+    months = spark.read.parquet(str(tmp_path / "monitor")).collect()
+    scored = model.transform(labelled_sales(properties(spark, tiny_dir),
+                                            transactions(spark, tiny_dir))).count()
+    assert sum(r.n for r in months) == scored
