@@ -17,14 +17,18 @@ from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
 from parcelcast.sources.tables import read_table
 
-DICTIONARY_WORDS = 2**17
+DICTIONARY_WORDS = 2**16
+#: Tasks that the lattices of these words are spread over.
+DICTIONARY_PARTS = 48
 LONGEST_WORD = 32
+WORDS_KEPT = 200_000
 MODEL_FILE = "piece_bpe_32k.model"
 WORD = re.compile(" +[^ ]*")
 
@@ -86,6 +90,28 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["word", "n"])
 
 
+class RareWords(dict):
+    """Word -> ids by the model's own processor, asked once while the word is kept."""
+
+    def __init__(self, processor: SentencePieceProcessor) -> None:
+        super().__init__()
+        self.processor = processor
+        self.first_byte = processor.piece_to_id("<0x00>")
+
+    def __missing__(self, word: str) -> list[int]:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        first, *others = word[1:].split("▁")
+        ids = self.processor.encode(first) if first else [self.processor.piece_to_id("▁")]
+        for part in others:
+            ids += [self.first_byte + b for b in "▁".encode()]
+            # No space stands before a part inside a word, so a line break takes it and both are cut.
+            ids += self.processor.encode("\n" + part)[2:] if part else []
+        if len(word) <= LONGEST_WORD:
+            self[word] = ids
+        return ids
+
+
 def read_model(path: str | None = None) -> bytes:
     """A model file; by default MODEL_FILE in the folder that TOKENIZER_DIR names."""
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
@@ -101,32 +127,19 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text") -> Column:
     first_byte = processor.piece_to_id("<0x00>")
     counts = docs.select(text_col).mapInArrow(_word_counts, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).select("word")
-    table = encoded_words(frequent.repartition("word"), piece_table(docs.sparkSession, model), first_byte)
+    table = encoded_words(frequent.repartition(DICTIONARY_PARTS, "word"), piece_table(docs.sparkSession, model), first_byte)
     known = docs.sparkSession.sparkContext.broadcast({r.word: r.ids for r in table.toLocalIterator()})
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rest = SentencePieceProcessor(model_proto=model)
-        sign = list("▁".encode())
-
-        def rare(word: str) -> list[int]:
-            ids: list[int] = []
-            for k, part in enumerate(word[1:].split("▁")):
-                if k:
-                    ids += [first_byte + b for b in sign]
-                    # A part inside a word has no space before it.
-                    ids += rest.encode("\n" + part)[2:] if part else []
-                else:
-                    ids += rest.encode(part) if part else [rest.piece_to_id("▁")]
-            return ids
-
+        rare = RareWords(SentencePieceProcessor(model_proto=model))
         for batch in batches:
             found = []
             for text in batch:
                 ids: list[int] = []
                 for word in words_of(text.as_py()):
-                    ids += known.value.get(word) or rare(word)
-                found.append(ids)
+                    ids += known.value.get(word) or rare[word]
+                found.append(np.array(ids, dtype=np.int32))
             yield pa.array(found, pa.list_(pa.int32()))
 
     return encode(docs[text_col])
@@ -141,8 +154,8 @@ def decoded(ids: Column, model: bytes) -> Column:
         piece = [bytes([int(p.id_to_piece(i)[3:5], 16)]) if p.is_byte(i) else p.id_to_piece(i).replace("▁", " ").encode()
                  for i in range(p.get_piece_size())]
         for batch in batches:
-            yield pa.array([None if x.as_py() is None else b"".join(piece[i] for i in x.as_py())[1:].decode(errors="replace")
-                            for x in batch], pa.string())
+            texts = (None if (x := ids.as_py()) is None else b"".join(map(piece.__getitem__, x))[1:] for ids in batch)
+            yield pa.array([t if t is None else t.decode(errors="replace") for t in texts], pa.string())
 
     return decode(ids)
 
