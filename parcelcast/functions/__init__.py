@@ -1,6 +1,7 @@
 """Column expressions: pure JVM-side building blocks used by the operators."""
 
 from parcelcast.functions.text import (
+    NUMBER,
     NUMBER_PATTERN,
     clean_line,
     first_field,
@@ -15,6 +16,7 @@ from parcelcast.functions.text import (
 )
 
 __all__ = [
+    "NUMBER",
     "NUMBER_PATTERN",
     "clean_line",
     "first_field",

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 # A cell is a number when it matches this pattern. Text such as 'nan', 'inf',
 # '0x1F', '010D' or '1_0' is not a number, whatever a language parser accepts.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# (``$`` would also match before a line terminator at the end, ``\z`` does not.)
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = rf"^{NUMBER}\z"
 
 BOM = "\ufeff"
 WHITE = r"[ \t\r\n\f\u000B]"
@@ -23,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_white(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, carriage returns, line feeds)."""
-    return F.regexp_replace(_col(c), rf"^{WHITE}+|{WHITE}+$", "")
+    return F.regexp_replace(_col(c), rf"^{WHITE}+|{WHITE}+\z", "")
 
 
 def strip_bom(c: Column | str) -> Column:
@@ -54,7 +56,7 @@ def to_decimal(c: Column | str) -> Column:
 
 def is_digits(c: Column | str) -> Column:
     """True for a non-empty string of ASCII digits."""
-    return F.coalesce(_col(c).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def nan_to_null(c: Column | str) -> Column:

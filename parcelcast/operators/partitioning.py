@@ -1,22 +1,24 @@
-"""Partitioning for iterative work.
+"""Partitioning for training.
 
-Tree training scans its input once per tree level. A small input read from a
-single file arrives as one partition and would train on one core; large inputs
-already have many partitions and are left exactly as they are.
+Bootstrap samples and split candidates depend on which rows share a partition and in what
+order. Placing rows by their content makes a model depend on the rows and the seed alone,
+not on the number of cores or on how the input happened to be split.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LEAST_PARTITIONS = 32
+ROWS_PER_PARTITION = 500_000
 
 
 def spread_for_training(df: DataFrame) -> DataFrame:
-    """The rows in at least one partition per available core (round-robin, deterministic)."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect) keep the
-        # partitioning the planner chose.
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    """The rows, placed and ordered by a hash of their content.
+
+    The number of partitions follows from the number of rows.
+    """
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    content = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartition(partitions, content).sortWithinPartitions(content)

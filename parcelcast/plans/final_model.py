@@ -43,7 +43,7 @@ SALE_COLUMNS = ["parcel_id", "logerror", "transaction_date", "loaded_at"]
 # The split hashes the sale's identity, so copies, re-sends and corrections of one
 # sale (same parcel and date, later loads or other labels) all fall on one side.
 SPLIT_KEY = ["parcel_id", "transaction_date"]
-MONTH_TEXT = r"^(0[1-9]|1[0-2])$"
+MONTH_TEXT = r"^(0[1-9]|1[0-2])\z"
 SPLIT_FRACTION = 0.7
 SPLIT_SEED = 42
 FOREST_SEED = 7
@@ -309,8 +309,11 @@ def score_properties(model: PipelineModel, props: DataFrame, months) -> DataFram
 
 
 def write_month_scores(scores: DataFrame, path: str) -> None:
-    """Write scores partitioned by month, replacing only the months being written."""
-    (scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write scores partitioned by month, replacing only the months being written.
+
+    Rows are brought together by month first, so the number of files follows the output's size.
+    """
+    (scores.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
 
 

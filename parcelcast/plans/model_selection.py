@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelcast.functions import NUMBER_PATTERN, year_month
+from parcelcast.functions import NUMBER, year_month
 from parcelcast.operators.cleaning import NumericCodes, mean_imputer
 from parcelcast.operators.encoding import SharedVocabulary
 from parcelcast.operators.models import forest_regressor, gbt_regressor
@@ -143,7 +143,7 @@ def compare_candidates(spark: SparkSession, tables_dir: str) -> dict:
         candidates.append(("gbt", f"iterations={k}", m[f"gbt_{k}"], k))
     result = {"prep": prep, "forests": forests, "gbt": gbt, "candidates": candidates,
               "metrics": m, "total": counts["total"], "train": counts["train"],
-              "train_df": train_rows}
+              "train_rows": train}
     _results[key] = result
     return result
 
@@ -181,8 +181,8 @@ def run_choose_model_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     if family == "gbt" and model == max(GBT_ITERATIONS):
         model = r["gbt"]
     elif family == "gbt":
-        model = gbt_regressor(model, MODEL_SEED).fit(
-            r["prep"].transform(r["train_df"]).select("label", "features"))
+        # The same rows in the same places give the first trees of the measured model.
+        model = gbt_regressor(model, MODEL_SEED).fit(r["train_rows"])
     save_model(_with_model(r["prep"], model), new_folder(spark, "chosen_model"))
     rows = [(f, c, mse, (f, c) == (family, config)) for f, c, mse, _ in r["candidates"]]
     return spark.createDataFrame(rows, "family string, config string, test_mse double, "
@@ -193,7 +193,7 @@ def run_choose_model_family(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stripped_number(c: str) -> str:
     t = f"regexp_replace(p.{c}, '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', '', 'g')"
-    return f"CASE WHEN regexp_full_match({t}, '{NUMBER_PATTERN[1:-1]}') THEN CAST({t} AS DOUBLE) END"
+    return f"CASE WHEN regexp_full_match({t}, '{NUMBER}') THEN CAST({t} AS DOUBLE) END"
 
 
 def _feature(c: str) -> str:

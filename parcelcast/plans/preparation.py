@@ -17,7 +17,7 @@ from parcelcast.operators.projection import (
     drop_by_position,
     set_constant,
 )
-from parcelcast.functions import NUMBER_PATTERN
+from parcelcast.functions import NUMBER
 from parcelcast.schema import (
     CATEGORY_COLUMNS,
     DROPPED_POSITIONS,
@@ -262,7 +262,7 @@ _STRIPPED = "regexp_replace({c}, '^[ \\t\\r\\n\\f\\v]+|[ \\t\\r\\n\\f\\v]+$', ''
 
 def _as_number(c: str) -> str:
     t = _STRIPPED.format(c=c)
-    return f"CASE WHEN regexp_full_match({t}, '{NUMBER_PATTERN[1:-1]}') THEN CAST({t} AS DOUBLE) END"
+    return f"CASE WHEN regexp_full_match({t}, '{NUMBER}') THEN CAST({t} AS DOUBLE) END"
 
 
 CAST_CODES_TO_DOUBLE_SQL = (

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelcast.functions import NUMBER_PATTERN, first_field, is_decimal, strip_bom, strip_white
+from parcelcast.functions import NUMBER, first_field, is_decimal, strip_bom, strip_white, to_decimal
 from parcelcast.operators.encoding import SharedVocabularyModel, dictionary_size
 from parcelcast.operators.evaluation import error_metrics
 from parcelcast.operators.models import forest_regressor
@@ -107,10 +107,10 @@ def sale_line_fields(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("_text"), ",", -1)
     month = F.substring(F.get(parts, 2), 6, 2)
     df = df.select("file_name", "line_no", parts.alias("_parts"), month.alias("_month"))
-    return (df.where((F.size("_parts") == 3) & F.get("_parts", 1).rlike(NUMBER_PATTERN)
-                     & F.col("_month").rlike("^[0-9]{2}$"))
+    return (df.where((F.size("_parts") == 3) & is_decimal(F.get("_parts", 1))
+                     & F.col("_month").rlike(r"^[0-9]{2}\z"))
             .select("file_name", "line_no", F.get("_parts", 0).alias("sale_parcel"),
-                    F.get("_parts", 1).cast("double").alias("label"),
+                    to_decimal(F.get("_parts", 1)).alias("label"),
                     F.col("_month").cast("double").alias("month")))
 
 
@@ -270,7 +270,7 @@ def run_score_sparse_scoring_rows(spark: SparkSession, tables_dir: str,
 
 # ---- reference SQL (DuckDB, over views named after the tables) -----------------------
 
-_NUMBER = NUMBER_PATTERN[1:-1]
+_NUMBER = NUMBER
 
 
 def _pruned_sql() -> str:

@@ -27,8 +27,9 @@ CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
 
 
 def field_count(text: Column) -> Column:
-    """Number of CSV fields in a line, commas inside double-quoted spans not counting."""
-    return F.size(F.split(F.regexp_replace(text, '"[^"]*"', ""), ",", -1))
+    """Number of CSV fields in a line; commas inside fields that start with a quote don't count."""
+    unquoted = F.regexp_replace(text, r'(^|,)"(?:[^"]++|"")*+("|\z)', "$1")
+    return F.size(F.split(unquoted, ",", -1))
 
 
 def csv_fields(text: Column, width: int) -> list[Column]:
@@ -88,7 +89,8 @@ def classify_property_lines(lines: DataFrame) -> DataFrame:
     # The same parse as the bound fields, so Spark evaluates it once per line.
     first = csv_fields(F.col("_text"), len(PROPERTY_COLUMNS))[0]
     reason = (F.when(n != len(PROPERTY_COLUMNS), F.format_string("%d fields, expected 58", n))
-              .when(~is_digits(first), F.lit("parcel is not a string of digits")))
+              .when(~is_digits(first), F.lit("parcel is not a string of digits"))
+              .when(first.try_cast("bigint").isNull(), F.lit("parcel number is too large")))
     status = (F.when(F.col("_kind") != "data", "skipped")
               .when(reason.isNull(), "accepted").otherwise("rejected"))
     return df.select(*LINE_KEYS, "line", status.alias("status"),
@@ -115,7 +117,7 @@ def classify_sale_lines(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("_text"), ",", -1)
     parcel, label, day = [strip_white(F.get(parts, i)) for i in range(3)]
     value = to_decimal(label)
-    date = F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    date = F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(day, "yyyy-MM-dd"))
     date = F.when(F.date_format(date, "yyyy-MM-dd") == day, date)
     parcel_id = F.when(is_digits(parcel), parcel.try_cast("bigint"))

@@ -10,9 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelcast.functions import NUMBER_PATTERN, strip_white
+from parcelcast.functions import NUMBER, is_decimal, strip_white
 
-_VALUE = NUMBER_PATTERN.strip("^$")
 
 
 def _finite(c: Column) -> Column:
@@ -29,10 +28,10 @@ def parse_sparse_text(text: Column, num_slots: int) -> Column:
     tokens = F.split(text, r"\s+")
     label_text = tokens[0]
     pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    well_formed = F.forall(pairs, lambda p: p.rlike(rf"^[0-9]+:{_VALUE}$"))
+    well_formed = F.forall(pairs, lambda p: p.rlike(rf"^[0-9]+:{NUMBER}\z"))
     slots = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
     values = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
-    label = F.when(label_text.rlike(NUMBER_PATTERN), label_text.try_cast("double"))
+    label = F.when(is_decimal(label_text), label_text.try_cast("double"))
     in_range = F.forall(slots, lambda s: s.isNotNull() & (s >= 1) & (s <= num_slots))
     ascending = slots == F.array_sort(F.array_distinct(slots))
     finite_values = F.forall(values, lambda v: _finite(v))

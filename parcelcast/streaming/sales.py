@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelcast.operators.joins import sales_with_properties
 from parcelcast.plans.final_model import labelled_sales
+from parcelcast.streaming.ingest import batch_name
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +92,7 @@ def start_error_monitor(records: DataFrame, props: DataFrame, model: PipelineMod
         err = F.col("logerror") - F.col("prediction")
         sums = scored.groupBy(load_month(F.col("loaded_at"), tz).alias("load_month")).agg(
             F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sq"), F.sum(err).alias("e"))
-        sums.write.mode("overwrite").parquet(f"{parts_path}/batch_id={batch_id}")
+        sums.write.mode("overwrite").parquet(f"{parts_path}/batch_id={batch_name(batch, batch_id)}")
         spark = batch.sparkSession
         total = spark.read.parquet(parts_path).groupBy("load_month").agg(
             F.sum("n").alias("n"), F.sum("sq").alias("sq"), F.sum("e").alias("e"))

@@ -205,3 +205,17 @@ def test_versions_of_one_sale_share_a_side(spark, small_dir):
     sides = split.groupBy("parcel_id", "transaction_date").agg(
         F.countDistinct("side").alias("k"))
     assert sides.where("k > 1").count() == 0
+
+
+def test_trees_do_not_depend_on_how_rows_arrive(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from parcelcast.operators.models import forest_regressor
+    from parcelcast.operators.partitioning import spread_for_training
+
+    rows = [(float(i % 7), Vectors.dense(float(i % 13), float(i % 5), float(i))) for i in range(600)]
+    texts = set()
+    for parts in (1, 3, 17):
+        df = spark.createDataFrame(rows[::-1] if parts == 3 else rows, ["label", "features"]).repartition(parts)
+        texts.add(forest_regressor(3, 4, 5).fit(spread_for_training(df)).toDebugString.split("\n", 1)[1])
+    assert len(texts) == 1

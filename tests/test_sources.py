@@ -8,9 +8,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from parcelcast.functions import is_decimal, is_digits, to_decimal
 from parcelcast.plans import raw_files, sparse
 from parcelcast.schema import PROPERTY_COLUMNS, PROPERTY_SCHEMA, PROPERTY_TYPES
 from parcelcast.sources.csv_files import read_csv, read_csv_text, write_csv
+from parcelcast.sources.csv_lines import field_count
 from parcelcast.sources.libsvm import (
     dense_features,
     parse_sparse_lines,
@@ -239,3 +241,23 @@ def test_training_table_report(spark, tmp_path):
     report = write_training_table(props, sales, str(tmp_path / "t"))
     assert report == {"sales_without_parcel": 1, "parcels_with_several_rows": 1}
     assert spark.read.parquet(str(tmp_path / "t")).count() == 2
+
+
+def test_line_breaks_survive_a_csv_round_trip(spark, tmp_path):
+    schema = "a string, b string"
+    rows = [("a\nb", "x"), ("a\rb", None), ("a\r\nb,\"c\"", ""), ("\n", "y")]
+    write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "t"))
+    found = read_csv(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, spark.createDataFrame(rows, schema).collect()))
+
+
+@pytest.mark.parametrize("end", ["\r", "\n", "\u0085", " "])
+def test_a_line_terminator_is_no_part_of_a_number(spark, end):
+    cell = spark.createDataFrame([("12" + end,)], "c string")
+    assert cell.select(is_decimal("c"), to_decimal("c"), is_digits("c")).first() == (False, None, False)
+
+
+def test_fields_are_counted_as_a_csv_reader_does(spark):
+    lines = ['a,b', '6" x,7" y', '"a,b",c', '"a ""q, r"" b",c', 'x,"a,b', '"",""', 'a"b,c"d,e']
+    found = spark.createDataFrame([(x,) for x in lines], "c string").select("c", field_count(F.col("c"))).collect()
+    assert {r[0]: r[1] for r in found} == {x: len(next(csv.reader([x]))) for x in lines}
