@@ -28,7 +28,7 @@ DICTIONARY_WORDS = 2**16
 #: Tasks that the lattices of these words are spread over.
 DICTIONARY_PARTS = 48
 LONGEST_WORD = 32
-WORDS_KEPT = 200_000
+WORDS_KEPT = 100_000
 MODEL_FILE = "piece_bpe_32k.model"
 WORD = re.compile(" +[^ ]*")
 

@@ -29,6 +29,7 @@ TELLING_WORDS = 256
 FOLDS = 3
 RIDGE = 0.3
 NEWTON_STEPS = 12
+ROWS_AT_ONCE = 1000
 #: The columns of the label table in the order of the chain.
 CATEGORIES = ("quality", "toxic")
 
@@ -37,16 +38,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights, the last for a constant 1, of a ridge-penalised logistic regression."""
-    x = np.column_stack([features, np.ones(len(features))])
-    penalty = np.full(x.shape[1], RIDGE)
+def fit_logistic(features: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Weights, the last for a constant 1, of a ridge-penalised logistic regression over ``rows``.
+
+    Rows are read in blocks, so that no second copy of the features is needed.
+    """
+    size = features.shape[1] + 1
+    penalty = np.full(size, RIDGE)
     penalty[-1] = 0.01
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(size)
     for _ in range(NEWTON_STEPS):
-        p = _sigmoid(x @ weights)
-        slope = x.T @ (p - labels) + penalty * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            block = rows[start : start + ROWS_AT_ONCE]
+            x = np.column_stack([features[block], np.ones(len(block))])
+            p = _sigmoid(x @ weights)
+            slope += x.T @ (p - labels[block])
+            curve += (x * (p * (1 - p))[:, None]).T @ x
         weights -= np.linalg.solve(curve, slope)
     return weights
 
@@ -61,16 +69,16 @@ class ClassifierChain:
     @classmethod
     def fit(cls, words: list[bytes], has: np.ndarray, labels: np.ndarray) -> ClassifierChain:
         """Learn from rows of 0/1 word columns ``has`` and one label column per category (NaN: unknown)."""
-        features, weights = has.astype(float), []
-        fold = np.arange(len(has)) % FOLDS
-        for target in labels.T:
+        features = np.zeros((len(has), len(words) + labels.shape[1]), dtype=np.float32)
+        features[:, : len(words)] = has
+        fold, weights = np.arange(len(has)) % FOLDS, []
+        for k, target in enumerate(labels.T, len(words)):
             known = ~np.isnan(target)
-            weights.append(fit_logistic(features[known], target[known]))
-            unseen = np.zeros(len(features))
-            for k in range(FOLDS):
-                rest = fit_logistic(features[known & (fold != k)], target[known & (fold != k)])
-                unseen[fold == k] = _sigmoid(features[fold == k] @ rest[:-1] + rest[-1])
-            features = np.column_stack([features, unseen])
+            weights.append(fit_logistic(features[:, :k], target, np.flatnonzero(known)))
+            for part in range(FOLDS):
+                rest = fit_logistic(features[:, :k], target, np.flatnonzero(known & (fold != part)))
+                unseen = np.flatnonzero(fold == part)
+                features[unseen, k] = _sigmoid(features[unseen, :k] @ rest[:-1] + rest[-1])
         return cls({w: i for i, w in enumerate(words)}, weights)
 
     def predict(self, text: bytes) -> list[float]:
