@@ -124,11 +124,12 @@ def trained_chain(
     words = sorted(telling)
     numbered = labelled.sparkSession.createDataFrame([(bytearray(w), i) for i, w in enumerate(words)] or [(bytearray(), 0)],
                                                      "word binary, at int")
-    labels_by_row = rows.select("row", *categories).toPandas().sort_values("row")
-    pairs = standing.join(F.broadcast(numbered), "word").select("row", "at").toPandas()
-    has = np.zeros((len(labels_by_row), len(words)), dtype=bool)
-    has[np.searchsorted(labels_by_row["row"], pairs["row"]), pairs["at"]] = True
-    return ClassifierChain.fit(words, has, labels_by_row[list(categories)].to_numpy(dtype=float))
+    targets = rows.select("row", *[F.col(c).cast("double") for c in categories]).toArrow().sort_by("row")
+    pairs = standing.join(F.broadcast(numbered), "word").select("row", "at").toArrow()
+    has = np.zeros((len(targets), len(words)), dtype=bool)
+    has[np.searchsorted(targets["row"].to_numpy(), pairs["row"].to_numpy()), pairs["at"].to_numpy()] = True
+    known = np.column_stack([targets[c].to_numpy() for c in categories])
+    return ClassifierChain.fit(words, has, known)
 
 
 def toxicity(text: Column, chain: ClassifierChain | None, categories: tuple[str, ...] = CATEGORIES) -> Column:
