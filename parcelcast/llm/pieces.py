@@ -128,7 +128,9 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text") -> Column:
     counts = docs.select(text_col).mapInArrow(_word_counts, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).select("word")
     table = encoded_words(frequent.repartition(DICTIONARY_PARTS, "word"), piece_table(docs.sparkSession, model), first_byte)
-    known = docs.sparkSession.sparkContext.broadcast({r.word: r.ids for r in table.toLocalIterator()})
+    rows = table.toArrow()
+    dictionary = dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist(), strict=True))
+    known = docs.sparkSession.sparkContext.broadcast(dictionary)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
