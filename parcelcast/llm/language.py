@@ -23,7 +23,7 @@ from parcelcast.llm.text import plain_words, texts
 from parcelcast.sources.tables import read_table
 
 STRETCH = 128
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 100_000
 #: The training sample: so many documents at most, and from each so many excerpts of so many words.
 TRAINING_ROWS = 4_000
 EXCERPTS, EXCERPT_WORDS = 3, 30
@@ -201,9 +201,10 @@ def language(text: Column, tagger: LanguageTagger | None) -> Column:
                 docs.append(plain_words(text) if tagger else [])
                 size += len(docs[-1])
                 if size >= WORDS_AT_ONCE:
-                    found += tagger.labels(docs)
+                    found.append(pa.array(tagger.labels(docs), kind))
                     docs, size = [], 0
-            yield pa.array(found + (tagger or LanguageTagger([], [])).labels(docs), kind)
+            found.append(pa.array((tagger or LanguageTagger([], [])).labels(docs), kind))
+            yield pa.concat_arrays(found)
 
     return tag(F.when(text.rlike(r"\p{L}"), text))
 
