@@ -15,6 +15,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,7 @@ DICTIONARY_WORDS = 2**16
 DICTIONARY_PARTS = 48
 LONGEST_WORD = 32
 WORDS_KEPT = 100_000
+WORDS_COUNTED = 200_000
 MODEL_FILE = "piece_bpe_32k.model"
 WORD = re.compile(" +[^ ]*")
 
@@ -82,12 +84,20 @@ def encoded_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataF
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of words, passed on whenever WORDS_COUNTED different ones are at hand."""
+    counts: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
     for batch in batches:
-        counts: Counter[str] = Counter()
         for text in batch.column(0):
             counts.update(w for w in words_of(text.as_py()) if len(w) <= LONGEST_WORD)
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                                         ["word", "n"])
+            if len(counts) >= WORDS_COUNTED:
+                yield counted()
+                counts.clear()
+    yield counted()
 
 
 class RareWords(dict):
@@ -98,9 +108,15 @@ class RareWords(dict):
         self.processor = processor
         self.first_byte = processor.piece_to_id("<0x00>")
 
-    def __missing__(self, word: str) -> list[int]:
+    def learn(self, words: set[str]) -> None:
+        """Ask for the new ones of ``words`` together, which costs less than one by one."""
         if len(self) >= WORDS_KEPT:
             self.clear()
+        new = [w for w in words if w not in self and 1 < len(w) <= LONGEST_WORD and "▁" not in w]
+        if new:
+            self.update(zip(new, self.processor.encode([w[1:] for w in new], num_threads=1), strict=True))
+
+    def __missing__(self, word: str) -> list[int]:
         first, *others = word[1:].split("▁")
         ids = self.processor.encode(first) if first else [self.processor.piece_to_id("▁")]
         for part in others:
@@ -134,14 +150,14 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text") -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rare = RareWords(SentencePieceProcessor(model_proto=model))
+        frequent_ids, rare = known.value, RareWords(SentencePieceProcessor(model_proto=model))
         for batch in batches:
             found = []
             for text in batch:
-                ids: list[int] = []
-                for word in words_of(text.as_py()):
-                    ids += known.value.get(word) or rare[word]
-                found.append(np.array(ids, dtype=np.int32))
+                words = words_of(text.as_py())
+                rare.learn({w for w in words if w not in frequent_ids})
+                ids = chain.from_iterable(frequent_ids.get(w) or rare[w] for w in words)
+                found.append(np.fromiter(ids, dtype=np.int32))
             yield pa.array(found, pa.list_(pa.int32()))
 
     return encode(docs[text_col])
@@ -156,7 +172,8 @@ def decoded(ids: Column, model: bytes) -> Column:
         piece = [bytes([int(p.id_to_piece(i)[3:5], 16)]) if p.is_byte(i) else p.id_to_piece(i).replace("▁", " ").encode()
                  for i in range(p.get_piece_size())]
         for batch in batches:
-            texts = (None if (x := ids.as_py()) is None else b"".join(map(piece.__getitem__, x))[1:] for ids in batch)
+            texts = (b"".join(map(piece.__getitem__, ids.values.to_numpy().tolist()))[1:] if ids.is_valid else None
+                     for ids in batch)
             yield pa.array([t if t is None else t.decode(errors="replace") for t in texts], pa.string())
 
     return decode(ids)
