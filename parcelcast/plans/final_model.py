@@ -33,9 +33,9 @@ from parcelcast.operators.partitioning import spread_for_training
 from parcelcast.operators.projection import check_month
 from parcelcast.operators.split import keyed_split
 from parcelcast.schema import CATEGORY_COLUMNS_TABLE_ORDER, NUMERIC_FEATURES_TABLE_ORDER
-from parcelcast.sources.models import load_model, save_model, stage_path
-from parcelcast.sources.tables import properties, transactions
-from parcelcast.workspace import new_folder
+from parcelcast.sources.models import load_model, record_model, recorded_model, save_model, stage_path
+from parcelcast.sources.tables import properties, tables_version, transactions
+from parcelcast.workspace import lasting_folder, new_folder
 
 CATEGORIES = CATEGORY_COLUMNS_TABLE_ORDER
 NUMERICS = NUMERIC_FEATURES_TABLE_ORDER
@@ -175,22 +175,25 @@ def train_final_forest(rows: DataFrame, model_path: str, num_trees: int = 7,
     }
 
 
-_trained: dict[tuple[str, str], dict] = {}
-
-
 def final_model_report(spark: SparkSession, tables_dir: str) -> dict:
-    """Train and save the final forest once per session and input folder."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _trained:
-        path = new_folder(spark, "final_forest")
-        _trained[key] = train_final_forest(holdout_rows(spark, tables_dir), path)
-    return _trained[key]
+    """Figures and folder of the final forest of these tables.
+
+    It is trained once and found again by later sessions, until a file of the tables changes.
+    """
+    version = tables_version(spark, tables_dir, "properties", "transactions")
+    address = lasting_folder(spark, f"final_forest-{version}")
+    report = recorded_model(spark, address)
+    if report is None:
+        report = train_final_forest(holdout_rows(spark, tables_dir), new_folder(spark, "final_forest"))
+        del report["model"]
+        record_model(spark, report, address)
+    return report
 
 
 def final_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
-    """The final model of this session (trained once) and the folder it was saved to."""
-    report = final_model_report(spark, tables_dir)
-    return report["model"], report["model_path"]
+    """The final model of these tables and the folder it was saved to."""
+    path = final_model_report(spark, tables_dir)["model_path"]
+    return load_model(path), path
 
 
 def run_final_forest_train(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from parcelcast.operators.cleaning import NumericCodes, mean_imputer
 from parcelcast.operators.encoding import SharedVocabulary
 from parcelcast.operators.models import forest_regressor, gbt_regressor
 from parcelcast.operators.partitioning import spread_for_training
+from parcelcast.operators.projection import check_month
 from parcelcast.operators.split import keyed_split
 from parcelcast.plans.final_model import (
     SALE_COLUMNS,
@@ -29,11 +30,12 @@ from parcelcast.plans.final_model import (
     SPLIT_KEY,
     SPLIT_SEED,
     fit_preparation,
+    scoring_input,
 )
 from parcelcast.schema import NUMERIC_CODE_COLUMNS, NUMERIC_FEATURES, PRUNED_BY_NAME
-from parcelcast.sources.models import save_model
-from parcelcast.sources.tables import properties, transactions
-from parcelcast.workspace import new_folder
+from parcelcast.sources.models import load_model, record_model, recorded_model, save_model
+from parcelcast.sources.tables import properties, tables_version, transactions
+from parcelcast.workspace import lasting_folder, new_folder
 
 CATEGORIES = [c for c in PRUNED_BY_NAME
               if c not in NUMERIC_FEATURES and c not in NUMERIC_CODE_COLUMNS and c != "id_parcel"]
@@ -101,12 +103,16 @@ def gbt_prefix_predictions(model, df: DataFrame, counts) -> DataFrame:
     return out.drop(*[f"_tree_{i}" for i in range(max(counts))])
 
 
-_results: dict[tuple[str, str], dict] = {}
+_results: dict[tuple[str, str, str], dict] = {}
+
+
+def _version(spark: SparkSession, tables_dir: str) -> str:
+    return tables_version(spark, tables_dir, "properties", "transactions")
 
 
 def compare_candidates(spark: SparkSession, tables_dir: str) -> dict:
     """Fit all six candidates on one split and score each on its own test predictions."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, _version(spark, tables_dir))
     if key in _results:
         return _results[key]
     rows = selection_rows(properties(spark, tables_dir), transactions(spark, tables_dir))
@@ -172,6 +178,10 @@ def run_gbt_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "test_rows bigint, test_mse double")
 
 
+def _chosen_address(spark: SparkSession, tables_dir: str) -> str:
+    return lasting_folder(spark, f"chosen_model-{_version(spark, tables_dir)}")
+
+
 def run_choose_model_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All six candidates with their test MSE; the lowest is chosen and saved."""
     r = compare_candidates(spark, tables_dir)
@@ -183,12 +193,32 @@ def run_choose_model_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     elif family == "gbt":
         # The same rows in the same places give the first trees of the measured model.
         model = gbt_regressor(model, MODEL_SEED).fit(r["train_rows"])
-    save_model(_with_model(r["prep"], model), new_folder(spark, "chosen_model"))
+    path = new_folder(spark, "chosen_model")
+    save_model(_with_model(r["prep"], model), path)
+    record_model(spark, {"model_path": path}, _chosen_address(spark, tables_dir))
     rows = [(f, c, mse, (f, c) == (family, config)) for f, c, mse, _ in r["candidates"]]
     return spark.createDataFrame(rows, "family string, config string, test_mse double, "
                                        "chosen boolean")
 
 
+def run_score_chosen_model_for_month(spark: SparkSession, tables_dir: str, month: int = 1) -> DataFrame:
+    """Every distinct property row scored for one month by the saved winner of the comparison.
+
+    Candidates are compared first if no winner is saved for these tables. The scores are written
+    to a folder of their own, which the result reads (``DataFrame.inputFiles`` names it).
+    """
+    check_month(month)
+    address = _chosen_address(spark, tables_dir)
+    if recorded_model(spark, address) is None:
+        run_choose_model_family(spark, tables_dir)
+    model = load_model(recorded_model(spark, address)["model_path"])
+    rows = scoring_input(properties(spark, tables_dir)).withColumn("transac", F.lit(f"2016-{month:02d}"))
+    scores = model.transform(rows).select("id_parcel", F.lit(month).alias("month"), "prediction")
+    path = new_folder(spark, "chosen_model_scores")
+    scores.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---- reference SQL (DuckDB, over views named after the tables) -----------------------
 
 def _stripped_number(c: str) -> str:

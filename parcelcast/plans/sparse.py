@@ -27,7 +27,7 @@ from parcelcast.plans.raw_files import pruned_property_lines
 from parcelcast.schema import PROPERTY_HEADER_FIRST_FIELD, PRUNED_BY_POSITION, SPARSE_SLOTS
 from parcelcast.sources.libsvm import dense_features, valid_sparse_rows, write_sparse
 from parcelcast.sources.models import load_model, save_model
-from parcelcast.sources.tables import read_table
+from parcelcast.sources.tables import read_table, tables_version
 from parcelcast.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -208,11 +208,12 @@ def training_lines(spark: SparkSession, tables_dir: str, prefix: str) -> DataFra
     return valid_sparse_rows(lines.where(F.col("file_name").startswith(prefix)), SPARSE_SLOTS)
 
 
-_trained: dict[tuple[str, str, str], dict] = {}
+_trained: dict[tuple[str, str, str, str], dict] = {}
 
 
 def _model_report(spark: SparkSession, tables_dir: str, source: str) -> dict:
-    key = (spark.sparkContext.applicationId, tables_dir, source)
+    names = ["libsvm_lines"] if source == "libsvm" else ["property_csv", "transaction_csv"]
+    key = (spark.sparkContext.applicationId, tables_dir, source, tables_version(spark, tables_dir, *names))
     if key not in _trained:
         if source == "libsvm":
             rows = training_lines(spark, tables_dir, "libsvm_train")

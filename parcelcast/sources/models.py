@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReader
@@ -28,3 +31,19 @@ def stage_path(spark: SparkSession, pipeline_path: str, index: int = -1) -> str:
     uids = metadata["paramMap"]["stageUids"]
     i = index % len(uids)
     return PipelineSharedReadWrite.getStagePath(uids[i], i, len(uids), f"{pipeline_path}/stages")
+
+
+def record_model(spark: SparkSession, report: dict, address: str) -> None:
+    """Note a saved model's path and figures at ``address``, beside what is noted there."""
+    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("append").parquet(address)
+
+
+def recorded_model(spark: SparkSession, address: str) -> dict | None:
+    """What ``record_model`` noted at ``address``, one of several notes; None if there is nothing."""
+    try:
+        row = spark.read.schema("report string").parquet(address).first()
+        return json.loads(row.report) if row else None
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

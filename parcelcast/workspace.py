@@ -37,3 +37,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path below the shared root that no earlier run has used."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A path that is the same in every session with the same ``spark.checkpoint.dir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
+    return f"{root.rstrip('/')}/{name}"
