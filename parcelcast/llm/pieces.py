@@ -15,7 +15,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +31,7 @@ DICTIONARY_PARTS = 48
 LONGEST_WORD = 32
 WORDS_KEPT = 100_000
 WORDS_COUNTED = 200_000
+TEXTS_AT_ONCE = 100
 MODEL_FILE = "piece_bpe_32k.model"
 WORD = re.compile(" +[^ ]*")
 
@@ -100,19 +101,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-class RareWords(dict):
-    """Word -> ids by the model's own processor, asked once while the word is kept."""
+class WordIds(dict):
+    """Word -> ids: frequent words from the dictionary, others by the model's own processor.
 
-    def __init__(self, processor: SentencePieceProcessor) -> None:
-        super().__init__()
+    Other words are kept while there are at most WORDS_KEPT of them.
+    """
+
+    def __init__(self, processor: SentencePieceProcessor, frequent: dict[str, list[int]]) -> None:
+        super().__init__(frequent)
         self.processor = processor
+        self.frequent = frequent
         self.first_byte = processor.piece_to_id("<0x00>")
 
     def learn(self, words: set[str]) -> None:
         """Ask for the new ones of ``words`` together, which costs less than one by one."""
-        if len(self) >= WORDS_KEPT:
+        if len(self) >= len(self.frequent) + WORDS_KEPT:
             self.clear()
-        new = [w for w in words if w not in self and 1 < len(w) <= LONGEST_WORD and "▁" not in w]
+            self.update(self.frequent)
+        new = [w for w in words.difference(self) if 1 < len(w) <= LONGEST_WORD and "▁" not in w]
         if new:
             self.update(zip(new, self.processor.encode([w[1:] for w in new], num_threads=1), strict=True))
 
@@ -123,21 +129,32 @@ class RareWords(dict):
             ids += [self.first_byte + b for b in "▁".encode()]
             # No space stands before a part inside a word, so a line break takes it and both are cut.
             ids += self.processor.encode("\n" + part)[2:] if part else []
-        if len(word) <= LONGEST_WORD:
-            self[word] = ids
         return ids
 
 
+def piece_bytes(processor: SentencePieceProcessor) -> list[bytes]:
+    """What each piece stands for in a text."""
+    pieces = map(processor.id_to_piece, range(processor.get_piece_size()))
+    return [bytes([int(piece[3:5], 16)]) if processor.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(pieces)]
+
+
+def joined(ids: np.ndarray, pieces: list[bytes]) -> str:
+    """The text that ``ids`` encode, without the space before it."""
+    return b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode(errors="replace")
+
+
 def read_model(path: str | None = None) -> bytes:
     """A model file; by default MODEL_FILE in the folder that TOKENIZER_DIR names."""
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)).read_bytes()
 
 
 def encoded(docs: DataFrame, model: bytes, text_col: str = "text") -> Column:
-    """The piece ids of each text of ``docs``, the same as the model's processor gives.
+    """For each text of ``docs`` its piece ``ids``, the same as the model's processor gives, and ``exact``.
 
     The exception is the sign U+2581, which a model uses for spaces: it is encoded as bytes, so
-    that decoding gives every text back. Null and empty texts have no ids.
+    that decoding gives every text back; ``exact`` tells whether it did. Null and empty texts have no
+    ids and count as exact.
     """
     processor = SentencePieceProcessor(model_proto=model)
     first_byte = processor.piece_to_id("<0x00>")
@@ -148,17 +165,21 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text") -> Column:
     dictionary = dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist(), strict=True))
     known = docs.sparkSession.sparkContext.broadcast(dictionary)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        frequent_ids, rare = known.value, RareWords(SentencePieceProcessor(model_proto=model))
+        own = SentencePieceProcessor(model_proto=model)
+        ids_of, pieces = WordIds(own, known.value), piece_bytes(own)
         for batch in batches:
-            found = []
-            for text in batch:
-                words = words_of(text.as_py())
-                rare.learn({w for w in words if w not in frequent_ids})
-                ids = chain.from_iterable(frequent_ids.get(w) or rare[w] for w in words)
-                found.append(np.fromiter(ids, dtype=np.int32))
-            yield pa.array(found, pa.list_(pa.int32()))
+            found, exact = [], []
+            for block in batched(batch, TEXTS_AT_ONCE):
+                texts = [text.as_py() or "" for text in block]
+                words = [words_of(text) for text in texts]
+                ids_of.learn(set(chain.from_iterable(words)))
+                for text, own_words in zip(texts, words, strict=True):
+                    found.append(np.fromiter(chain.from_iterable(map(ids_of.__getitem__, own_words)), dtype=np.int32))
+                    exact.append(joined(found[-1], pieces) == text)
+            yield pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(exact, pa.bool_())],
+                                             ["ids", "exact"])
 
     return encode(docs[text_col])
 
@@ -168,13 +189,9 @@ def decoded(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        p = SentencePieceProcessor(model_proto=model)
-        piece = [bytes([int(p.id_to_piece(i)[3:5], 16)]) if p.is_byte(i) else p.id_to_piece(i).replace("▁", " ").encode()
-                 for i in range(p.get_piece_size())]
+        pieces = piece_bytes(SentencePieceProcessor(model_proto=model))
         for batch in batches:
-            texts = (b"".join(map(piece.__getitem__, ids.values.to_numpy().tolist()))[1:] if ids.is_valid else None
-                     for ids in batch)
-            yield pa.array([t if t is None else t.decode(errors="replace") for t in texts], pa.string())
+            yield pa.array([joined(x.values.to_numpy(), pieces) if x.is_valid else None for x in batch], pa.string())
 
     return decode(ids)
 
@@ -187,6 +204,5 @@ def run_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, ids, n_pieces, exact) for each document."""
-    rows = docs.select("doc_id", "text", encoded(docs, model).alias("ids"))
-    exact = decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return rows.select("doc_id", "ids", F.size("ids").alias("n_pieces"), exact.alias("exact"))
+    rows = docs.select("doc_id", encoded(docs, model).alias("e"))
+    return rows.select("doc_id", "e.ids", F.size("e.ids").alias("n_pieces"), "e.exact")

@@ -24,7 +24,7 @@ def texts():
 def test_ids_equal_the_processors_and_decode_exactly(spark, model, monkeypatch, dictionary):
     monkeypatch.setattr(pieces, "DICTIONARY_WORDS", dictionary)
     docs = spark.createDataFrame(texts(), "doc_id bigint, text string, ids string")
-    rows = docs.select("text", pieces.encoded(docs, model).alias("found"))
+    rows = docs.select("text", pieces.encoded(docs, model)["ids"].alias("found"))
     rows = rows.withColumn("again", pieces.decoded(F.col("found"), model)).collect()
     processor = SentencePieceProcessor(model_proto=model)
     for row in rows:
