@@ -94,7 +94,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text in batch.column(0):
-            counts.update(w for w in words_of(text.as_py()) if len(w) <= LONGEST_WORD)
+            words = words_of(text.as_py())
+            if max(map(len, words), default=0) > LONGEST_WORD:
+                words = [w for w in words if len(w) <= LONGEST_WORD]
+            counts.update(words)
             if len(counts) >= WORDS_COUNTED:
                 yield counted()
                 counts.clear()
