@@ -131,7 +131,7 @@ def near_duplicate_groups(
                          F.greatest("own", "other").alias("high"), "id", "full")
 
     def confirm(cell: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in cell["full"]]
+        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in cell["full"]]
         links = confirmed_links(cell["id"].to_pylist(), sets, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})

@@ -10,11 +10,14 @@ independent permutations, at the cost of a few hashes per element instead of ``s
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from parcelcast.llm.text import mixed, spaced_words, word_hashes
 
 _EMPTY = np.uint64(2**64 - 1)
+ELEMENTS_AT_ONCE = 500_000
 
 
 def shingle_set(text: bytes, words_each: int) -> np.ndarray:
@@ -34,7 +37,16 @@ def shingle_set(text: bytes, words_each: int) -> np.ndarray:
 
 
 def sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
-    """One row of ``size`` coordinates per set; an empty set keeps the largest value in all."""
+    """One row of ``size`` coordinates per set; an empty set keeps the largest value in all.
+
+    Sets are sketched in blocks of about ELEMENTS_AT_ONCE elements, which bounds the memory.
+    """
+    block = np.cumsum([len(s) for s in sets], dtype=np.int64) // ELEMENTS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sets)]
+    return np.concatenate([_sketched(sets[a:b], size) for a, b in pairwise(cuts)])
+
+
+def _sketched(sets: list[np.ndarray], size: int) -> np.ndarray:
     filled = np.full(len(sets) * size, _EMPTY, dtype=np.uint64)
     if not sets:
         return filled.reshape(0, size)
