@@ -26,7 +26,7 @@ from parcelcast.sources.tables import read_table
 
 WINDOW = 10
 BLOCK_CHARS = 32_000_000
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 MATCHES = "struct<n_words:bigint,longest:bigint,items:array<string>,spans:array<struct<start:bigint,length:bigint>>>"
 _SPAN = pa.struct([("start", pa.int64()), ("length", pa.int64())])
 _MATCHES = pa.struct([("n_words", pa.int64()), ("longest", pa.int64()), ("items", pa.list_(pa.string())),
