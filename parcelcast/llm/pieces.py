@@ -36,8 +36,13 @@ MODEL_FILE = "piece_bpe_32k.model"
 WORD = re.compile(" +[^ ]*")
 
 
-def words_of(text: str) -> list[str]:
-    return WORD.findall(" " + text) if text else []
+def words_of(text: str | None) -> list[str]:
+    """The words of a text; only spaces beyond the one before each word are part of it."""
+    if not text:
+        return []
+    if text.startswith(" ") or "  " in text:
+        return [word[1:] for word in WORD.findall(" " + text)]
+    return text.split(" ")
 
 
 def piece_table(spark: SparkSession, model: bytes) -> DataFrame:
@@ -121,12 +126,12 @@ class WordIds(dict):
         if len(self) >= len(self.frequent) + WORDS_KEPT:
             self.clear()
             self.update(self.frequent)
-        new = [w for w in words.difference(self) if 1 < len(w) <= LONGEST_WORD and "▁" not in w]
+        new = [w for w in words.difference(self) if 0 < len(w) <= LONGEST_WORD and "▁" not in w]
         if new:
-            self.update(zip(new, self.processor.encode([w[1:] for w in new], num_threads=1), strict=True))
+            self.update(zip(new, self.processor.encode(new, num_threads=1), strict=True))
 
     def __missing__(self, word: str) -> list[int]:
-        first, *others = word[1:].split("▁")
+        first, *others = word.split("▁")
         ids = self.processor.encode(first) if first else [self.processor.piece_to_id("▁")]
         for part in others:
             ids += [self.first_byte + b for b in "▁".encode()]
@@ -162,9 +167,9 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text") -> Column:
     processor = SentencePieceProcessor(model_proto=model)
     first_byte = processor.piece_to_id("<0x00>")
     counts = docs.select(text_col).mapInArrow(_word_counts, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).select("word")
+    frequent = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).select(F.concat(F.lit(" "), "word").alias("word"))
     table = encoded_words(frequent.repartition(DICTIONARY_PARTS, "word"), piece_table(docs.sparkSession, model), first_byte)
-    rows = table.toArrow()
+    rows = table.select(F.expr("substr(word, 2)").alias("word"), "ids").toArrow()
     dictionary = dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist(), strict=True))
     known = docs.sparkSession.sparkContext.broadcast(dictionary)
 
