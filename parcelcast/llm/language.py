@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from parcelcast.llm.text import plain_words, texts
@@ -24,8 +25,9 @@ from parcelcast.sources.tables import read_table
 
 STRETCH = 128
 WORDS_AT_ONCE = 100_000
-#: The training sample: so many documents at most, and from each so many excerpts of so many words.
-TRAINING_ROWS = 4_000
+#: The training sample: so many distinct texts of each language at most, and from each so many
+#: excerpts of so many words.
+TEXTS_EACH = 1_000
 EXCERPTS, EXCERPT_WORDS = 3, 30
 LEAST_SEEN = 3
 STEPS, RATE, DECAY = 60, 0.2, 1e-4
@@ -158,14 +160,27 @@ def _excerpts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(found, pa.list_(pa.binary()))
 
 
-def trained_tagger(known: DataFrame, training_rows: int = TRAINING_ROWS) -> LanguageTagger | None:
-    """A tagger learned from up to ``training_rows`` rows of (text, lang), those with the smallest hashes.
+def _training_texts(known: DataFrame, texts_each: int) -> list[Row]:
+    """(lang, key, parts) of the ``texts_each`` distinct texts with the smallest hashes in each language.
+
+    Copies of a text count once. Hashes are evenly spread, so the number of a language's texts says
+    below which hash enough of them lie, with room for the error of that number.
+    """
+    known = known.select("lang", "text", F.xxhash64("text").alias("key")).where("text is not null and lang is not null")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
+    highest = F.lit(2.0**64 * (1.5 * texts_each + 50)) / F.col("texts") - F.lit(2.0**63)
+    low = known.join(F.broadcast(sizes), "lang").where(F.col("key") <= highest)
+    low = low.select("lang", "key", _excerpts("text").alias("parts")).dropDuplicates(["lang", "key"])
+    rows = sorted(low.collect(), key=lambda r: (r.lang, r.key))
+    return [r for _, each in groupby(rows, key=lambda r: r.lang) for r in islice(each, texts_each)]
+
+
+def trained_tagger(known: DataFrame, texts_each: int = TEXTS_EACH) -> LanguageTagger | None:
+    """A tagger learned from rows of (text, lang), up to ``texts_each`` distinct texts of each language.
 
     Rows without text or language are left out; without any other row there is no tagger.
     """
-    known = known.select("text", "lang").where("text is not null and lang is not null")
-    chosen = known.select("lang", F.xxhash64("text").alias("key"), _excerpts("text").alias("parts"))
-    rows = chosen.orderBy("key", "lang").limit(training_rows).collect()
+    rows = _training_texts(known, texts_each)
     languages = sorted({r.lang for r in rows})
     draw = np.random.default_rng(7)
     pieces = []

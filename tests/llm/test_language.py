@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from parcelcast.llm.language import in_known_language, language, trained_tagger
 
 DOCS = "doc_id bigint, text string, lang string"
@@ -32,6 +34,18 @@ def test_languages_of_texts_and_words(spark):
     assert kept.columns == odd.columns and [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_copies_and_rare_languages_in_the_training_sample(spark):
+    draw = random.Random(4)
+    rows = [(i, say(draw, lang, 60), lang) for i, lang in enumerate(["aa"] * 150 + ["bb"] * 150 + ["cc"] * 6)]
+    known = spark.createDataFrame(rows, DOCS)
+    first = known.where("lang = 'aa'").orderBy(F.xxhash64("text")).limit(1)
+    copies = first.crossJoin(spark.range(300)).select("doc_id", "text", "lang")
+    tagger = trained_tagger(known.union(copies), 40)
+    assert tagger.languages == ["aa", "bb", "cc"]
+    tested = spark.createDataFrame([(i, say(draw, lang, 40), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 10)], DOCS)
+    assert tested.where(language(tested["text"], tagger)["lang"] != tested["lang"]).count() == 0
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a", None)], DOCS)
     assert trained_tagger(docs) is None
