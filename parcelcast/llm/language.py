@@ -5,14 +5,20 @@ first and last letters, its letter triples) and each step from word to word by l
 transitions. Forward-backward gives the probability of each language at each word, and a text's
 language is the one with the largest mean. Texts are labelled in stretches of STRETCH words.
 
+Probabilities only say which of the learned languages is likeliest. Whether a text is in one of
+them at all shows in its letter triples: ``fits`` compares how common they are in the words'
+languages with how common they are in labelled texts.
+
 Training texts are known to have one language each. Excerpts of them are cut into pieces and
 strung together at random, so that the transitions learn from text that does switch.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
 import numpy as np
@@ -30,16 +36,37 @@ WORDS_AT_ONCE = 100_000
 TEXTS_EACH = 1_000
 EXCERPTS, EXCERPT_WORDS = 3, 30
 LEAST_SEEN = 3
+DIGIT = re.compile(rb"[0-9]")
 STEPS, RATE, DECAY = 60, 0.2, 1e-4
+#: Logarithm of the share of a language's triples that a triple seen less than LEAST_SEEN times has.
+RARE = -12.0
+#: A text fits while its triples have, in the mean of logarithms, a share at most this far below that
+#: of the rarest twentieth of labelled texts. Short texts vary more: SHORT is shared by their words.
+MARGIN, SHORT = 1.5, 10.0
 UNDETERMINED = "und"
-LANGUAGE = "struct<lang:string,score:double,runs:array<struct<lang:string,start:bigint,length:bigint>>>"
+LANGUAGE = "struct<lang:string,score:double,fits:boolean,runs:array<struct<lang:string,start:bigint,length:bigint>>>"
+
+
+def letter_triples(word: bytes) -> list[bytes]:
+    """The word's runs of three bytes, its edges marked."""
+    edged = b"<" + word + b">"
+    return [edged[i : i + 3] for i in range(min(len(edged) - 2, 40))]
 
 
 def word_features(word: bytes) -> list[bytes]:
     """The word, its affixes and letter triples, each with a mark of its kind."""
-    edged = b"<" + word + b">"
-    return [b"=" + word, b"^" + word[:2], b"$" + word[-2:], b"^" + word[:4], b"$" + word[-4:],
-            *[edged[i : i + 3] for i in range(min(len(edged) - 2, 40))]]
+    return [b"=" + word, b"^" + word[:2], b"$" + word[-2:], b"^" + word[:4], b"$" + word[-4:], *letter_triples(word)]
+
+
+def _triple_shares(words: Iterable[bytes]) -> dict[bytes, float]:
+    """Logarithm, above RARE, of each triple's share of all triples in the words."""
+    counts = Counter(t for w in words for t in letter_triples(w))
+    total = counts.total()
+    return {t: max(0.0, math.log(n / total) - RARE) for t, n in counts.items() if n >= LEAST_SEEN}
+
+
+def _without_digits(words: list[bytes]) -> list[bytes]:
+    return [w for w in words if not DIGIT.search(w)]
 
 
 class LanguageTagger:
@@ -50,6 +77,8 @@ class LanguageTagger:
         self.numbers = {f: i for i, f in enumerate(features)}
         self.weights = np.zeros((len(features) + 1, len(languages)))
         self.steps = np.zeros((len(languages), len(languages)))
+        self.shares = np.zeros_like(self.weights)
+        self.least_share = np.zeros(len(languages))
 
     def _rows(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words' features in one array, and where each word's begin.
@@ -117,14 +146,35 @@ class LanguageTagger:
                 second += 0.01 * (g * g - second)
                 values -= RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
 
+    def learn_shares(self, language: int, labelled: list[list[bytes]]) -> None:
+        """Learn a language's triples, and the least mean share that a text in it has.
+
+        Either half of the labelled texts is measured by the triples of the other, as new texts are.
+        """
+        labelled = [words for words in map(_without_digits, labelled) if words]
+        found = []
+        for k in range(2):
+            shares = _triple_shares(w for words in labelled[1 - k :: 2] for w in words)
+            for words in labelled[k::2]:
+                each = [sum(shares.get(t, 0.0) for t in ts) / len(ts) for ts in map(letter_triples, words)]
+                found.append(sum(each) / len(each))
+        if found:
+            self.least_share[language] = np.quantile(found, 0.05) - MARGIN
+        for triple, share in _triple_shares(w for words in labelled for w in words).items():
+            if triple in self.numbers:
+                self.shares[self.numbers[triple], language] = share
+
     def labels(self, docs: list[list[bytes]]) -> list[dict]:
         """What LANGUAGE says of each list of words."""
         numbers: dict[bytes, int] = {}
         flat = np.array([numbers.setdefault(w, len(numbers)) for words in docs for w in words], dtype=np.int64)
         if not len(flat):
-            return [{"lang": UNDETERMINED, "score": 0.0, "runs": []} for _ in docs]
+            return [{"lang": UNDETERMINED, "score": 0.0, "fits": False, "runs": []} for _ in docs]
         rows, starts = self._rows(list(numbers))
         scores = np.add.reduceat(self.weights[rows], starts)
+        triples = np.array([len(letter_triples(w)) for w in numbers])
+        spare = np.add.reduceat(self.shares[rows], starts) / triples[:, None] - self.least_share
+        spare[[DIGIT.search(w) is not None for w in numbers]] = 0
         sizes = np.array([len(words) for words in docs])
         ends = np.cumsum(sizes)
         at = np.arange(len(flat)) - np.repeat(ends - sizes, sizes)
@@ -134,17 +184,20 @@ class LanguageTagger:
         emissions[at % STRETCH, stretch] = scores[flat]
         found = self.marginals(emissions, lengths)[0][at % STRETCH, stretch]
         best = found.argmax(axis=1)
+        owner = np.repeat(np.arange(len(docs)), sizes)
+        fits = np.bincount(owner, spare[flat, best], len(docs)) >= -SHORT
         turns = np.flatnonzero((np.diff(best, prepend=-1) != 0) | (at == 0))
         run_sizes = np.diff(np.r_[turns, len(flat)])
         result, run = [], 0
-        for end, size in zip(ends.tolist(), sizes.tolist(), strict=True):
+        for end, size, fit in zip(ends.tolist(), sizes.tolist(), fits.tolist(), strict=True):
             runs = []
             while run < len(turns) and turns[run] < end:
                 runs.append({"lang": self.languages[best[turns[run]]], "start": int(turns[run]) - end + size, "length": int(run_sizes[run])})
                 run += 1
             mean = found[end - size : end].mean(axis=0) if size else np.zeros(len(self.languages))
             top = int(mean.argmax())
-            result.append({"lang": self.languages[top] if size else UNDETERMINED, "score": min(1.0, float(mean[top])), "runs": runs})
+            result.append({"lang": self.languages[top] if size else UNDETERMINED, "score": min(1.0, float(mean[top])),
+                           "fits": fit and size > 0, "runs": runs})
         return result
 
 
@@ -195,18 +248,21 @@ def trained_tagger(known: DataFrame, texts_each: int = TEXTS_EACH) -> LanguageTa
     counts = Counter(f for w, _ in strung for f in word_features(w))
     tagger = LanguageTagger(languages, [f for f, n in counts.items() if n >= LEAST_SEEN])
     tagger.fit([strung[i : i + STRETCH] for i in range(0, len(strung), STRETCH)])
+    for k, lang in enumerate(languages):
+        tagger.learn_shares(k, [b" ".join(r.parts).split() for r in rows if r.lang == lang])
     return tagger
 
 
 def language(text: Column, tagger: LanguageTagger | None) -> Column:
     """The language of each text and of its words: a column of type LANGUAGE.
 
-    ``score`` is the mean probability of the text's language over its words, and ``runs`` are the
-    stretches of words with one likeliest language. Null texts and texts without a letter are
-    ``und`` with score 0 and no runs, as is everything if there is no tagger.
+    ``score`` is the mean probability of the text's language over its words, ``fits`` says whether
+    its words look like those of labelled texts, and ``runs`` are the stretches of words with one
+    likeliest language. Null texts and texts without a letter are ``und`` with score 0 and no runs
+    and do not fit, as is everything if there is no tagger.
     """
     run = pa.struct([("lang", pa.string()), ("start", pa.int64()), ("length", pa.int64())])
-    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("runs", pa.list_(run))])
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("fits", pa.bool_()), ("runs", pa.list_(run))])
 
     @F.arrow_udf(LANGUAGE)
     def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -225,9 +281,9 @@ def language(text: Column, tagger: LanguageTagger | None) -> Column:
 
 
 def in_known_language(docs: DataFrame, tagger: LanguageTagger | None, least: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` of which one language has at least ``least``; columns stay as they are."""
+    """The rows of ``docs`` in learned languages, of which one has at least ``least``; columns stay as they are."""
     found = language(docs["text"], tagger)
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= least))
+    return docs.where((found["lang"] != UNDETERMINED) & found["fits"] & (found["score"] >= least))
 
 
 def _held_out(doc_id: Column) -> Column:

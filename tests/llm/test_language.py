@@ -34,6 +34,14 @@ def test_languages_of_texts_and_words(spark):
     assert kept.columns == odd.columns and [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_texts_in_a_language_left_out_of_training_go(spark):
+    draw = random.Random(5)
+    rows = [(i, say(draw, "abc"[i % 3] * 2, draw.randrange(5, 80)), "abc"[i % 3] * 2) for i in range(600)]
+    tagger = trained_tagger(spark.createDataFrame(rows[:300], DOCS).where("lang <> 'cc'"))
+    kept = in_known_language(spark.createDataFrame(rows[300:], DOCS), tagger).collect()
+    assert [r.doc_id for r in kept] == [i for i, _, lang in rows[300:] if lang != "cc"]
+
+
 def test_copies_and_rare_languages_in_the_training_sample(spark):
     draw = random.Random(4)
     rows = [(i, say(draw, lang, 60), lang) for i, lang in enumerate(["aa"] * 150 + ["bb"] * 150 + ["cc"] * 6)]
