@@ -36,6 +36,10 @@ WORDS_AT_ONCE = 100_000
 TEXTS_EACH = 1_000
 EXCERPTS, EXCERPT_WORDS = 3, 30
 LEAST_SEEN = 3
+#: Scripts without spaces give runs as long as a text. They are cut between characters, so that every
+#: part counts, into words of so many bytes at most.
+WORD_BYTES = 40
+WORD_PART = re.compile(rb"(?s).{1,%d}(?![\x80-\xbf])" % WORD_BYTES)
 DIGIT = re.compile(rb"[0-9]")
 STEPS, RATE, DECAY = 60, 0.2, 1e-4
 #: Logarithm of the share of a language's triples that a triple seen less than LEAST_SEEN times has.
@@ -47,10 +51,18 @@ UNDETERMINED = "und"
 LANGUAGE = "struct<lang:string,score:double,fits:boolean,runs:array<struct<lang:string,start:bigint,length:bigint>>>"
 
 
+def bounded_words(text: bytes) -> list[bytes]:
+    """The text's words, long ones as consecutive parts."""
+    words = plain_words(text)
+    if max(map(len, words), default=0) <= WORD_BYTES:
+        return words
+    return [part for word in words for part in WORD_PART.findall(word)]
+
+
 def letter_triples(word: bytes) -> list[bytes]:
     """The word's runs of three bytes, its edges marked."""
     edged = b"<" + word + b">"
-    return [edged[i : i + 3] for i in range(min(len(edged) - 2, 40))]
+    return [edged[i : i + 3] for i in range(len(word))]
 
 
 def word_features(word: bytes) -> list[bytes]:
@@ -207,7 +219,7 @@ def _excerpts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         found = []
         for text in texts(batch):
-            words = plain_words(text)
+            words = bounded_words(text)
             starts = {len(words) * k // EXCERPTS for k in range(EXCERPTS)} if len(words) > EXCERPTS * EXCERPT_WORDS else {0}
             found.append([b" ".join(words[s : s + EXCERPT_WORDS]) for s in sorted(starts)])
         yield pa.array(found, pa.list_(pa.binary()))
@@ -269,7 +281,7 @@ def language(text: Column, tagger: LanguageTagger | None) -> Column:
         for batch in batches:
             found, docs, size = [], [], 0
             for text in texts(batch):
-                docs.append(plain_words(text) if tagger else [])
+                docs.append(bounded_words(text) if tagger else [])
                 size += len(docs[-1])
                 if size >= WORDS_AT_ONCE:
                     found.append(pa.array(tagger.labels(docs), kind))

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from parcelcast.llm.language import in_known_language, language, trained_tagger
+from parcelcast.llm.language import bounded_words, in_known_language, language, trained_tagger
 
 DOCS = "doc_id bigint, text string, lang string"
 #: Made-up languages with syllables of their own.
@@ -54,6 +54,19 @@ def test_copies_and_rare_languages_in_the_training_sample(spark):
     assert tested.where(language(tested["text"], tagger)["lang"] != tested["lang"]).count() == 0
 
 
+def test_every_part_of_text_without_spaces_counts(spark):
+    draw = random.Random(6)
+    letters = {"xx": "山川水火木金土日月人", "yy": "あいうえおかきくけこ"}
+    rows = [(i, "本" * 15 + "".join(draw.choices(letters[lang], k=200)) + "本本", lang) for i, lang in enumerate(["xx", "yy"] * 60)]
+    tagger = trained_tagger(spark.createDataFrame(rows[:80], DOCS))
+    tested = spark.createDataFrame(rows[80:], DOCS)
+    assert tested.where(language(tested["text"], tagger)["lang"] != tested["lang"]).count() == 0
+    for text in ("é" * 50 + " a " + "b" * 90, rows[0][1], "", "a b"):
+        words = bounded_words(text.encode())
+        assert b"".join(words).decode() == text.replace(" ", "")
+        assert all(0 < len(w.decode().encode()) <= 40 for w in words)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a", None)], DOCS)
     assert trained_tagger(docs) is None
