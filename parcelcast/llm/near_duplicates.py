@@ -7,8 +7,8 @@ connect. The steps, each reading what the one before stored:
 1. Every text becomes a digest of its set and the band hashes of a fast similarity sketch.
 2. Equal sets form a class. Only its smallest document goes on, so thousands of copies cost
    one row from here on.
-3. Documents that share a band hash fall into one family. A pair at the threshold shares none
-   of the 32 bands of 8 coordinates with a probability of 4 in 100,000.
+3. Documents that share a band hash fall into one family. Bands are cut to the threshold, so that
+   a pair at it shares none with a probability of 4 in 100,000 at most.
 4. Families are the places to look, not groups yet. Inside a family, full sets are compared.
    Large families are cut into blocks by volume, and each pair of blocks is one bounded task.
 5. Confirmed links are connected into groups.
@@ -17,6 +17,7 @@ connect. The steps, each reading what the one before stored:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from parcelcast.llm.text import texts
 from parcelcast.sources.tables import read_table
 
 COORDINATES = 256
-BANDS = 32
+MISSED = 4e-5
 SETS_AT_ONCE = 500
 BLOCK_SHINGLES = 4_000_000
 #: Pairs whose sketches agree in a smaller share than the threshold less this are not compared in
@@ -38,7 +39,21 @@ BLOCK_SHINGLES = 4_000_000
 SKETCH_MARGIN = 0.16
 
 
-def _signatures(words_each: int):
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands of how many coordinates miss a pair at the threshold with MISSED at most.
+
+    Bands are as long as COORDINATES allow, since longer ones bring fewer unlike pairs together.
+    """
+    alike = min(percent, 99) / 100
+    for each in range(COORDINATES, 0, -1):
+        # log1p keeps the tiny chance that a long band is equal.
+        bands = math.ceil(math.log(MISSED) / math.log1p(-(alike**each))) if alike**each > 1e-9 else COORDINATES + 1
+        if bands * each <= COORDINATES or each == 1:
+            return bands, each
+
+
+def _signatures(words_each: int, percent: int):
+    bands, each = banding(percent)
     kind = "struct<n_shingles:bigint,digest:binary,bands:array<bigint>>"
 
     @F.arrow_udf(kind)
@@ -47,12 +62,12 @@ def _signatures(words_each: int):
             parts = []
             for start in range(0, len(batch), SETS_AT_ONCE):
                 sets = [shingle_set(t, words_each) for t in texts(batch.slice(start, SETS_AT_ONCE))]
-                keys = band_keys(sketches(sets, COORDINATES), BANDS).view(np.int64)
+                keys = band_keys(sketches(sets, bands * each), bands).view(np.int64)
                 parts.append(pa.StructArray.from_arrays([
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                              pa.binary()),
-                    pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32),
+                    pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32),
                                              pa.array(keys.ravel())),
                 ], ["n_shingles", "digest", "bands"]))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([
@@ -108,7 +123,7 @@ def near_duplicate_groups(
     same document. A row without an id has no group and stays. Other columns are not read.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = docs.select("id", _signatures(words_each)("text").alias("s")).select("id", "s.*")
+    marked = docs.select("id", _signatures(words_each, percent)("text").alias("s")).select("id", "s.*")
     marked = stored(marked, "signatures")
     linked = marked.where("n_shingles > 0 and id is not null")
     classes = linked.groupBy("digest").agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"))
