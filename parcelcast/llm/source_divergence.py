@@ -31,22 +31,23 @@ from parcelcast.sources.tables import read_table
 
 LEAST_DOCUMENTS = 3
 #: Bytes of the prefixes that are counted before whole terms are.
-PREFIXES = (4, 8, 12)
+PREFIXES = (4, 12)
 TERM_RANKS = 200
 UNIT = 1_000_000_000
 #: Bits of the bitmap that tells which prefixes are left. Spark fills it in rows of ROW_BITS.
 BITMAP_BITS = 2**26
 ROW_BITS = 2**15
 #: A task passes its counts on when it holds so many keys or has read so many bytes since.
-KEYS_COUNTED = 400_000
+KEYS_COUNTED = 800_000
 BYTES_READ = 100_000_000
+KEYS_REMEMBERED = 800_000
 CELL_ROWS = 500_000
 ENTRIES_AT_ONCE = 1_000_000
-#: Ends a whole term, so that it differs from an equal prefix of longer ones.
-END = b"\0"
+#: Stands between a language and a prefix.
+GAP = b"\0"
 
 _TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
-_COUNTS = "lang string, source string, term binary, documents bigint, n bigint"
+_COUNTS = "lang string, source string, term binary, n bigint"
 
 
 def terms(text: bytes) -> list[bytes]:
@@ -54,63 +55,68 @@ def terms(text: bytes) -> list[bytes]:
     return text.translate(_TERM_BYTES).split()
 
 
-class Left(dict):
-    """Key -> whether its first ``size`` bytes are left in ``bitmap``, for the keys of one language."""
+class Left:
+    """The terms or prefixes of one language whose first ``size`` bytes are left in ``bitmap``."""
 
     def __init__(self, language: str, bitmap: np.ndarray, size: int) -> None:
-        super().__init__()
-        self.start = zlib.crc32(language.encode() + END)
+        self.start = zlib.crc32(language.encode() + GAP)
         self.bitmap, self.size = bitmap, size
+        self.good: set[bytes] = set()
+        self.bad: set[bytes] = set()
 
-    def __missing__(self, key: bytes) -> bool:
-        bit = zlib.crc32((key.rstrip(END) + END)[: self.size], self.start) % BITMAP_BITS
-        found = bool(self.bitmap[bit >> 3] >> (bit & 7) & 1)
-        if len(self) >= KEYS_COUNTED:
-            self.clear()
-        self[key] = found
-        return found
+    def learn(self, keys: set[bytes]) -> None:
+        """Sort new keys into good and bad ones, forgetting old ones if there are too many."""
+        new = keys.difference(self.good, self.bad)
+        if len(self.good) + len(self.bad) + len(new) > KEYS_REMEMBERED:
+            self.good, self.bad, new = set(), set(), keys
+        for key in new:
+            bit = zlib.crc32(key[: self.size], self.start) % BITMAP_BITS
+            (self.good if self.bitmap[bit >> 3] >> (bit & 7) & 1 else self.bad).add(key)
 
 
 def _counted(bitmap: Broadcast | None, before: int, size: int | None):
-    """Counts of prefixes of ``size`` bytes (None: whole terms by source) whose first ``before`` bytes are left."""
+    """In how many documents of a language each prefix of ``size`` bytes begins a term.
+
+    Only terms whose first ``before`` bytes are left count; a shorter term is its own prefix. With
+    None for ``size`` whole terms are counted, and their places in each source as well. Rows without a
+    source hold numbers of documents.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = bitmap.value.tobytes() if bitmap else b"\xff" * (BITMAP_BITS // 8)
         left: dict[str, Left] = {}
-        documents: defaultdict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
-        places: defaultdict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
+        counters: defaultdict[tuple[str, str | None], Counter[bytes]] = defaultdict(Counter)
         keys = read = 0
 
         def counts() -> Iterator[pa.RecordBatch]:
-            for (language, source), found in documents.items():
-                n = places[language, source]
+            for (language, source), n in counters.items():
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(found), pa.string()), pa.array([source] * len(found), pa.string()),
-                     pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64()),
-                     pa.array([n[key] for key in found], pa.int64())], ["lang", "source", "term", "documents", "n"])
+                    [pa.repeat(pa.scalar(language, pa.string()), len(n)), pa.repeat(pa.scalar(source, pa.string()), len(n)),
+                     pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64())], ["lang", "source", "term", "n"])
 
         for batch in batches:
             names = zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)
             for (language, source), text in zip(names, texts(batch["text"]), strict=True):
-                own = terms(text)
+                places = terms(text)
+                own = set(places)
                 if size:
-                    own = {(term + END)[:size] for term in own}
-                if bitmap:
-                    if language not in left:
-                        left[language] = Left(language, bitmap.value, before)
-                    passes = left[language]
-                    own = [key for key in own if passes[key]]
-                group = (language, "" if size else source)
-                found = documents[group]
-                keys -= len(found)
-                found.update(own if size else set(own))
-                keys += len(found)
+                    own = {term[:size] for term in own}
+                if language not in left:
+                    left[language] = Left(language, bits, before)
+                passing = left[language]
+                passing.learn(own)
+                counted = [(None, own & passing.good)]
                 if not size:
-                    places[group].update(own)
+                    counted.append((source, filter(passing.good.__contains__, places)))
+                for name, found in counted:
+                    counter = counters[language, name]
+                    keys -= len(counter)
+                    counter.update(found)
+                    keys += len(counter)
                 read += len(text)
                 if keys >= KEYS_COUNTED or read >= BYTES_READ:
                     yield from counts()
-                    documents.clear()
-                    places.clear()
+                    counters.clear()
                     keys = read = 0
         yield from counts()
 
@@ -120,7 +126,7 @@ def _counted(bitmap: Broadcast | None, before: int, size: int | None):
 def _bitmap(prefixes: DataFrame) -> np.ndarray:
     """The bits of (lang, term); a bounded number of bytes, whatever the number of rows."""
     # Spark numbers the bits of its bitmaps from 1.
-    bit = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(END), "term")) % BITMAP_BITS + 1
+    bit = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(GAP), "term")) % BITMAP_BITS + 1
     rows = prefixes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("row")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     bitmap = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
@@ -140,15 +146,16 @@ def kept_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS, prefixes: tuple[in
     docs = docs.select("lang", "source", "text")
     bitmap, before = None, 0
     for size in prefixes:
-        counts = docs.mapInArrow(_counted(bitmap, before, size), _COUNTS).groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
+        counts = docs.mapInArrow(_counted(bitmap, before, size), _COUNTS).groupBy("lang", "term").agg(F.sum("n").alias("documents"))
         found = _bitmap(counts.where(F.col("documents") >= least))
         if bitmap:
             bitmap.destroy()
         bitmap, before = context.broadcast(found), size
-    counts = docs.mapInArrow(_counted(bitmap, before, None), _COUNTS).groupBy("lang", "source", "term").agg(
-        F.sum("documents").alias("documents"), F.sum("n").alias("n"))
+    counts = docs.mapInArrow(_counted(bitmap, before, None), _COUNTS).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    in_source = F.col("source").isNotNull()
     found = counts.groupBy("lang", "term").agg(
-        F.sum("documents").alias("documents"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources"))
+        F.sum(F.when(~in_source, F.col("n"))).alias("documents"), F.sum(F.when(in_source, F.col("n"))).alias("n"),
+        F.collect_list(F.when(in_source, F.struct("source", "n"))).alias("sources"))
     return found.where(F.col("documents") >= least).select("lang", F.col("term").cast("string").alias("term"), "n", "sources")
 
 
