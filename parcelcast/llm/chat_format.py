@@ -4,7 +4,7 @@ A conversation is cut where turns end. Prefix sums of the turns' tokens decide w
 one stretch of ``room`` tokens stay together, and a turn that crosses into the next stretch stands
 alone. So every window fits, unless one turn is longer than that by itself; turns are never cut.
 Each window begins with the conversation's system turn and with as many whole earlier turns as
-fit into ``history`` tokens. Only turns in their own window are learned from, repeated ones never.
+fit into ``history`` tokens and into what the budget leaves. Only turns in their own window are learned from, repeated ones never.
 
 In the text a turn reads ``<|im_start|>role``, line break, content, ``<|im_end|>``, line break. Where
 a content or role has ``<|`` itself, a backslash is put between, one more if there are some already;
@@ -87,8 +87,9 @@ def training_windows(turns: DataFrame, budget: int = BUDGET, history: int = HIST
         F.flatten(F.collect_list("earlier")).alias("earlier"), F.max("own").alias("own"),
         F.max("system").alias("system"), F.max("keep").alias("keep")).where("own is not null")
 
-    start = F.col("own")[0]["before"]
-    earlier = F.array_sort(F.filter("earlier", lambda t: (t["before"] >= start - F.col("keep"))
+    start, last = F.col("own")[0]["before"], F.element_at("own", -1)
+    left = F.greatest(budget - F.coalesce("system.tokens", F.lit(0)) - (last["before"] + last["tokens"] - start), F.lit(0))
+    earlier = F.array_sort(F.filter("earlier", lambda t: (t["before"] >= start - F.least("keep", left))
                                     & (F.col("system").isNull() | (t["before"] > 0))))
     opening = F.when(F.col("system").isNotNull() & (start > 0), F.array(F.struct(
         F.lit(0).cast("bigint").alias("before"), "system.role", "system.text", "system.tokens"))).otherwise(F.array())

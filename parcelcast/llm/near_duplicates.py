@@ -171,8 +171,8 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     id_col = options.get("id_col", "doc_id")
     groups = near_duplicate_groups(docs, **options)
-    gone = stored(groups.where("not kept").select(F.col(id_col).alias("_gone")).distinct(), "gone")
-    return docs.join(small_side(gone), docs[id_col] == F.col("_gone"), "left_anti")
+    gone = stored(groups.where("not kept").select(id_col).distinct(), "gone")
+    return docs.join(small_side(gone), docs[id_col] == gone[id_col], "left_anti")
 
 
 def run_near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,14 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
+from parcelcast.llm.storage import stored
 from parcelcast.sources.tables import read_table
 
+#: About so many words at most are encoded through the lattice.
 DICTIONARY_WORDS = 2**16
 #: Tasks that the lattices of these words are spread over.
 DICTIONARY_PARTS = 48
 LONGEST_WORD = 32
-WORDS_KEPT = 100_000
-WORDS_COUNTED = 200_000
+WORDS_KEPT = 50_000
+WORDS_COUNTED = 50_000
 TEXTS_AT_ONCE = 100
 MODEL_FILE = "piece_bpe_32k.model"
 WORD = re.compile(" +[^ ]*")
@@ -98,6 +100,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         for text in batch.column(0):
             words = words_of(text.as_py())
             if max(map(len, words), default=0) > LONGEST_WORD:
@@ -109,6 +112,23 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The rows of ``counts`` (word, n) with the largest ``n``, about ``size`` at most, without sorting them.
+
+    Frequencies are counted in steps of a sixteenth of a power of two. From the step at the edge a share
+    of the words is taken, by their hashes.
+    """
+    step = F.floor(16 * F.log2("n")).cast("int")
+    room, least, share = size, 0, 1.0
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        least, share = row["step"], min(1.0, room / row["count"])
+        room -= row["count"]
+        if room <= 0:
+            break
+    at_edge = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < int(share * 1_000_000)
+    return counts.where((step > least) | ((step == least) & at_edge))
+
+
 class WordIds(dict):
     """Word -> ids: frequent words from the dictionary, others by the model's own processor.
 
@@ -167,7 +187,7 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text") -> Column:
     processor = SentencePieceProcessor(model_proto=model)
     first_byte = processor.piece_to_id("<0x00>")
     counts = docs.select(text_col).mapInArrow(_word_counts, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).select(F.concat(F.lit(" "), "word").alias("word"))
+    frequent = most_frequent(stored(counts, "words"), DICTIONARY_WORDS).select(F.concat(F.lit(" "), "word").alias("word"))
     table = encoded_words(frequent.repartition(DICTIONARY_PARTS, "word"), piece_table(docs.sparkSession, model), first_byte)
     rows = table.select(F.expr("substr(word, 2)").alias("word"), "ids").toArrow()
     dictionary = dict(zip(rows["word"].to_pylist(), rows["ids"].to_pylist(), strict=True))
@@ -178,6 +198,7 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text") -> Column:
         own = SentencePieceProcessor(model_proto=model)
         ids_of, pieces = WordIds(own, known.value), piece_bytes(own)
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             found, exact = [], []
             for block in batched(batch, TEXTS_AT_ONCE):
                 texts = [text.as_py() or "" for text in block]

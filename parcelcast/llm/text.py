@@ -19,7 +19,11 @@ _FOLDED = bytes(_LETTERS_AND_DIGITS).lower()
 
 
 def texts(column: pa.Array) -> Iterator[bytes]:
-    """Each value of a string column as UTF-8 bytes, null as empty, one at a time."""
+    """Each value of a string column as UTF-8 bytes, null as empty, one at a time.
+
+    What earlier batches used goes back to the system first: workers are used again and would keep it.
+    """
+    pa.default_memory_pool().release_unused()
     column = column.cast(pa.binary() if pa.types.is_string(column.type) else pa.large_binary())
     for value in column:
         yield value.as_py() or b""

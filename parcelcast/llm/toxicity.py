@@ -103,13 +103,15 @@ def trained_chain(
     """A chain learned from up to ``training_rows`` labelled rows; None if there are none.
 
     ``labelled`` has (doc_id, text), ``labels`` doc_id and a 0/1 column per category. Null labels
-    leave a row out of that category only; of rows that repeat an id in ``labels`` one counts.
+    leave a row out of that category only; of rows that repeat an id in ``labels`` the largest labels count,
+    and repeated documents count once. The chain is the same however the tables are partitioned.
     """
-    labels = labels.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", *categories)
+    labels = labels.where("doc_id is not null").groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     rows = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), distinct_words("text").alias("words"),
-                              *categories), "labelled")
+    # Rows are known and ordered by their content, so the folds don't depend on how the tables are laid out.
+    rows = rows.select(F.xxhash64("doc_id", "text").alias("row"), "text", *categories).dropDuplicates(["row"])
+    rows = stored(rows.select("row", distinct_words("text").alias("words"), *categories), "labelled")
     total = rows.agg(F.count("*"), *[F.sum(F.col(c).cast("double")) for c in categories]).first()
     if not total[0]:
         return None

@@ -16,8 +16,11 @@ LONGEST_HOST = 253
 
 
 def host_of(url: Column) -> Column:
-    """The lower-cased host of an absolute URL; null if there is none or it is too long for one."""
-    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
+    """The lower-cased host of an absolute URL; null if there is none or it is too long for one.
+
+    What stands before the last @ is user data. A numeric address in brackets keeps them.
+    """
+    host = F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?(\[[0-9A-Fa-f:.]+\]|[^/?#:@\[\]\s]+)", 1)
     host = F.rtrim(F.lower(host), F.lit("."))
     return F.when((host != "") & (F.length(host) <= LONGEST_HOST), host)
 
@@ -43,14 +46,16 @@ def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     ``lists`` is sorted, and empty if no entry was in force, if the URL has no host or if the day is
     unknown. The other columns stay, but columns of these two names are replaced.
     """
-    captures = captures.withColumn("host", host_of(F.col("url")))
+    captures = captures.withColumn("host", host_of(F.col("url"))).drop("lists")
     asked = captures.select("host", "fetched_on").dropna().distinct()
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    asked = asked.select(F.col("host").alias("_host"), F.col("fetched_on").alias("_day"), F.explode(above).alias("host"))
+    asked = asked.select(F.col("host").alias("asked"), F.col("fetched_on").alias("day"), F.explode(above).alias("host"))
     entries = validity_intervals(changes)
-    in_force = (F.col("valid_from") <= F.col("_day")) & (F.col("valid_until").isNull() | (F.col("_day") < F.col("valid_until")))
-    found = asked.join(entries, "host").where(in_force).groupBy("_host", "_day").agg(
-        F.sort_array(F.collect_set("list")).alias("_lists"))
-    joined = captures.join(found, (captures["host"] == found["_host"]) & (captures["fetched_on"] == found["_day"]), "left")
-    return joined.withColumn("lists", F.coalesce("_lists", F.array().cast("array<string>"))).drop("_host", "_day", "_lists")
+    in_force = (F.col("valid_from") <= F.col("day")) & (F.col("valid_until").isNull() | (F.col("day") < F.col("valid_until")))
+    found = asked.join(entries, "host").where(in_force).groupBy("asked", "day").agg(
+        F.sort_array(F.collect_set("list")).alias("lists"))
+    # Columns are told apart by their table, so captures may have columns of any name.
+    same = (F.col("capture.host") == F.col("found.asked")) & (F.col("capture.fetched_on") == F.col("found.day"))
+    joined = captures.alias("capture").join(found.alias("found"), same, "left")
+    return joined.select("capture.*", F.coalesce("found.lists", F.array().cast("array<string>")).alias("lists"))

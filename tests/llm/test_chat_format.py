@@ -61,5 +61,11 @@ def test_windows_fit_and_repeat_system_turn_and_history(spark):
     assert place == 40
 
 
+def test_long_turn_leaves_no_room_for_history(spark):
+    rows = [(1, k, "user", "a " * size, "x") for k, size in enumerate([10, 10, 40, 10, 200, 10])]
+    windows = training_windows(spark.createDataFrame(rows, SCHEMA), budget=50, history=20).collect()
+    assert sum(w.tokens > 50 for w in windows) == 1 and max(w.tokens for w in windows) == 204
+
+
 def test_no_conversations(spark):
     assert conversation_digests(training_windows(spark.createDataFrame([], SCHEMA))).count() == 0

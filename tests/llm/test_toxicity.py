@@ -38,3 +38,13 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a", "x")], DOCS)
     chain = trained_chain(docs, spark.createDataFrame([], LABELS))
     assert chain is None and without_toxic(docs, chain).count() == 1
+
+
+def test_scores_do_not_depend_on_the_layout(spark):
+    docs, labels = made_up_rows(300)
+    labels += [(5, 1, 1), (6, None, 0)]
+    table, known = spark.createDataFrame(docs + docs[:3], DOCS), spark.createDataFrame(labels, LABELS)
+    found = [trained_chain(table.repartition(n), known.repartition(n)) for n in (1, 3, 17)]
+    for chain in found[1:]:
+        assert chain.words == found[0].words
+        assert all((a == b).all() for a, b in zip(chain.weights, found[0].weights, strict=True))

@@ -3,7 +3,7 @@ from datetime import date, timedelta
 
 from parcelcast.llm.url_lists import host_of, listed_captures
 
-CAPTURES = "url string, fetched_on date, host string, day string"
+CAPTURES = "url string, fetched_on date, host string, _day string"
 CHANGES = "list string, host string, listed boolean, day date"
 #: Made-up hosts.
 HOSTS = ["a.example.com", "b.a.example.com", "example.com", "other.example", "com"]
@@ -29,7 +29,7 @@ def test_equals_replaying_the_log(spark):
     rows += [rows[0], ("https://example.com./", day(), None, None), ("no url", day(), "x", "x"), (None, None, None, None),
              ("http://example.com", None, "x", "x"), ("http://" + "a." * 300 + "com/", day(), "x", "x")]
     found = listed_captures(spark.createDataFrame(rows, CAPTURES), spark.createDataFrame(changes, CHANGES))
-    assert found.columns == ["url", "fetched_on", "host", "day", "lists"]
+    assert found.columns == ["url", "fetched_on", "host", "_day", "lists"]
     found = found.collect()
     assert len(found) == len(rows)
     for row in found:
@@ -42,3 +42,11 @@ def test_empty_tables(spark):
     assert [r.lists for r in listed_captures(captures, none).collect()] == [[]]
     assert listed_captures(captures.limit(0), none).count() == 0
     assert captures.select(host_of(captures["url"])).first()[0] == "a.example"
+
+
+def test_hosts(spark):
+    # Made-up addresses.
+    hosts = {"http://[2001:db8::1]:80/x": "[2001:db8::1]", "http://a@b@evil.example/x": "evil.example", "http://x.example?@y.example": "x.example",
+             "HTTPS://A.Example.:443": "a.example", "http:///x": None, "mailto:a@b.example": None}
+    urls = spark.createDataFrame([(url,) for url in hosts], "url string")
+    assert {r.url: r.host for r in urls.select("url", host_of(urls["url"]).alias("host")).collect()} == hosts
