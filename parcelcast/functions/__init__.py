@@ -7,11 +7,14 @@ from parcelcast.functions.text import (
     first_field,
     is_decimal,
     is_digits,
+    is_finite,
     month_of_year,
     nan_to_null,
     strip_bom,
     strip_white,
     to_decimal,
+    to_real_date,
+    utc_date,
     year_month,
 )
 
@@ -22,10 +25,13 @@ __all__ = [
     "first_field",
     "is_decimal",
     "is_digits",
+    "is_finite",
     "month_of_year",
     "nan_to_null",
     "strip_bom",
     "strip_white",
     "to_decimal",
+    "to_real_date",
+    "utc_date",
     "year_month",
 ]

@@ -65,6 +65,23 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def to_real_date(c: Column | str) -> Column:
+    """The date written as exactly YYYY-MM-DD; null for any other text and for days no calendar has."""
+    c = _col(c)
+    date = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(F.date_format(date, "yyyy-MM-dd") == c, date)
+
+
+def utc_date(c: Column | str) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))
+
+
+def is_finite(c: Column | str) -> Column:
+    """True for a number that is neither null, NaN nor infinite."""
+    return F.coalesce(F.abs(_col(c)) < float("inf"), F.lit(False))
+
+
 def year_month(c: Column | str) -> Column:
     """First seven characters of a date written as text ('2016-03'), unvalidated."""
     return F.substring(_col(c), 1, 7)

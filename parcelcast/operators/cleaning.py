@@ -45,6 +45,17 @@ def fit_means(df: DataFrame, cols: Sequence[str]) -> ImputerModel:
     return mean_imputer(cols).fit(as_double(df, cols))
 
 
+def with_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The rows, and one more with 0 in the columns that have no value at all, so that all means exist."""
+    counts = df.agg(*[F.count(F.when(F.col(c).isNotNull() & ~F.isnan(c), 1)).alias(c) for c in cols]).first()
+    empty = [c for c in cols if not counts[c]]
+    if not empty:
+        return df
+    row = df.sparkSession.range(1).select(*[
+        F.lit(0.0 if f.name in empty else None).cast(f.dataType).alias(f.name) for f in df.schema])
+    return df.unionByName(row)
+
+
 def fill_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace null and NaN by the column mean over the same rows."""
     df = as_double(df, cols)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.functions import month_of_year
-from parcelcast.operators.cleaning import mean_imputer
+from parcelcast.operators.cleaning import mean_imputer, with_means
 from parcelcast.operators.dedup import distinct_rows
 from parcelcast.operators.encoding import SharedVocabulary
 from parcelcast.operators.evaluation import error_metrics
@@ -142,15 +142,23 @@ def final_forest_pipeline(num_trees: int = 7, max_depth: int = 8,
 
 
 def train_final_forest(rows: DataFrame, model_path: str, num_trees: int = 7,
-                       max_depth: int = 8, seed: int = FOREST_SEED) -> dict:
-    """Fit the final forest on the 'train' rows, save it with its preparation, report error.
+                       max_depth: int = 8, seed: int = FOREST_SEED, replace: bool = False) -> dict:
+    """Fit the final forest on the 'train' rows, save it with its preparation, report error."""
+    report = fit_final_forest(rows, num_trees, max_depth, seed)
+    save_model(report["model"], model_path, replace)
+    return report | {"model_path": model_path}
+
+
+def fit_final_forest(rows: DataFrame, num_trees: int = 7, max_depth: int = 8, seed: int = FOREST_SEED) -> dict:
+    """The final forest with its preparation, fitted on the 'train' rows, and its error on the 'test' rows.
 
     ``rows`` are those of ``labelled_sales(..., split=True)``. The preparation is
     fitted first and the prepared vectors are kept for the forest, whose repeated
-    passes then read finished vectors instead of redoing the code lookups.
+    passes then read finished vectors instead of redoing the code lookups. A numeric
+    column without any value in training is filled with 0.
     """
     rows = spread_for_training(rows).persist()
-    prep = Pipeline(stages=preparation_stages()).fit(rows.where(F.col("side") == "train"))
+    prep = Pipeline(stages=preparation_stages()).fit(with_means(rows.where(F.col("side") == "train"), NUMERICS))
     prepared = prep.transform(rows).select("side", "label", "features").persist()
     counts = prepared.agg(
         F.count(F.lit(1)).alias("total"),
@@ -161,7 +169,6 @@ def train_final_forest(rows: DataFrame, model_path: str, num_trees: int = 7,
     forest = forest_regressor(num_trees, max_depth, seed).fit(
         prepared.where(F.col("side") == "train"))
     model = PipelineModel(stages=[*prep.stages, forest])
-    save_model(model, model_path)
     scored = forest.transform(prepared.where(F.col("side") == "test"))
     err = F.col("label") - F.col("prediction")
     base = F.col("label") - F.lit(counts["train_mean"])
@@ -170,7 +177,7 @@ def train_final_forest(rows: DataFrame, model_path: str, num_trees: int = 7,
     return {
         "num_trees": num_trees, "max_depth": max_depth, "total_rows": counts["total"],
         "train_rows": counts["train"], "test_rows": counts["total"] - counts["train"],
-        "test_mse": metrics["mse"], "baseline_mse": metrics["base"], "model_path": model_path,
+        "test_mse": metrics["mse"], "baseline_mse": metrics["base"],
         "model": model,
     }
 

@@ -19,6 +19,7 @@ from parcelcast.functions import (
     strip_bom,
     strip_white,
     to_decimal,
+    to_real_date,
 )
 from parcelcast.schema import PROPERTY_COLUMNS, PROPERTY_HEADER_FIRST_FIELD, PROPERTY_TYPES
 
@@ -117,9 +118,7 @@ def classify_sale_lines(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("_text"), ",", -1)
     parcel, label, day = [strip_white(F.get(parts, i)) for i in range(3)]
     value = to_decimal(label)
-    date = F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
-                  F.try_to_date(day, "yyyy-MM-dd"))
-    date = F.when(F.date_format(date, "yyyy-MM-dd") == day, date)
+    date = to_real_date(day)
     parcel_id = F.when(is_digits(parcel), parcel.try_cast("bigint"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     reason = (F.when(F.size(parts) != 3, F.format_string("%d fields, expected 3", F.size(parts)))

@@ -2,7 +2,7 @@
 
 import math
 
-from parcelcast.plans import final_model, inspection, model_selection, preparation, raw_files, sparse
+from parcelcast.plans import coverage, final_model, history, inspection, model_selection, preparation, raw_files, sparse
 
 # (query function, reference SQL, tables the SQL reads)
 REFERENCE_QUERIES = {
@@ -67,6 +67,8 @@ REFERENCE_QUERIES = {
                                    ["property_csv", "transaction_csv"]),
     "latest_sale_records": (preparation.run_latest_sale_records,
                             preparation.LATEST_SALE_RECORDS_SQL, ["transactions"]),
+    "sale_area_history": (history.run_sale_area_history, history.SALE_AREA_HISTORY_SQL, ["properties", "transactions"]),
+    "training_coverage": (coverage.run_training_coverage, coverage.TRAINING_COVERAGE_SQL, ["properties", "transactions"]),
     "build_sparse_scoring_file": (sparse.run_build_sparse_scoring_file,
                                   sparse.BUILD_SPARSE_SCORING_FILE_SQL, ["property_csv"]),
 }
@@ -83,6 +85,15 @@ def normalise(v, digits=9):
     return v
 
 
+def same(a, b):
+    """Whether two values are equal, numbers up to the order in which they were summed."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(same, a, b))
+    return a == b
+
+
 def spark_rows(df, digits=9):
     return sorted((tuple(normalise(v, digits) for v in r) for r in df.collect()), key=repr)
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.reference import REFERENCE_QUERIES, duckdb_rows, spark_rows
+from tests.reference import REFERENCE_QUERIES, duckdb_rows, same, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -12,7 +12,9 @@ from tests.reference import REFERENCE_QUERIES, duckdb_rows, spark_rows
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     query, sql, tables = REFERENCE_QUERIES[name]
-    assert spark_rows(query(spark, tables_dir)) == duckdb_rows(sql, tables_dir, tables)
+    found, expected = spark_rows(query(spark, tables_dir)), duckdb_rows(sql, tables_dir, tables)
+    assert len(found) == len(expected)
+    assert [pair for pair in zip(found, expected) if not same(*pair)] == []
 
 
 _DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
