@@ -33,7 +33,7 @@ from parcelcast.sources.tables import read_table
 COORDINATES = 256
 MISSED = 4e-5
 SETS_AT_ONCE = 500
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 #: Pairs whose sketches agree in a smaller share than the threshold less this are not compared in
 #: full; that is over six standard deviations.
 SKETCH_MARGIN = 0.16
