@@ -58,7 +58,7 @@ def terms(text: bytes) -> list[bytes]:
 class Left:
     """The terms or prefixes of one language whose first ``size`` bytes are left in ``bitmap``."""
 
-    def __init__(self, language: str, bitmap: np.ndarray, size: int) -> None:
+    def __init__(self, language: str, bitmap: bytes, size: int) -> None:
         self.start = zlib.crc32(language.encode() + GAP)
         self.bitmap, self.size = bitmap, size
         self.good: set[bytes] = set()
@@ -66,7 +66,7 @@ class Left:
 
     def learn(self, keys: set[bytes]) -> None:
         """Sort new keys into good and bad ones, forgetting old ones if there are too many."""
-        new = keys.difference(self.good, self.bad)
+        new = keys - self.good - self.bad
         if len(self.good) + len(self.bad) + len(new) > KEYS_REMEMBERED:
             self.good, self.bad, new = set(), set(), keys
         for key in new:
@@ -83,7 +83,7 @@ def _counted(bitmap: Broadcast | None, before: int, size: int | None):
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = bitmap.value.tobytes() if bitmap else b"\xff" * (BITMAP_BITS // 8)
+        bits = bitmap.value.tobytes() if bitmap else None
         left: dict[str, Left] = {}
         counters: defaultdict[tuple[str, str | None], Counter[bytes]] = defaultdict(Counter)
         keys = read = 0
@@ -101,13 +101,14 @@ def _counted(bitmap: Broadcast | None, before: int, size: int | None):
                 own = set(places)
                 if size:
                     own = {term[:size] for term in own}
-                if language not in left:
-                    left[language] = Left(language, bits, before)
-                passing = left[language]
-                passing.learn(own)
-                counted = [(None, own & passing.good)]
+                if bits:
+                    if language not in left:
+                        left[language] = Left(language, bits, before)
+                    left[language].learn(own)
+                    own &= left[language].good
+                counted = [(None, own)]
                 if not size:
-                    counted.append((source, filter(passing.good.__contains__, places)))
+                    counted.append((source, filter(own.__contains__, places)))
                 for name, found in counted:
                     counter = counters[language, name]
                     keys -= len(counter)
