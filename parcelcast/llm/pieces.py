@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import batched, chain
@@ -31,7 +32,7 @@ DICTIONARY_WORDS = 2**16
 #: Tasks that the lattices of these words are spread over.
 DICTIONARY_PARTS = 48
 LONGEST_WORD = 32
-WORDS_KEPT = 50_000
+WORDS_KEPT = 20_000
 WORDS_COUNTED = 50_000
 TEXTS_AT_ONCE = 100
 MODEL_FILE = "piece_bpe_32k.model"
@@ -167,7 +168,7 @@ def piece_bytes(processor: SentencePieceProcessor) -> list[bytes]:
             for i, piece in enumerate(pieces)]
 
 
-def joined(ids: np.ndarray, pieces: list[bytes]) -> str:
+def joined(ids: np.ndarray | array, pieces: list[bytes]) -> str:
     """The text that ``ids`` encode, without the space before it."""
     return b"".join(map(pieces.__getitem__, ids.tolist()))[1:].decode(errors="replace")
 
@@ -199,16 +200,19 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text") -> Column:
         ids_of, pieces = WordIds(own, known.value), piece_bytes(own)
         for batch in batches:
             pa.default_memory_pool().release_unused()
-            found, exact = [], []
+            # One growing array of ids is handed to Arrow as it is, without a second copy.
+            ids, ends, exact = array("i"), array("i", [0]), []
             for block in batched(batch, TEXTS_AT_ONCE):
                 texts = [text.as_py() or "" for text in block]
                 words = [words_of(text) for text in texts]
                 ids_of.learn(set(chain.from_iterable(words)))
                 for text, own_words in zip(texts, words, strict=True):
-                    found.append(np.fromiter(chain.from_iterable(map(ids_of.__getitem__, own_words)), dtype=np.int32))
-                    exact.append(joined(found[-1], pieces) == text)
-            yield pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(exact, pa.bool_())],
-                                             ["ids", "exact"])
+                    found = array("i", chain.from_iterable(map(ids_of.__getitem__, own_words)))
+                    ids.extend(found)
+                    ends.append(len(ids))
+                    exact.append(joined(found, pieces) == text)
+            lists = pa.ListArray.from_arrays(np.frombuffer(ends, dtype=np.int32), np.frombuffer(ids, dtype=np.int32))
+            yield pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["ids", "exact"])
 
     return encode(docs[text_col])
 
