@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 from parcelcast.operators.cleaning import UNKNOWN
 from parcelcast.operators.numbering import number_in_order
 
+#: Largest dictionary that is broadcast unless a caller says otherwise.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 class _SharedVocabularyParams(HasInputCols, HasOutputCols):
     nullToken = Param(
@@ -46,7 +49,7 @@ class _SharedVocabularyParams(HasInputCols, HasOutputCols):
 
     def __init__(self, *args):
         super().__init__(*args)
-        self._setDefault(nullToken=UNKNOWN, maxBroadcastBytes=64 * 1024 * 1024)
+        self._setDefault(nullToken=UNKNOWN, maxBroadcastBytes=MAX_BROADCAST_BYTES)
 
     def _filled(self, df: DataFrame, col: str):
         return F.coalesce(F.col(col).cast("string"), F.lit(self.getOrDefault(self.nullToken)))
@@ -68,7 +71,7 @@ class SharedVocabulary(Estimator, _SharedVocabularyParams, MLReadable, MLWritabl
 
     @keyword_only
     def __init__(self, *, inputCols=None, outputCols=None, nullToken=UNKNOWN,
-                 maxBroadcastBytes=64 * 1024 * 1024):
+                 maxBroadcastBytes=MAX_BROADCAST_BYTES):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -127,6 +130,8 @@ class SharedVocabularyModel(Model, _SharedVocabularyParams, MLReadable, MLWritab
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # Every column joins the same dictionary plan, so Spark builds (and, when
         # small, broadcasts) it once and reuses it for all the lookups.
+        if not self.broadcastable():
+            return self._with_shuffled_lookups(dataset)
         out = dataset
         lookup = self._lookup()
         for i, (src, dst) in enumerate(zip(self.getInputCols(), self.getOutputCols())):
@@ -136,6 +141,28 @@ class SharedVocabularyModel(Model, _SharedVocabularyParams, MLReadable, MLWritab
             out = out.withColumn(dst, F.coalesce(code, F.lit(self.size))).drop(value).drop(code)
         return out
 
+    def _with_shuffled_lookups(self, dataset: DataFrame) -> DataFrame:
+        """The codes for a dictionary too large to send to every task.
+
+        Each column is looked up among its own distinct values only, which are few for most columns
+        and then broadcast by the planner. The missing-value token, which may fill most cells of
+        every column, has a known code and takes no part in the joins.
+        """
+        token = self.getOrDefault(self.nullToken)
+        missing = self.vocabulary.where(F.col("value") == token).first()
+        missing_code = F.lit(missing["code"] if missing else self.size)
+        lookup, out = self._lookup(), dataset
+        for i, (src, dst) in enumerate(zip(self.getInputCols(), self.getOutputCols())):
+            present = F.nullif(self._filled(dataset, src), F.lit(token))
+            own = dataset.select(present.alias("_vocab_value")).where("_vocab_value is not null").distinct()
+            table = own.join(lookup, "_vocab_value").alias(f"_vocab{i}")
+            value, code = F.col(f"_vocab{i}._vocab_value"), F.col(f"_vocab{i}._vocab_code")
+            text = F.nullif(self._filled(out, src), F.lit(token))
+            out = out.join(table, text == value, "left")
+            found = F.when(text.isNull(), missing_code).otherwise(F.coalesce(code, F.lit(self.size)))
+            out = out.withColumn(dst, found).drop(value).drop(code)
+        return out
+
     def write(self) -> MLWriter:
         return _SharedVocabularyWriter(self)
 

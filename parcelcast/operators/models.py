@@ -7,6 +7,7 @@ binned feature statistics, so only the trees reach the driver.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorIndexerModel
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -67,23 +68,56 @@ def model_text(spark: SparkSession, model) -> DataFrame:
     return spark.createDataFrame(list(enumerate(lines, start=1)), "line_no int, text string")
 
 
-def forest_nodes(spark: SparkSession, saved_ensemble_path: str) -> DataFrame:
-    """One row per node of every tree of a saved ensemble, read from its Parquet data.
+def ensemble_nodes(spark: SparkSession, model, saved_ensemble_path: str) -> DataFrame:
+    """One row per node of every tree of a fitted and saved model, enough to follow its predictions.
 
-    Inner nodes carry the 0-based feature index, the threshold (rows with a value
-    <= threshold go left) and both children; leaves carry nulls there.
+    ``model`` is a tree ensemble or a pipeline that ends in one, and ``saved_ensemble_path`` the folder
+    that holds the ensemble's node data. A prediction is the sum over the trees of ``tree_weight``
+    times the value of the leaf reached. Inner nodes have the 0-based ``feature`` and both children.
+    A numeric split has a ``threshold``, and values up to it go left. A category split has
+    ``left_values``, the feature's own values that go left, and ``unseen_left``, whether values that
+    the indexer has not met do. What does not apply is null.
     """
-    data = spark.read.parquet(f"{saved_ensemble_path.rstrip('/')}/data")
+    ensemble = ensemble_of(model)
+    share = len(ensemble.trees) if isinstance(ensemble, RandomForestRegressionModel) else 1
+    weights = spark.createDataFrame([(i, float(w) / share) for i, w in enumerate(ensemble.treeWeights)],
+                                    "tree_id int, tree_weight double")
+    known = spark.createDataFrame(list(_indexed_values(model).items()), "feature int, known array<double>")
+
     node = F.col("nodeData")
-    leaf = node["leftChild"] < 0
-    return data.select(
+    inner, split = node["leftChild"] >= 0, node["split"]
+    by_category = inner & (split["numCategories"] >= 0)
+    nodes = spark.read.parquet(f"{saved_ensemble_path.rstrip('/')}/data").select(
         F.col("treeID").cast("int").alias("tree_id"),
         node["id"].cast("int").alias("node_id"),
-        leaf.alias("is_leaf"),
-        F.when(~leaf, node["split"]["featureIndex"]).cast("int").alias("feature"),
-        F.when(~leaf, node["split"]["leftCategoriesOrThreshold"][0]).cast("double")
-        .alias("threshold"),
-        F.when(~leaf, node["leftChild"]).cast("int").alias("left_child"),
-        F.when(~leaf, node["rightChild"]).cast("int").alias("right_child"),
-        node["prediction"].cast("double").alias("prediction"),
-    )
+        (~inner).alias("is_leaf"),
+        F.when(inner, split["featureIndex"]).cast("int").alias("feature"),
+        F.when(inner & ~by_category, split["leftCategoriesOrThreshold"][0]).alias("threshold"),
+        F.when(by_category, split["leftCategoriesOrThreshold"]).alias("_left"),
+        F.when(by_category, split["numCategories"]).alias("_categories"),
+        F.when(inner, node["leftChild"]).cast("int").alias("left_child"),
+        F.when(inner, node["rightChild"]).cast("int").alias("right_child"),
+        node["prediction"].cast("double").alias("prediction"))
+
+    # Unseen values get the number after the last known one. A split that was made without that
+    # number sends it to the side that has more categories.
+    met = F.filter("_left", lambda c: c < F.size("known"))
+    values = F.when(F.col("known").isNull(), F.col("_left")).otherwise(
+        F.transform(met, lambda c: F.get("known", c.cast("int"))))
+    unseen = F.size("known")
+    unseen_left = F.when(unseen < F.col("_categories"), F.array_contains("_left", unseen.cast("double"))).otherwise(
+        F.size("_left") > F.floor(F.col("_categories") / 2))
+    nodes = nodes.join(F.broadcast(weights), "tree_id").join(F.broadcast(known), "feature", "left")
+    return nodes.select(
+        "tree_id", "tree_weight", "node_id", "is_leaf", "feature", "threshold",
+        F.when(F.col("_left").isNotNull(), F.array_sort(values)).alias("left_values"),
+        F.when(F.col("_left").isNotNull() & F.col("known").isNotNull(), unseen_left).alias("unseen_left"),
+        "left_child", "right_child", "prediction")
+
+
+def _indexed_values(model) -> dict[int, list[float]]:
+    """Per feature that the pipeline's indexer made a category: its values in the order of their numbers."""
+    stages = model.stages if isinstance(model, PipelineModel) else []
+    return {int(feature): [float(value) for value, _ in sorted(numbers.items(), key=lambda item: item[1])]
+            for stage in stages if isinstance(stage, VectorIndexerModel)
+            for feature, numbers in stage.categoryMaps.items()}

@@ -23,7 +23,7 @@ from parcelcast.operators.evaluation import error_metrics
 from parcelcast.operators.joins import left_join_splitting_hot_keys
 from parcelcast.operators.models import (
     boosted_tree_summary,
-    forest_nodes,
+    ensemble_nodes,
     forest_regressor,
     forest_tree_summary,
     gbt_regressor,
@@ -284,8 +284,9 @@ def run_prediction_error_metrics(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_describe_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per node of the saved final forest."""
-    _, path = final_model(spark, tables_dir)
-    return forest_nodes(spark, stage_path(spark, path))
+    model, path = final_model(spark, tables_dir)
+    nodes = ensemble_nodes(spark, model, stage_path(spark, path))
+    return nodes.drop("tree_weight", "left_values", "unseen_left")
 
 
 def run_print_forest_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelcast.functions import NUMBER, first_field, is_decimal, strip_bom, strip_white, to_decimal
-from parcelcast.operators.encoding import SharedVocabularyModel, dictionary_size
+from parcelcast.operators.encoding import MAX_BROADCAST_BYTES, dictionary_size
 from parcelcast.operators.evaluation import error_metrics
 from parcelcast.operators.models import forest_regressor
 from parcelcast.operators.numbering import number_in_order
@@ -68,25 +68,30 @@ def run_encode_mixed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed_cell_tokens(pruned).select("token", "code", "file_name", "line_no", "position")
 
 
-def token_lookup(tokens: DataFrame, fields=FIELDS) -> SharedVocabularyModel:
-    """A dictionary lookup for the pruned fields, from the numbered tokens."""
-    vocab = tokens.select(F.col("token").alias("value"), "code")
-    size, nbytes = dictionary_size(vocab)
-    model = SharedVocabularyModel(vocab, size, nbytes)
-    return model._set(inputCols=list(fields), outputCols=[f"{c}__code" for c in fields])
-
-
 def property_slots(pruned: DataFrame, tokens: DataFrame, fields=FIELDS) -> DataFrame:
-    """Pruned lines with ``_pairs``: (slot, value) for each non-empty field, ascending."""
-    coded = token_lookup(tokens, fields).transform(pruned)
+    """Pruned lines with ``_pairs``: (slot, value) for each non-empty field, ascending.
+
+    The text cells of all fields are looked up in one join, in long form, and come back to their
+    line as one map from text to code. Numbers never leave their line.
+    """
+    filled = F.filter(F.array(*fields), lambda cell: cell.isNotNull() & (cell != "") & ~is_decimal(cell))
+    cells = pruned.select(F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
+                          F.explode(F.array_distinct(filled)).alias("token"))
+    lookup = tokens.select("token", "code")
+    _, nbytes = dictionary_size(lookup.withColumnRenamed("token", "value"))
+    coded = cells.join(F.broadcast(lookup) if nbytes <= MAX_BROADCAST_BYTES else lookup, "token")
+    codes = coded.groupBy("_file", "_line").agg(
+        F.map_from_entries(F.collect_set(F.struct("token", "code"))).alias("_codes"))
+    same_line = F.col("file_name").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line"))
+    coded = pruned.join(codes, same_line, "left").drop("_file", "_line")
     pairs = []
     for i, c in enumerate(fields, start=1):
         cell = F.col(c)
         value = F.when(is_decimal(cell), cell.try_cast("double")).otherwise(
-            F.col(f"{c}__code").cast("double"))
+            F.col("_codes")[cell].cast("double"))
         pairs.append(F.when(cell.isNotNull() & (cell != ""),
                             F.struct(F.lit(i).alias("slot"), value.alias("value"))))
-    return coded.withColumn("_pairs", F.filter(F.array(*pairs), lambda p: p.isNotNull()))
+    return coded.withColumn("_pairs", F.filter(F.array(*pairs), lambda p: p.isNotNull())).drop("_codes")
 
 
 def _with_month_slot(df: DataFrame, month: F.Column, slot: int = SPARSE_SLOTS) -> DataFrame:
@@ -224,6 +229,12 @@ def _model_report(spark: SparkSession, tables_dir: str, source: str) -> dict:
     return _trained[key]
 
 
+def sparse_model(spark: SparkSession, tables_dir: str, source: str) -> tuple[PipelineModel, str]:
+    """The sparse-row model trained on 'libsvm' or 'csv' lines, and the folder it was saved to."""
+    path = _model_report(spark, tables_dir, source)["model_path"]
+    return load_model(path), path
+
+
 def run_index_vector_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per slot: categorical or not, and the category index of each categorical value."""
     rows = with_vectors(training_lines(spark, tables_dir, "libsvm_train"))
@@ -246,7 +257,7 @@ def run_sparse_forest_train_evaluate(spark: SparkSession, tables_dir: str) -> Da
 
 def run_score_sparse_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid scoring line with the saved sparse-row model and write the result."""
-    model = load_model(_model_report(spark, tables_dir, "libsvm")["model_path"])
+    model, _ = sparse_model(spark, tables_dir, "libsvm")
     rows = with_vectors(training_lines(spark, tables_dir, "predict_piece"))
     path = new_folder(spark, "sparse_piece_scores")
     model.transform(rows).select("file_name", "line_no", "prediction").write.parquet(path)
@@ -261,7 +272,7 @@ def run_sparse_forest_from_csv(spark: SparkSession, tables_dir: str) -> DataFram
 def run_score_sparse_scoring_rows(spark: SparkSession, tables_dir: str,
                                   month: int = SCORING_MONTH) -> DataFrame:
     """Score every raw property line for one month with the model trained from CSV lines."""
-    model = load_model(_model_report(spark, tables_dir, "csv")["model_path"])
+    model, _ = sparse_model(spark, tables_dir, "csv")
     rows = with_vectors(sparse_scoring_rows(read_table(spark, tables_dir, "property_csv"), month))
     path = new_folder(spark, "sparse_line_scores")
     model.transform(rows).select("file_name", "line_no", "parcel", "prediction").write.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from parcelcast.operators.models import forest_nodes, forest_regressor, gbt_regressor
+from parcelcast.operators.models import ensemble_nodes, forest_regressor, gbt_regressor
 from parcelcast.plans import final_model, model_selection
 from parcelcast.sources.models import stage_path
 from parcelcast.sources.tables import properties
@@ -83,7 +83,7 @@ def test_final_forest_report_and_held_out_laws(spark, tiny_dir):
 
 def test_nodes_walk_to_the_models_prediction(spark, tiny_dir):
     model, path = final_model.final_model(spark, tiny_dir)
-    nodes = forest_nodes(spark, stage_path(spark, path)).collect()
+    nodes = ensemble_nodes(spark, model, stage_path(spark, path)).collect()
     trees = {}
     for n in nodes:
         trees.setdefault(n.tree_id, {})[n.node_id] = n
@@ -219,3 +219,18 @@ def test_trees_do_not_depend_on_how_rows_arrive(spark):
         df = spark.createDataFrame(rows[::-1] if parts == 3 else rows, ["label", "features"]).repartition(parts)
         texts.add(forest_regressor(3, 4, 5).fit(spread_for_training(df)).toDebugString.split("\n", 1)[1])
     assert len(texts) == 1
+
+
+def test_copies_of_a_row_are_dealt_out_evenly(spark):
+    from parcelcast.operators.partitioning import spread_for_training
+
+    rows = [(float(i), None) for i in range(60_000)] + [(0.5, "copy")] * 30_000
+    layouts = []
+    for parts in (1, 7):
+        df = spark.createDataFrame(rows, "label double, text string").repartition(parts)
+        spread = spread_for_training(df).withColumn("part", F.spark_partition_id())
+        sizes = [r["count"] for r in spread.groupBy("part").count().collect()]
+        assert sum(sizes) == len(rows) and max(sizes) < 2 * len(rows) / len(sizes)
+        assert spread.where("text = 'copy'").count() == 30_000
+        layouts.append(sorted(map(tuple, spread.groupBy("part", "label").count().where("label < 50").collect())))
+    assert layouts[0] == layouts[1]

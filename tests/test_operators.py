@@ -200,6 +200,17 @@ def test_sparse_rows_use_each_tokens_own_code(spark):
     assert by_line[4] == ([1, 2, 3, 4, 5], [4.0, 4.0, 5.0, 0.0, 10.0])
 
 
+def test_slots_take_one_dictionary_join_for_any_number_of_fields(spark):
+    lines = _lines(spark)
+    tokens = spark.createDataFrame([("a", 1)], "token string, code int")
+
+    def joins(fields):
+        plan = property_slots(lines, tokens, fields)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("Join ")
+
+    assert joins(lines.columns[-1:]) == joins(lines.columns[2:]) == 2  # one more brings the codes back
+
+
 def test_profile_of_empty_and_all_null_columns(spark):
     from parcelcast.operators.profile import column_profile
 
@@ -227,6 +238,17 @@ def test_large_dictionary_is_joined_without_broadcast(spark, props):
         tight.transform(props).select("h").collect())
 
 
+def test_missing_values_take_no_part_in_shuffled_lookups(spark):
+    columns = {"inputCols": ["x", "y"], "outputCols": ["a", "b"]}
+    rows = [("p", None), (None, "q"), (None, None), ("unknown", "p"), ("", "unknown"), (None, None)]
+    df = spark.createDataFrame(rows, "x string, y string")
+    unseen = df.union(spark.createDataFrame([("new", "q")], df.schema))
+    for fitted_on in (df, df.where("x = 'p' and y is not null")):
+        small = SharedVocabulary(**columns).fit(fitted_on)
+        tight = SharedVocabulary(**columns, maxBroadcastBytes=-1).fit(fitted_on)
+        assert sorted(map(repr, small.transform(unseen).collect())) == sorted(map(repr, tight.transform(unseen).collect()))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cardinality_estimates_within_five_percent(spark, data_root, folder):
     import os
