@@ -10,7 +10,11 @@ connect. The steps, each reading what the one before stored:
 3. Documents that share a band hash fall into one family. Bands are cut to the threshold, so that
    a pair at it shares none with a probability of 4 in 100,000 at most.
 4. Families are the places to look, not groups yet. Inside a family, full sets are compared.
-   Large families are cut into blocks by volume, and each pair of blocks is one bounded task.
+   In a family of many documents, each is first compared with the family's hub, the one that
+   shares most bands. Those alike are connected through it and never compared with each other,
+   so thousands of edited copies of one text cost one comparison each.
+   The others meet everything in their family. Large families are cut into blocks by volume,
+   and each pair of blocks is one bounded task.
 5. Confirmed links are connected into groups.
 """
 
@@ -34,6 +38,8 @@ COORDINATES = 256
 MISSED = 4e-5
 SETS_AT_ONCE = 500
 BLOCK_SHINGLES = 1_000_000
+#: Families of fewer documents are compared without a hub; the groups are the same.
+MEMBERS_WITH_HUB = 200
 #: Pairs whose sketches agree in a smaller share than the threshold less this are not compared in
 #: full; that is over six standard deviations.
 SKETCH_MARGIN = 0.16
@@ -85,17 +91,45 @@ def _full_sets(words_each: int):
     return full_sets
 
 
-def confirmed_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _alike(percent: int):
+    @F.arrow_udf("boolean")
+    def alike(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for some, others in batches:
+            yield pa.array([linked(_as_set(a), _as_set(b), percent) for a, b in zip(some, others)], pa.bool_())
+
+    return alike
+
+
+def _as_set(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), dtype=np.uint64)
+
+
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two full sets are similar enough."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def confirmed_links(
+    ids: list[int], sets: list[np.ndarray], percent: int, connected: list[bool] | None = None
+) -> list[tuple[int, int]]:
     """Links that connect whatever the given sets' similarities connect, each to the group's smallest id.
 
     Every pair is settled by the full sets, unless it is already connected or its sizes or sketches
-    rule it out.
+    rule it out. Those marked as ``connected`` are one group from the start, whose own links are
+    not repeated.
     """
     order = np.argsort(ids)
     ids, sets = [ids[i] for i in order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
     rows = sketches(sets, COORDINATES).astype(np.uint16) if len(sets) > 8 else None
     group = np.arange(len(ids))
+    if connected is not None and any(connected):
+        together = np.asarray(connected)[order]
+        group[together] = np.flatnonzero(together)[0]
+    start = group.copy()
     for i in range(1, len(ids)):
         fits = 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
         near = np.flatnonzero(fits & (group[:i] != group[i]))
@@ -104,13 +138,20 @@ def confirmed_links(ids: list[int], sets: list[np.ndarray], percent: int) -> lis
             closest = np.argsort(-alike, kind="stable")
             near = near[closest[alike[closest] >= percent / 100 - SKETCH_MARGIN]]
         for j in near:
-            if group[j] == group[i]:
-                continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+            if group[j] != group[i] and linked(sets[i], sets[j], percent):
                 low, high = sorted((group[i], group[j]))
                 group[group == high] = low
-    return [(ids[i], ids[g]) for i, g in enumerate(group) if g != i]
+    return [(ids[i], ids[g]) for i, g in enumerate(group) if g != i and start[i] == i]
+
+
+def _hubs(classes: DataFrame, families: DataFrame) -> DataFrame:
+    """(component, hub) of each family with many members: who shares most bands with the others."""
+    crowded = families.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= MEMBERS_WITH_HUB)
+    crowded = families.join(small_side(stored(crowded.select("component"), "crowded")), "component")
+    banded = classes.join(crowded, F.col("first") == F.col("id")).select("component", "id", F.explode("bands").alias("band"))
+    sharing = banded.groupBy("component", "band").agg(F.count("*").alias("sharing"))
+    score = banded.join(sharing, ["component", "band"]).groupBy("component", "id").agg(F.sum("sharing").alias("score"))
+    return score.groupBy("component").agg(F.max_by("id", F.struct("score", -F.col("id"))).alias("hub"))
 
 
 def near_duplicate_groups(
@@ -137,21 +178,34 @@ def near_duplicate_groups(
 
     members = docs.join(small_side(families), "id").dropDuplicates(["id"])
     members = stored(members.select("component", "id", _full_sets(words_each)("text").alias("full")), "members")
+
+    hubs = _hubs(classes, families).join(members.drop("component"), F.col("hub") == F.col("id"))
+    hubs = stored(hubs.select("component", "hub", F.col("full").alias("hub_full")), "hubs")
+    near_hub = members.join(hubs, "component").where(_alike(percent)("full", "hub_full"))
+    near_hub = stored(near_hub.select("id", "hub"), "near-hub")
+    members = members.join(small_side(near_hub), "id", "left").withColumn("near", F.col("hub").isNotNull())
+
+    # Blocks of those near the hub come after the others' blocks and do not meet each other.
+    volume = F.length("full") / (8 * BLOCK_SHINGLES)
     blocks = members.groupBy("component").agg(
-        F.ceil(F.sum(F.length("full")) / (8 * BLOCK_SHINGLES)).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    cells = members.join(blocks, "component").withColumn("own", own).withColumn(
-        "other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        F.ceil(F.coalesce(F.sum(F.when(~F.col("near"), volume)), F.lit(0))).alias("others"),
+        F.ceil(F.coalesce(F.sum(F.when(F.col("near"), volume)), F.lit(0))).alias("nears"))
+    place = F.xxhash64("id")
+    own = F.when(F.col("near"), F.col("others") + F.pmod(place, "nears")).otherwise(F.pmod(place, "others"))
+    last = F.when(F.col("near"), F.col("others")).otherwise(F.col("others") + F.col("nears")) - 1
+    cells = members.join(blocks.where("others > 0"), "component").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
     cells = cells.select("component", F.least("own", "other").alias("low"),
-                         F.greatest("own", "other").alias("high"), "id", "full")
+                         F.greatest("own", "other").alias("high"), "id", "full", "near")
 
     def confirm(cell: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in cell["full"]]
-        links = confirmed_links(cell["id"].to_pylist(), sets, percent)
+        sets = [_as_set(x) for x in cell["full"]]
+        links = confirmed_links(cell["id"].to_pylist(), sets, percent, cell["near"].to_pylist())
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
     links = cells.groupBy("component", "low", "high").applyInArrow(confirm, "a bigint, b bigint")
+    links = links.union(near_hub.select("id", "hub"))
     groups = stored(components(links), "groups")
 
     groups = classes.join(groups, F.col("first") == F.col("node"), "left").select(
