@@ -13,7 +13,8 @@ def components(links: DataFrame) -> DataFrame:
     Each pass hangs every node's larger neighbours under its smallest one, then does the same
     among the smaller neighbours, until every component is a star around its smallest node.
     The number of passes grows with the logarithm of the longest path. Minima are aggregated
-    before the shuffle, and the joins are plain ones whose hot keys adaptive execution splits.
+    before the shuffle. The joins are plain ones: adaptive execution splits a hot node's rows only
+    once they are many megabytes, below that one task reads them all.
     """
     links = links.where("a <> b")
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
