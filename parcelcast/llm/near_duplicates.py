@@ -37,12 +37,9 @@ from parcelcast.sources.tables import read_table
 COORDINATES = 256
 MISSED = 4e-5
 SETS_AT_ONCE = 500
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 500_000
 #: Families of fewer documents are compared without a hub; the groups are the same.
 MEMBERS_WITH_HUB = 200
-#: Pairs whose sketches agree in a smaller share than the threshold less this are not compared in
-#: full; that is over six standard deviations.
-SKETCH_MARGIN = 0.16
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -117,31 +114,49 @@ def confirmed_links(
 ) -> list[tuple[int, int]]:
     """Links that connect whatever the given sets' similarities connect, each to the group's smallest id.
 
-    Every pair is settled by the full sets, unless it is already connected or its sizes or sketches
-    rule it out. Those marked as ``connected`` are one group from the start, whose own links are
-    not repeated.
+    Groups are walked one by one: each set that a group reaches is compared with all sets not yet in
+    a group at once, by counting the elements they share. Those marked as ``connected`` are one
+    group from the start, whose own links are not repeated.
     """
+    if not ids:
+        return []
     order = np.argsort(ids)
     ids, sets = [ids[i] for i in order], [sets[i] for i in order]
+    together = np.flatnonzero(np.asarray(connected)[order]) if connected is not None else np.empty(0, dtype=np.int64)
     sizes = np.array([len(s) for s in sets])
-    rows = sketches(sets, COORDINATES).astype(np.uint16) if len(sets) > 8 else None
-    group = np.arange(len(ids))
-    if connected is not None and any(connected):
-        together = np.asarray(connected)[order]
-        group[together] = np.flatnonzero(together)[0]
-    start = group.copy()
-    for i in range(1, len(ids)):
-        fits = 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
-        near = np.flatnonzero(fits & (group[:i] != group[i]))
-        if rows is not None and len(near):
-            alike = (rows[near] == rows[i]).mean(axis=1)
-            closest = np.argsort(-alike, kind="stable")
-            near = near[closest[alike[closest] >= percent / 100 - SKETCH_MARGIN]]
-        for j in near:
-            if group[j] != group[i] and linked(sets[i], sets[j], percent):
-                low, high = sorted((group[i], group[j]))
-                group[group == high] = low
-    return [(ids[i], ids[g]) for i, g in enumerate(group) if g != i and start[i] == i]
+    _, elements, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # An element of a single set is shared by no pair.
+    own = [e[holders[e] > 1] for e in np.split(elements, np.cumsum(sizes)[:-1])]
+    asked = np.zeros(len(holders), dtype=np.int32)
+    reached = np.zeros(len(ids), dtype=bool)
+    links, left = [], None
+    for first in range(len(ids)):
+        if reached[first]:
+            continue
+        waiting, new = [], np.array([first])
+        while len(new) or waiting:
+            if len(np.intersect1d(new, together)):
+                new = np.union1d(new, together)
+                links += [(ids[i], ids[first]) for i in together[:1] if i != first]
+                links += [(ids[i], ids[first]) for i in np.setdiff1d(new, together) if i != first]
+                together = together[:0]
+            else:
+                links += [(ids[i], ids[first]) for i in new if i != first]
+            reached[new] = True
+            waiting += new.tolist()
+            if left is None or 2 * np.count_nonzero(reached[left]) > len(left):
+                left = np.array([i for i in np.flatnonzero(~reached) if len(own[i])], dtype=np.int64)
+                joined = np.concatenate([own[i] for i in left]) if len(left) else None
+                begins = np.cumsum([0, *(len(own[i]) for i in left[:-1])])
+            if not len(left):
+                break
+            i = waiting.pop()
+            asked[own[i]] = 1
+            shared = np.add.reduceat(asked[joined], begins)
+            asked[own[i]] = 0
+            alike = 100 * shared >= percent * (sizes[left] + sizes[i] - shared)
+            new = left[alike & ~reached[left]]
+    return links
 
 
 def _hubs(classes: DataFrame, families: DataFrame) -> DataFrame:
