@@ -182,19 +182,25 @@ def fit_final_forest(rows: DataFrame, num_trees: int = 7, max_depth: int = 8, se
     }
 
 
+def _address(spark: SparkSession, tables_dir: str) -> str:
+    return lasting_folder(spark, f"final_forest-{tables_version(spark, tables_dir, 'properties', 'transactions')}")
+
+
+def new_final_model(spark: SparkSession, tables_dir: str) -> dict:
+    """Train and save the final forest of these tables, in place of an earlier one; its figures and folder."""
+    address = _address(spark, tables_dir)
+    report = train_final_forest(holdout_rows(spark, tables_dir), new_folder(spark, "final_forest"))
+    del report["model"]
+    record_model(spark, report, address)
+    return report
+
+
 def final_model_report(spark: SparkSession, tables_dir: str) -> dict:
-    """Figures and folder of the final forest of these tables.
+    """Figures and folder of the final forest of these tables, trained if there is none yet.
 
-    It is trained once and found again by later sessions, until a file of the tables changes.
+    Later sessions find it again, until a file of the tables changes.
     """
-    version = tables_version(spark, tables_dir, "properties", "transactions")
-    address = lasting_folder(spark, f"final_forest-{version}")
-    report = recorded_model(spark, address)
-    if report is None:
-        report = train_final_forest(holdout_rows(spark, tables_dir), new_folder(spark, "final_forest"))
-        del report["model"]
-        record_model(spark, report, address)
-    return report
+    return recorded_model(spark, _address(spark, tables_dir)) or new_final_model(spark, tables_dir)
 
 
 def final_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, str]:
@@ -205,7 +211,7 @@ def final_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, st
 
 def run_final_forest_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, evaluate and save the final forest; one row with its test error."""
-    r = final_model_report(spark, tables_dir)
+    r = new_final_model(spark, tables_dir)
     return spark.createDataFrame(
         [(r["num_trees"], r["max_depth"], r["total_rows"], r["train_rows"], r["test_rows"],
           r["test_mse"], r["baseline_mse"])],

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def save_model(model: PipelineModel, path: str, replace: bool = False) -> str:
@@ -34,14 +35,16 @@ def stage_path(spark: SparkSession, pipeline_path: str, index: int = -1) -> str:
 
 
 def record_model(spark: SparkSession, report: dict, address: str) -> None:
-    """Note a saved model's path and figures at ``address``, beside what is noted there."""
-    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("append").parquet(address)
+    """Note a saved model's path and figures at ``address``, in place of earlier notes there."""
+    note = spark.createDataFrame([(json.dumps(report),)], "report string").withColumn("noted_at", F.current_timestamp())
+    note.coalesce(1).write.mode("append").parquet(address)
 
 
 def recorded_model(spark: SparkSession, address: str) -> dict | None:
-    """What ``record_model`` noted at ``address``, one of several notes; None if there is nothing."""
+    """What ``record_model`` noted last at ``address``; None if there is nothing."""
     try:
-        row = spark.read.schema("report string").parquet(address).first()
+        notes = spark.read.schema("report string, noted_at timestamp").parquet(address)
+        row = notes.orderBy(F.desc_nulls_last("noted_at"), "report").first()
         return json.loads(row.report) if row else None
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":

@@ -19,6 +19,9 @@ def tables(spark, data_root, tmp_path):
 def test_final_model_is_kept_until_the_tables_change(spark, tables):
     first = final_model.final_model_report(spark, tables)
     assert final_model.final_model_report(spark.newSession(), tables) == first
+    again = final_model.run_final_forest_train(spark, tables).first()
+    assert again.test_mse == first["test_mse"]
+    assert final_model.final_model_report(spark, tables)["model_path"] != first["model_path"]
     sales = transactions(spark, tables).limit(200).toPandas()
     spark.createDataFrame(sales).write.mode("overwrite").parquet(f"{tables}/transactions.parquet")
     second = final_model.final_model_report(spark, tables)
