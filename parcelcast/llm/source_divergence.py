@@ -47,7 +47,7 @@ ENTRIES_AT_ONCE = 1_000_000
 GAP = b"\0"
 
 _TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
-_COUNTS = "lang string, source string, term binary, n bigint"
+_COUNTS = "lang string, source string, term binary, documents bigint, n bigint"
 
 
 def terms(text: bytes) -> list[bytes]:
@@ -78,27 +78,29 @@ def _counted(bitmap: Broadcast | None, before: int, size: int | None):
     """In how many documents of a language each prefix of ``size`` bytes begins a term.
 
     Only terms whose first ``before`` bytes are left count; a shorter term is its own prefix. With
-    None for ``size`` whole terms are counted, and their places in each source as well. Rows without a
-    source hold numbers of documents.
+    None for ``size`` whole terms are counted for each source, and their places as well.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value.tobytes() if bitmap else None
         left: dict[str, Left] = {}
-        counters: defaultdict[tuple[str, str | None], Counter[bytes]] = defaultdict(Counter)
+        documents: defaultdict[tuple[str, str | None], Counter[bytes]] = defaultdict(Counter)
+        places: defaultdict[tuple[str, str | None], Counter[bytes]] = defaultdict(Counter)
         keys = read = 0
 
         def counts() -> Iterator[pa.RecordBatch]:
-            for (language, source), n in counters.items():
+            for (language, source), n in documents.items():
+                all_places = pa.nulls(len(n), pa.int64()) if size else pa.array(map(places[language, source].__getitem__, n), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(pa.scalar(language, pa.string()), len(n)), pa.repeat(pa.scalar(source, pa.string()), len(n)),
-                     pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64())], ["lang", "source", "term", "n"])
+                     pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64()), all_places],
+                    ["lang", "source", "term", "documents", "n"])
 
         for batch in batches:
             names = zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)
             for (language, source), text in zip(names, texts(batch["text"]), strict=True):
-                places = terms(text)
-                own = set(places)
+                found = terms(text)
+                own = set(found)
                 if size:
                     own = {term[:size] for term in own}
                 if bits:
@@ -106,18 +108,19 @@ def _counted(bitmap: Broadcast | None, before: int, size: int | None):
                         left[language] = Left(language, bits, before)
                     left[language].learn(own)
                     own &= left[language].good
-                counted = [(None, own)]
+                name = language, None if size else source
+                counted = [(documents[name], own)]
                 if not size:
-                    counted.append((source, filter(own.__contains__, places)))
-                for name, found in counted:
-                    counter = counters[language, name]
+                    counted.append((places[name], filter(own.__contains__, found)))
+                for counter, added in counted:
                     keys -= len(counter)
-                    counter.update(found)
+                    counter.update(added)
                     keys += len(counter)
                 read += len(text)
                 if keys >= KEYS_COUNTED or read >= BYTES_READ:
                     yield from counts()
-                    counters.clear()
+                    documents.clear()
+                    places.clear()
                     keys = read = 0
         yield from counts()
 
@@ -147,16 +150,16 @@ def kept_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS, prefixes: tuple[in
     docs = docs.select("lang", "source", "text")
     bitmap, before = None, 0
     for size in prefixes:
-        counts = docs.mapInArrow(_counted(bitmap, before, size), _COUNTS).groupBy("lang", "term").agg(F.sum("n").alias("documents"))
+        counts = docs.mapInArrow(_counted(bitmap, before, size), _COUNTS).groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
         found = _bitmap(counts.where(F.col("documents") >= least))
         if bitmap:
             bitmap.destroy()
         bitmap, before = context.broadcast(found), size
-    counts = docs.mapInArrow(_counted(bitmap, before, None), _COUNTS).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-    in_source = F.col("source").isNotNull()
+    # Tasks have added up their own counts already. Dealt by term, the rest is added up in one place.
+    counts = docs.mapInArrow(_counted(bitmap, before, None), _COUNTS).repartition("lang", "term")
+    counts = counts.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
     found = counts.groupBy("lang", "term").agg(
-        F.sum(F.when(~in_source, F.col("n"))).alias("documents"), F.sum(F.when(in_source, F.col("n"))).alias("n"),
-        F.collect_list(F.when(in_source, F.struct("source", "n"))).alias("sources"))
+        F.sum("documents").alias("documents"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources"))
     return found.where(F.col("documents") >= least).select("lang", F.col("term").cast("string").alias("term"), "n", "sources")
 
 
