@@ -3,6 +3,7 @@
 Both joins are plain equi-joins on the parcel number. Catalyst chooses a
 broadcast hash join when one side is small and a sort-merge join otherwise; with
 adaptive execution a hot parcel is split across tasks instead of landing in one.
+Property rows of parcels without a sale are left out before they are moved.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelcast.functions import month_of_year, year_month
+from parcelcast.operators.matching import with_possible_match
 from parcelcast.schema import PRUNED_BY_NAME
 
 
@@ -29,6 +31,7 @@ def sales_with_properties(
         year_month("transaction_date").alias("transac"),
         "logerror",
     )
+    properties = with_possible_match(properties, key, sales, "_sale_key")
     joined = properties.join(sales, properties[key] == sales["_sale_key"], "inner")
     return joined.select(*[properties[c] for c in properties.columns], "transac", "logerror")
 
