@@ -86,6 +86,7 @@ def left_join_splitting_hot_keys(left: DataFrame, right: DataFrame, left_key: st
     """
     spark = left.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    right = with_possible_match(right, right_key, left, left_key)
     hot, share = hot_keys(right, right_key, partitions)
     if not hot:
         return left.join(right, left[left_key] == right[right_key], "left")

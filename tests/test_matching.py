@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from parcelcast.operators.joins import sales_with_properties
+from parcelcast.operators.joins import left_join_splitting_hot_keys, sales_with_properties
 from parcelcast.operators.matching import with_possible_match
 
 
@@ -26,6 +26,7 @@ def test_joins_move_only_homes_that_can_have_sales(spark):
     homes = spark.range(1_000).select(F.col("id").alias("id_parcel"), F.lit("gas").alias("heating"))
     sales = spark.createDataFrame([(5, 0.5, "2016-01-02")], "parcel_id bigint, logerror double, transaction_date string")
     inner = sales_with_properties(homes, sales)
-    for joined in (inner,):
+    left = left_join_splitting_hot_keys(sales, homes, "parcel_id", "id_parcel")
+    for joined in (inner, left):
         assert joined.count() == 1
         assert "_bucket" in joined._jdf.queryExecution().optimizedPlan().toString()
