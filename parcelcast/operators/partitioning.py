@@ -16,6 +16,17 @@ ROWS_PER_PARTITION = 500_000
 LEAST_COPIES_DEALT = 1_000
 
 
+def kept_for_training(df: DataFrame) -> DataFrame:
+    """``spread_for_training``, kept until ``unpersist``; the given rows are computed only once."""
+    rows = df.persist()
+    try:
+        spread = spread_for_training(rows).persist()
+        spread.count()
+    finally:
+        rows.unpersist()
+    return spread
+
+
 def spread_for_training(df: DataFrame) -> DataFrame:
     """The rows, placed and ordered by a hash of their content.
 

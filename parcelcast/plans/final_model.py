@@ -29,7 +29,7 @@ from parcelcast.operators.models import (
     gbt_regressor,
     model_text,
 )
-from parcelcast.operators.partitioning import spread_for_training
+from parcelcast.operators.partitioning import kept_for_training
 from parcelcast.operators.projection import check_month
 from parcelcast.operators.split import keyed_split
 from parcelcast.schema import CATEGORY_COLUMNS_TABLE_ORDER, NUMERIC_FEATURES_TABLE_ORDER
@@ -157,7 +157,7 @@ def fit_final_forest(rows: DataFrame, num_trees: int = 7, max_depth: int = 8, se
     passes then read finished vectors instead of redoing the code lookups. A numeric
     column without any value in training is filled with 0.
     """
-    rows = spread_for_training(rows).persist()
+    rows = kept_for_training(rows)
     prep = Pipeline(stages=preparation_stages()).fit(with_means(rows.where(F.col("side") == "train"), NUMERICS))
     prepared = prep.transform(rows).select("side", "label", "features").persist()
     counts = prepared.agg(
@@ -220,11 +220,11 @@ def run_final_forest_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _prepared_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """'train' rows with the final model's saved preparation applied."""
+    """'train' rows with the final model's saved preparation applied, kept until ``unpersist``."""
     model, _ = final_model(spark, tables_dir)
     prep = PipelineModel(stages=model.stages[:-1])
     train = holdout_rows(spark, tables_dir).where(F.col("side") == "train")
-    return spread_for_training(prep.transform(train).select("label", "features"))
+    return kept_for_training(prep.transform(train).select("label", "features"))
 
 
 def fit_forest(spark: SparkSession, tables_dir: str, num_trees: int = 7, max_depth: int = 8,
@@ -237,7 +237,7 @@ def fit_forest(spark: SparkSession, tables_dir: str, num_trees: int = 7, max_dep
     if (num_trees, max_depth, seed) == (7, 8, FOREST_SEED):
         model, _ = final_model(spark, tables_dir)
         return model.stages[-1]
-    train = _prepared_train(spark, tables_dir).persist()
+    train = _prepared_train(spark, tables_dir)
     try:
         return forest_regressor(num_trees, max_depth, seed).fit(train)
     finally:
@@ -247,7 +247,7 @@ def fit_forest(spark: SparkSession, tables_dir: str, num_trees: int = 7, max_dep
 def fit_boosted_trees(spark: SparkSession, tables_dir: str, iterations: int = 3,
                       seed: int = FOREST_SEED):
     """Gradient-boosted trees fitted on the prepared training rows, for scoring and saving."""
-    train = _prepared_train(spark, tables_dir).persist()
+    train = _prepared_train(spark, tables_dir)
     try:
         return gbt_regressor(iterations, seed).fit(train)
     finally:
