@@ -21,7 +21,7 @@ from parcelcast.functions import NUMBER, year_month
 from parcelcast.operators.cleaning import NumericCodes, mean_imputer
 from parcelcast.operators.encoding import SharedVocabulary
 from parcelcast.operators.models import forest_regressor, gbt_regressor
-from parcelcast.operators.partitioning import spread_for_training
+from parcelcast.operators.partitioning import kept_for_training
 from parcelcast.operators.projection import check_month
 from parcelcast.operators.split import keyed_split
 from parcelcast.plans.final_model import (
@@ -115,11 +115,10 @@ def compare_candidates(spark: SparkSession, tables_dir: str) -> dict:
     key = (spark.sparkContext.applicationId, tables_dir, _version(spark, tables_dir))
     if key in _results:
         return _results[key]
-    rows = selection_rows(properties(spark, tables_dir), transactions(spark, tables_dir))
-    train_rows = rows.where(F.col("side") == "train")
-    prep = fit_preparation(preparation_stages(), train_rows)
-    prepared = spread_for_training(prep.transform(rows).select("side", "label", "features"))
-    prepared = prepared.persist()
+    rows = selection_rows(properties(spark, tables_dir), transactions(spark, tables_dir)).persist()
+    prep = Pipeline(stages=preparation_stages()).fit(rows.where(F.col("side") == "train"))
+    prepared = kept_for_training(prep.transform(rows).select("side", "label", "features"))
+    rows.unpersist()
     counts = prepared.agg(F.count(F.lit(1)).alias("total"),
                           F.count_if(F.col("side") == "train").alias("train")).first()
     train = prepared.where(F.col("side") == "train")
