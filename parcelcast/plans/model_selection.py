@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from parcelcast.functions import NUMBER, year_month
 from parcelcast.operators.cleaning import NumericCodes, mean_imputer
 from parcelcast.operators.encoding import SharedVocabulary
+from parcelcast.operators.matching import with_possible_match
 from parcelcast.operators.models import forest_regressor, gbt_regressor
 from parcelcast.operators.partitioning import kept_for_training
 from parcelcast.operators.projection import check_month
@@ -71,7 +72,7 @@ def selection_rows(props: DataFrame, sales: DataFrame, split: bool = True) -> Da
     if split:
         s = keyed_split(s, SPLIT_FRACTION, SPLIT_SEED, cols=SPLIT_KEY)
     s = s.withColumn("transac", year_month("transaction_date")).withColumn("label", F.col("logerror"))
-    kept = props.select(*PRUNED_BY_NAME)
+    kept = with_possible_match(props.select(*PRUNED_BY_NAME), "id_parcel", s, "parcel_id")
     return s.join(kept, s["parcel_id"] == kept["id_parcel"], "inner")
 
 
