@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from parcelcast.functions import is_decimal, is_finite, month_of_year, nan_to_null, strip_white, to_decimal
 from parcelcast.operators.cleaning import codes_to_double, with_means
 from parcelcast.operators.encoding import SharedVocabulary
+from parcelcast.operators.matching import with_possible_match
 from parcelcast.operators.models import forest_regressor
-from parcelcast.operators.partitioning import spread_for_training
+from parcelcast.operators.partitioning import kept_for_training
 from parcelcast.plans import final_model, model_selection
 from parcelcast.plans.sparse import slot_indexer
 from parcelcast.schema import NUMERIC_CODE_COLUMNS, PROPERTY_COLUMNS, PROPERTY_TYPES, PRUNED_BY_POSITION
@@ -72,13 +73,14 @@ def compare_recipes(props: DataFrame, sales: DataFrame) -> DataFrame:
     month = month_of_year("transaction_date")
     sales = sales.where(is_finite("logerror") & month.rlike(final_model.MONTH_TEXT)).withColumns({
         "month": month.cast("int"), "label": F.col("logerror"), "transac": F.substring("transaction_date", 1, 7)})
-    rows = sales.join(props.select(*PROPERTY_COLUMNS), F.col("parcel_id") == F.col("id_parcel")).persist()
+    homes = with_possible_match(props.select(*PROPERTY_COLUMNS), "id_parcel", sales, "parcel_id")
+    rows = sales.join(homes, F.col("parcel_id") == F.col("id_parcel")).persist()
     mean = F.avg(F.when(F.col("side") == "train", F.col("label")))
     total, train, mean = rows.agg(F.count("*"), F.count_if(F.col("side") == "train"), mean).first()
 
     found = []
     for name, prepare in RECIPES.items():
-        prepared = spread_for_training(prepare(rows).select("side", "label", "features")).persist()
+        prepared = kept_for_training(prepare(rows).select("side", "label", "features"))
         forest = forest_regressor(7, 8, final_model.FOREST_SEED).fit(prepared.where("side = 'train'"))
         scored = forest.transform(prepared.where("side = 'test'"))
         errors = scored.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)), F.avg(F.pow(F.col("label") - mean, 2))).first()
