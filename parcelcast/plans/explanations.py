@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -38,6 +40,19 @@ def leaf_changes(tree: list[Row], width: int) -> tuple[float, list[list[float]]]
     return nodes[root].prediction, [changes for _, changes in sorted(leaves.items())]
 
 
+def mean_changes(trees: list[np.ndarray]):
+    """A column function from the leaf reached in every tree to the mean change by each feature."""
+
+    @F.arrow_udf("array<double>")
+    def mean(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy(zero_copy_only=False).astype(int).reshape(len(leaves), len(trees))
+        total = sum(changes[reached[:, i]] for i, changes in enumerate(trees)) / len(trees)
+        ends = np.arange(len(leaves) + 1, dtype=np.int32) * trees[0].shape[1]
+        return pa.ListArray.from_arrays(ends, total.ravel())
+
+    return mean
+
+
 def explained_scores(model: PipelineModel, model_path: str, props: DataFrame, month: int) -> DataFrame:
     """(id_parcel, month, prediction, base, contributions) for every distinct property row.
 
@@ -47,7 +62,7 @@ def explained_scores(model: PipelineModel, model_path: str, props: DataFrame, mo
     contributions add up to the prediction.
 
     The moves belong to the leaf reached, so they are worked out once per leaf, and each home looks up
-    its leaves. That table is as small as the forest.
+    its leaves. That table is as small as the forest, so every task has it.
     """
     check_month(month)
     spark, forest, width = props.sparkSession, model.stages[-1], len(feature_names())
@@ -57,14 +72,9 @@ def explained_scores(model: PipelineModel, model_path: str, props: DataFrame, mo
     rows = PipelineModel(stages=model.stages[:-1]).transform(scoring_input(props).withColumn("month", F.lit(month)))
     rows = forest.transform(rows, {forest.leafCol: "leaves"}).select(
         "id_parcel", "month", "prediction", vector_to_array("leaves").alias("leaves"))
-    for i, (_, leaves) in enumerate(trees):
-        rows = rows.withColumn("leaf", F.col("leaves")[i].cast("int"))
-        changes = spark.createDataFrame(list(enumerate(leaves)), f"leaf int, changes_{i} array<double>")
-        rows = rows.join(F.broadcast(changes), "leaf").drop("leaf")
-    mean = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda feature: sum(
-        F.get(f"changes_{i}", feature) for i in range(len(trees))) / len(trees))
     base = sum(root for root, _ in trees) / len(trees)
-    return rows.select("id_parcel", "month", "prediction", F.lit(base).alias("base"), mean.alias("contributions"))
+    contributions = mean_changes([np.array(leaves) for _, leaves in trees])("leaves")
+    return rows.select("id_parcel", "month", "prediction", F.lit(base).alias("base"), contributions.alias("contributions"))
 
 
 def run_explain_property_scores(spark: SparkSession, tables_dir: str, month: int = 1) -> DataFrame:
