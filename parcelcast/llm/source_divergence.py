@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,6 @@ ROW_BITS = 2**15
 #: A task passes its counts on when it holds so many keys or has read so many bytes since.
 KEYS_COUNTED = 800_000
 BYTES_READ = 100_000_000
-KEYS_REMEMBERED = 800_000
 CELL_ROWS = 500_000
 ENTRIES_AT_ONCE = 1_000_000
 #: Stands between a language and a prefix.
@@ -55,23 +54,14 @@ def terms(text: bytes) -> list[bytes]:
     return text.translate(_TERM_BYTES).split()
 
 
-class Left:
-    """The terms or prefixes of one language whose first ``size`` bytes are left in ``bitmap``."""
-
-    def __init__(self, language: str, bitmap: bytes, size: int) -> None:
-        self.start = zlib.crc32(language.encode() + GAP)
-        self.bitmap, self.size = bitmap, size
-        self.good: set[bytes] = set()
-        self.bad: set[bytes] = set()
-
-    def learn(self, keys: set[bytes]) -> None:
-        """Sort new keys into good and bad ones, forgetting old ones if there are too many."""
-        new = keys - self.good - self.bad
-        if len(self.good) + len(self.bad) + len(new) > KEYS_REMEMBERED:
-            self.good, self.bad, new = set(), set(), keys
-        for key in new:
-            bit = zlib.crc32(key[: self.size], self.start) % BITMAP_BITS
-            (self.good if self.bitmap[bit >> 3] >> (bit & 7) & 1 else self.bad).add(key)
+def _left(keys: Iterable[bytes], language: str, bits: bytes, size: int) -> list[bytes]:
+    """The terms or prefixes of a language whose first ``size`` bytes are left in the bitmap."""
+    start, left = zlib.crc32(language.encode() + GAP), []
+    for key in keys:
+        bit = zlib.crc32(key[:size], start) % BITMAP_BITS
+        if bits[bit >> 3] >> (bit & 7) & 1:
+            left.append(key)
+    return left
 
 
 def _counted(bitmap: Broadcast | None, before: int, size: int | None):
@@ -83,44 +73,43 @@ def _counted(bitmap: Broadcast | None, before: int, size: int | None):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value.tobytes() if bitmap else None
-        left: dict[str, Left] = {}
         documents: defaultdict[tuple[str, str | None], Counter[bytes]] = defaultdict(Counter)
-        places: defaultdict[tuple[str, str | None], Counter[bytes]] = defaultdict(Counter)
+        # Places beyond the first in their document. Most terms have none.
+        more: defaultdict[tuple[str, str | None], defaultdict[bytes, int]] = defaultdict(lambda: defaultdict(int))
         keys = read = 0
 
         def counts() -> Iterator[pa.RecordBatch]:
             for (language, source), n in documents.items():
-                all_places = pa.nulls(len(n), pa.int64()) if size else pa.array(map(places[language, source].__getitem__, n), pa.int64())
+                # Looked up here, a term costs one lookup for all of its documents.
+                own = _left(n, language, bits, before) if bits else list(n)
+                in_documents = pa.array(map(n.__getitem__, own), pa.int64())
+                again = more[language, source]
+                all_places = pa.nulls(len(own), pa.int64()) if size else pc.add(in_documents, pa.array((again.get(term, 0) for term in own), pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(pa.scalar(language, pa.string()), len(n)), pa.repeat(pa.scalar(source, pa.string()), len(n)),
-                     pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64()), all_places],
+                    [pa.repeat(pa.scalar(language, pa.string()), len(own)), pa.repeat(pa.scalar(source, pa.string()), len(own)),
+                     pa.array(own, pa.binary()), in_documents, all_places],
                     ["lang", "source", "term", "documents", "n"])
 
         for batch in batches:
             names = zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)
             for (language, source), text in zip(names, texts(batch["text"]), strict=True):
-                found = terms(text)
-                own = set(found)
-                if size:
-                    own = {term[:size] for term in own}
-                if bits:
-                    if language not in left:
-                        left[language] = Left(language, bits, before)
-                    left[language].learn(own)
-                    own &= left[language].good
                 name = language, None if size else source
-                counted = [(documents[name], own)]
-                if not size:
-                    counted.append((places[name], filter(own.__contains__, found)))
-                for counter, added in counted:
-                    keys -= len(counter)
-                    counter.update(added)
-                    keys += len(counter)
+                counter, again = documents[name], more[name]
+                keys -= len(counter) + len(again)
+                if size:
+                    counter.update({term[:size] for term in set(terms(text))})
+                else:
+                    own = Counter(terms(text))
+                    counter.update(own.keys())
+                    for term, n in own.items():
+                        if n > 1:
+                            again[term] += n - 1
+                keys += len(counter) + len(again)
                 read += len(text)
                 if keys >= KEYS_COUNTED or read >= BYTES_READ:
                     yield from counts()
                     documents.clear()
-                    places.clear()
+                    more.clear()
                     keys = read = 0
         yield from counts()
 

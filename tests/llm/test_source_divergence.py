@@ -1,6 +1,10 @@
 import os
+import zlib
+from types import SimpleNamespace
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from parcelcast.llm import source_divergence as m
@@ -50,6 +54,22 @@ def test_prefixes_discard_no_kept_term(spark):
         assert sorted(map(str, m.kept_terms(docs, 2, prefixes).drop("sources").collect())) == counted
 
 
+@pytest.mark.parametrize("keys", [1, 10**6])
+def test_terms_are_looked_up_once_for_all_their_documents(monkeypatch, keys):
+    # Made-up texts. "cat" is left in the bitmap, "dog" is not.
+    docs = pa.RecordBatch.from_pydict({"lang": ["en"] * 20, "source": ["a", "b"] * 10, "text": ["cat dog cat"] * 20})
+    bitmap = np.zeros(m.BITMAP_BITS // 8, dtype=np.uint8)
+    bit = zlib.crc32(b"en\0cat") % m.BITMAP_BITS
+    bitmap[bit >> 3] = 1 << (bit & 7)
+    looked_up = []
+    monkeypatch.setattr(m, "KEYS_COUNTED", keys)
+    monkeypatch.setattr(m, "_left", lambda names, *rest, left=m._left: left(looked_up.extend(names) or names, *rest))
+    found = pa.Table.from_batches(m._counted(SimpleNamespace(value=bitmap), 3, None)(iter([docs])))
+    sums = found.group_by(["lang", "source", "term"]).aggregate([("documents", "sum"), ("n", "sum")]).sort_by("source").to_pydict()
+    assert list(sums.values()) == [["en", "en"], ["a", "b"], [b"cat", b"cat"], [10, 10], [20, 20]]
+    assert len(looked_up) == (4 if keys > 1 else 40)
+
+
 def test_many_cells_and_flushes(spark, data_root, monkeypatch):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     whole = rows(m.source_divergence(docs))
