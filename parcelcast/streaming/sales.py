@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelcast.operators.joins import sales_with_properties
+from parcelcast.operators.partitioning import ROWS_PER_PARTITION
 from parcelcast.plans.final_model import labelled_sales
 from parcelcast.streaming.ingest import batch_name
 
@@ -22,25 +23,26 @@ log = logging.getLogger(__name__)
 
 
 def keyed_properties(props: DataFrame, key: str = "id_parcel") -> DataFrame:
-    """The property table hash-partitioned by parcel and cached, for stream-static joins.
+    """The property table partitioned and sorted by parcel and cached, for stream-static joins.
 
-    Partitioned like the join's shuffle, the cached table is reused by every
-    micro-batch as it is, so a batch shuffles only its newly landed sales instead of
-    re-reading and re-shuffling the whole property table. Unpersist it when the
-    streams stop.
+    Laid out as the join needs it, the cached table is reused by every micro-batch as
+    it is, so a batch shuffles and sorts only its newly landed sales instead of the
+    whole property table. Larger tables get more partitions, so that sorting one fits
+    into memory. Unpersist the table when the streams stop.
 
     A fixed layout cannot split a hot key later, so the table is only laid out
     when no parcel holds more rows than one partition's fair share; otherwise it
     is returned as it is and adaptive execution splits the hot key in each batch.
     """
-    partitions = int(props.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = props.groupBy(key).count().agg(F.max("count").alias("top"),
                                            F.sum("count").alias("rows")).first()
+    partitions = max(int(props.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     -(-(sizes["rows"] or 0) // ROWS_PER_PARTITION))
     if sizes["rows"] and sizes["top"] > max(1, sizes["rows"] // partitions):
         log.info("property table not pre-partitioned: one parcel holds %d of %d rows",
                  sizes["top"], sizes["rows"])
         return props
-    return props.repartition(partitions, key).persist()
+    return props.repartition(partitions, key).sortWithinPartitions(key).persist()
 
 
 def _start(df: DataFrame, path: str, checkpoint_dir: str, once: bool) -> StreamingQuery:

@@ -112,6 +112,19 @@ def test_keyed_properties_skips_the_layout_when_one_parcel_dominates(spark):
     keyed.unpersist()
 
 
+def test_keyed_properties_are_sorted_in_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sales, "ROWS_PER_PARTITION", 50)
+    homes = spark.range(999, -1, -1).select(F.col("id").alias("id_parcel"))
+    keyed = sales.keyed_properties(homes)
+    try:
+        parts = [[r.id_parcel for r in part] for part in keyed.rdd.glom().collect()]
+    finally:
+        keyed.unpersist()
+    assert len(parts) == 20
+    assert all(part == sorted(part) for part in parts)
+    assert sorted(i for part in parts for i in part) == list(range(1000))
+
+
 def test_scoring_stream_with_a_dominant_parcel_equals_batch(spark, tiny_dir, tmp_path):
     model, _ = final_model.final_model(spark, tiny_dir)
     real = properties(spark, tiny_dir)
